@@ -1,0 +1,72 @@
+"""The configuration that tells a resolution run how to treat one kind of entity."""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from typing import Protocol
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql.types import StructType
+
+from kinfold.functions.text import ColumnOrName
+from kinfold.operators.blocking import block_key
+from kinfold.operators.dedup import DedupKey
+from kinfold.operators.enrichment import Lookup
+from kinfold.operators.fuzzy import MatchRule, link_in_blocks, match_neighbors
+from kinfold.operators.quality import Rule
+from kinfold.operators.survivorship import SurvivorshipRule
+
+
+class Blocking(Protocol):
+    """A way of choosing which records are compared."""
+
+    def links(self, records: DataFrame, rule: MatchRule) -> DataFrame:
+        """Matched pairs: `id_left`, `id_right`, `_match_confidence` and any details."""
+
+
+@dataclass(frozen=True)
+class Neighborhood:
+    """Compare records that are at most `window` places apart in the order of `sort_key`."""
+
+    sort_key: str
+    window: int
+
+    def links(self, records: DataFrame, rule: MatchRule) -> DataFrame:
+        """The matches among neighbours."""
+        return match_neighbors(records, self.sort_key, self.window, rule)
+
+
+@dataclass(frozen=True)
+class Blocks:
+    """Compare records that agree in all `parts`, each a column or an expression."""
+
+    parts: Sequence[ColumnOrName]
+
+    def key(self) -> Column:
+        """A record's block, null if it lacks a part."""
+        return block_key(*self.parts)
+
+    def links(self, records: DataFrame, rule: MatchRule) -> DataFrame:
+        """The matches within blocks; records with equal values link only to the first of them."""
+        return link_in_blocks(records, self.key(), rule)
+
+
+@dataclass(frozen=True)
+class EntitySpec:
+    """How deliveries of one kind of entity become golden records.
+
+    Deliveries need `id`, `updated_at`, `source_system`, lineage columns, and a unique `row_key`
+    whose greater value wins between two versions of equal age.
+    """
+
+    name: str
+    schema: StructType
+    quality_rules: Sequence[Rule]
+    forms: Mapping[str, Column]
+    blocking: Blocking
+    match_rule: MatchRule
+    survivorship: Sequence[SurvivorshipRule]
+    lookups: Sequence[Lookup] = ()
+    dedup_keys: Sequence[DedupKey] = ()
+    dedup_keep: str = "best_quality"
+    min_quality_score: float = 0.0
+    row_key: str = "row_no"
