@@ -5,24 +5,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinfold.entities import company, customer, product
-from kinfold.jobs.shared import LAST_QUARTER, companies, customers, products, scored_pairs
+from kinfold.entities import company, product
+from kinfold.jobs.shared import CUSTOMER_FEATURES, LAST_QUARTER, companies, customer_features, products, scored_pairs
 from kinfold.operators import feature_statistics
-from kinfold.operators.features import feature_names, pair_features
+from kinfold.operators.features import pair_features
 from kinfold.operators.staging import materialize
 from kinfold.sources.lake import Lake
 
-CUSTOMER_FEATURES = feature_names(customer.FEATURES)
-
 _SCORE_COLUMNS = ("entity_type", "match_probability", "scored_at")
 
 
-def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scored customer pairs whose ids are both known, with `CUSTOMER_FEATURES`."""
-    pairs = scored_pairs(spark, data_dir, "customer")
-    return pair_features(pairs, customers(spark, data_dir), customer.FEATURES)
-
-
 def pair_features_customers(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The customer pair feature table: name, email, street, place and creation date compared."""
     return _store(spark, lake_dir, "customer", customer_features(spark, data_dir))

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from kinfold.entities import customer
 from kinfold.functions.dates import iso_date
 from kinfold.functions.text import is_filled
-from kinfold.jobs.shared import NOW, customers, scored_pairs
+from kinfold.jobs.shared import NOW, accepted_customer_pairs, customer_members, scored_pairs
 from kinfold.operators import clustering, judging, stewardship, survivorship
-from kinfold.operators.evaluation import MATCH_FROM
 from kinfold.operators.joins import attach
 from kinfold.operators.staging import materialize
 from kinfold.operators.survivorship import SurvivorshipRule
@@ -22,18 +21,10 @@ from kinfold.sources.lake import Lake
 TRUSTED_SOURCES = ("crm", "erp", "support_system")
 
 
-def customer_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The standardized customers, stored, in the clusters that accepted outside scores give."""
-    kept = ("id", *customer.ATTRIBUTES, "annual_revenue", "created_date", "updated_at", "source_system")
-    records = materialize(customers(spark, data_dir).select(*kept))
-    links = clustering.links_between(_accepted(spark, data_dir), records)
-    return materialize(clustering.assign_clusters(records, links, "match_probability"))
-
-
 def cluster_customers(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Every customer id's cluster: all ids that a chain of accepted pairs leads to."""
     ids = _customer_ids(spark, data_dir)
-    links = clustering.links_between(_accepted(spark, data_dir), ids)
+    links = clustering.links_between(accepted_customer_pairs(spark, data_dir), ids)
     clusters = clustering.with_cluster_size(clustering.assign_clusters(ids, links))
     return Lake(spark, lake_dir).publish(clusters, "gold/customer_clusters")
 
@@ -100,7 +91,3 @@ def recluster_with_decisions(spark: SparkSession, data_dir: str, lake_dir: str |
 def _customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = load(spark, data_dir, "customer_raw")
     return materialize(raw.where(is_filled("id")).select("id").distinct())
-
-
-def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scored_pairs(spark, data_dir, "customer").where(F.col("match_probability") >= MATCH_FROM)

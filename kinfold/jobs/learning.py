@@ -8,8 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinfold.jobs.features import CUSTOMER_FEATURES, customer_features
-from kinfold.jobs.shared import customers, labelled_pairs, labels, scored_pairs
+from kinfold.jobs.shared import CUSTOMER_FEATURES, customer_features, customers, labelled_pairs, labels, scored_pairs
 from kinfold.operators import calibration, classifiers, evaluation, stewardship, trials
 from kinfold.operators.joins import attach_records, both_sides
 from kinfold.operators.judging import is_uncertain

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from kinfold.entities import customer
 from kinfold.functions.text import is_filled
-from kinfold.jobs.golden import customer_members
 from kinfold.jobs.resolution import cluster_in_two_runs
-from kinfold.jobs.shared import LAST_MONTH, NOW
+from kinfold.jobs.shared import LAST_MONTH, NOW, customer_members
 from kinfold.operators import distribution, history
 from kinfold.operators.distribution import SearchRequest
 from kinfold.operators.joins import labelled_union

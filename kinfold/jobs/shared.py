@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from kinfold.entities import company, customer, product
 from kinfold.functions.dates import utc
+from kinfold.operators.clustering import assign_clusters, links_between
+from kinfold.operators.evaluation import MATCH_FROM
+from kinfold.operators.features import feature_names, pair_features
+from kinfold.operators.staging import materialize
 from kinfold.operators.standardization import standardize
 from kinfold.sources.inputs import load
 
@@ -17,6 +21,8 @@ MID_YEAR = utc(2025, 7, 1)
 LAST_QUARTER = utc(2025, 10, 1)
 LAST_MONTH = utc(2025, 12, 1)
 
+CUSTOMER_FEATURES = feature_names(customer.FEATURES)
+
 
 def customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer id's current version, standardized."""
@@ -49,6 +55,25 @@ def labelled_pairs(spark: SparkSession, data_dir: str, entity_type: str | None =
     return scored_pairs(spark, data_dir, entity_type).join(labels(spark, data_dir), "pair_id")
 
 
+def accepted_customer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer pairs that the outside matcher takes for matches."""
+    return scored_pairs(spark, data_dir, "customer").where(F.col("match_probability") >= MATCH_FROM)
+
+
+def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scored customer pairs whose ids are both known, with `CUSTOMER_FEATURES`."""
+    pairs = scored_pairs(spark, data_dir, "customer")
+    return pair_features(pairs, customers(spark, data_dir), customer.FEATURES)
+
+
+def customer_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standardized customers, stored, in the clusters that `accepted_customer_pairs` give."""
+    copied = ("annual_revenue", "created_date", "updated_at", "source_system")
+    records = materialize(customers(spark, data_dir).select("id", *customer.ATTRIBUTES, *copied))
+    links = links_between(accepted_customer_pairs(spark, data_dir), records)
+    return materialize(assign_clusters(records, links, "match_probability"))
+
+
 def split_at(rows: DataFrame, column: str, border: datetime) -> tuple[DataFrame, DataFrame]:
     """The rows whose time is before the border, and those from the border on."""
     is_earlier = F.col(column) < F.lit(border)

@@ -32,6 +32,15 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, seen.get["rows"]
 
 
+def spread(stored: DataFrame, key: str) -> DataFrame:
+    """Deal out a stored table that has far fewer file splits than there are cores to work on it.
+
+    Any larger table is left as it is.
+    """
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(cores, key) if 2 * stored.rdd.getNumPartitions() <= cores else stored
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A DataFrame of a few rows whose size Spark knows and which needs no Python worker."""
     if isinstance(schema, str):

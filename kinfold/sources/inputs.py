@@ -2,6 +2,8 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from kinfold.operators.staging import spread
+
 _VERSION = "created_date string, updated_at timestamp"
 _DELIVERY = "source_system string, batch_id string, landed_at timestamp"
 _ADDRESS = "address string, city string, state string, postal_code string, country string"
@@ -64,14 +66,9 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def load_spread(spark: SparkSession, data_dir: str, name: str, *extra: Column) -> DataFrame:
-    """`load` for jobs that work hard on every row before they shuffle, with any `extra` columns.
-
-    A table with far fewer file splits than there are cores is dealt out by its first column. Any
-    larger table is left as it is.
-    """
+    """`load` and `spread`, with any `extra` columns, for jobs that work hard on every raw row."""
     rows = load(spark, data_dir, name).select("*", *extra)
-    cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores, rows.columns[0]) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    return spread(rows, rows.columns[0])
 
 
 def business_columns(rows: DataFrame) -> list[str]:
