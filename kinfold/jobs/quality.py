@@ -1,5 +1,6 @@
 """Jobs that check raw rows, quarantine the bad ones and report on both."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from kinfold.jobs.shared import NOW
 from kinfold.operators import quality
 from kinfold.operators.messages import schema_drift
 from kinfold.operators.monitoring import load_alerts
+from kinfold.operators.quality import Rule
 from kinfold.operators.validation import validate_schema, with_first_failure
 from kinfold.plans import stages
 from kinfold.plans.dead_letters import DeadLetters, as_letters
@@ -32,11 +34,11 @@ def quality_gate_customers(
     spark: SparkSession,
     data_dir: str,
     lake_dir: str | None = None,
-    now: datetime = NOW,
+    rules: Sequence[Rule] | None = None,
     min_score: float = 0.0,
 ) -> DataFrame:
     """Every raw customer row's quality score. Only rows without errors reach the silver layer."""
-    raw, rules = load_spread(spark, data_dir, "customer_raw"), customer.quality_rules(now)
+    raw, rules = load_spread(spark, data_dir, "customer_raw"), rules or customer.quality_rules(NOW)
     promoted, rejected = stages.gate(Lake(spark, lake_dir), "customer", raw, rules, min_score)
     return promoted.union(rejected).select(
         "row_no", "id", "_quality_score", "_quality_errors", "_quality_warnings", "_quality_passed"
@@ -82,17 +84,18 @@ def dead_letter_replay(spark: SparkSession, data_dir: str, lake_dir: str | None
 
     Rows that pass once the date is read in another layout join the validated table.
     """
-    lake, phase = Lake(spark, lake_dir), "schema_validation"
+    lake, phase, validated = Lake(spark, lake_dir), "schema_validation", "bronze/customer_valid_rows"
     raw, declared = load_spread(spark, data_dir, "customer_raw"), StructType.fromDDL(customer.SCHEMA)
-    invalid = validate_schema(raw, declared).where(~F.col("_schema_valid"))
-    letters = DeadLetters(lake, "customer")
+    checked, letters = validate_schema(raw, declared), DeadLetters(lake, "customer")
+    lake.append(checked.where("_schema_valid").select(*raw.columns), validated)
+    invalid = checked.where(~F.col("_schema_valid"))
     letters.send(as_letters(invalid, "row_no", phase, F.col("_schema_errors"), raw.columns))
 
     def reread_date(rows: DataFrame) -> DataFrame:
         in_iso_form = any_date("created_date").cast("string")
         return rows.withColumn("created_date", F.coalesce(in_iso_form, "created_date"))
 
-    letters.replay(phase, raw.schema, reread_date, declared, "bronze/customer_revalidated", "row_no")
+    letters.replay(phase, raw.schema, reread_date, declared, validated, "row_no")
     return letters.current().select(
         F.col("row_key").alias("row_no"),
         "record_id",

@@ -1,15 +1,14 @@
 WITH
-    votes AS (
-        SELECT pair_id, steward_id, (action = 'approve')::INT AS vote FROM valid_decisions WHERE action <> 'flag'
-        QUALIFY row_number() OVER (PARTITION BY pair_id, steward_id ORDER BY decided_at DESC, audit_id DESC) = 1
-    ),
     weighted AS (
-        SELECT *, coalesce(avg((vote = is_match)::INT) OVER (PARTITION BY steward_id), 0.5) AS weight
-        FROM votes LEFT JOIN pair_labels USING (pair_id)
+        SELECT *,
+            coalesce(avg((vote = is_match)::INT) OVER (PARTITION BY steward_id), 0.5) AS weight
+        FROM steward_votes LEFT JOIN pair_labels USING (pair_id)
     ),
     couples AS (
         SELECT pair_id, avg((a.vote = b.vote)::INT) AS agreement
-        FROM votes a JOIN votes b USING (pair_id) WHERE a.steward_id < b.steward_id GROUP BY pair_id
+        FROM steward_votes a JOIN steward_votes b USING (pair_id)
+        WHERE a.steward_id < b.steward_id
+        GROUP BY pair_id
     )
 SELECT pair_id, count(*) AS steward_count, agreement, sum(weight * vote) AS weight_for,
     sum(weight * (1 - vote)) AS weight_against,

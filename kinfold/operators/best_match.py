@@ -4,35 +4,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.functions.numbers import comparable
-from kinfold.operators.fuzzy import MatchRule, keyed_by_values, match_across, value_key
+from kinfold.operators import fuzzy
+from kinfold.operators.fuzzy import MatchRule
 from kinfold.operators.joins import attach
 from kinfold.operators.ranking import top_per_key
-from kinfold.operators.staging import materialize
+from kinfold.operators.staging import materialize, measure
 
 
 def best_matches(arrivals: DataFrame, known: DataFrame, block: Column, rule: MatchRule) -> DataFrame:
     """Add each arrival's `match_count`, `matched_id` and `_match_confidence`.
 
-    `known` comes from `keyed_by_values`. The known record with the arrival's own id doesn't
+    `known` comes from `fuzzy.keyed_by_values`. The known record with the arrival's own id doesn't
     count. The best match has the highest confidence, then the least id. Equal values are compared
     once on either side, so copies of one record multiply no work.
     """
-    asked = keyed_by_values(arrivals, block, rule)
-    nearby = materialize(attach(known, asked.select("_block").distinct(), ["_block"], "left_semi"))
-
-    def distinct_values(records: DataFrame) -> DataFrame:
-        return records.select(F.col("_values").alias("id"), "_block", *rule.fields).distinct()
-
-    similar = materialize(
-        match_across(distinct_values(asked), distinct_values(nearby), F.col("_block"), rule).select(
-            F.col("id_left").alias("_values"), F.col("id_right").alias("_group"), "_match_confidence"
-        )
-    )
+    asked = materialize(fuzzy.distinct_values(fuzzy.keyed_by_values(arrivals, block, rule), rule))
+    nearby = materialize(fuzzy.in_blocks_of(known, asked))
+    matches = fuzzy.match_across(asked, fuzzy.distinct_values(nearby, rule), F.col("_block"), rule)
+    scores = matches.select("id_left", "id_right", "_match_confidence")
+    similar = measure(scores.toDF("_values", "_group", "_match_confidence"))
     members = nearby.select("id", F.col("_values").alias("_group"))
-    found_itself = similar.select("_values", "_group", F.lit(1).alias("_itself"))
-    answered = arrivals.withColumn("_values", value_key(block, rule))
+    found_itself = similar.for_join.select("_values", "_group", F.lit(1).alias("_itself"))
+    answered = arrivals.withColumn("_values", fuzzy.value_key(block, rule))
     answered = attach(attach(answered, members, ["id"]), found_itself, ["_values", "_group"])
-    answered = attach(answered, _answers(similar, members), ["_values"])
+    answered = attach(answered, _answers(similar.rows, members), ["_values"])
     match = F.when(F.col("_best.id") == F.col("id"), F.col("_next")).otherwise(F.col("_best"))
     return answered.select(
         *arrivals.columns,
@@ -44,17 +39,16 @@ def best_matches(arrivals: DataFrame, known: DataFrame, block: Column, rule: Mat
 
 def _answers(similar: DataFrame, members: DataFrame) -> DataFrame:
     """Per asked value: how many known records match, and the best two, as the asker may be one."""
-    sizes = members.groupBy("_group").count()
-    counts = attach(similar, sizes, ["_group"]).groupBy("_values").agg(F.sum("count").alias("_matches"))
+    sized = attach(similar, members.groupBy("_group").count(), ["_group"])
     offers = attach(similar, top_per_key(members, ["_group"], ["id"], 2, "_rank"), ["_group"])
-    order = [comparable("_match_confidence").desc(), "id"]
+    best_two = top_per_key(offers, ["_values"], [comparable("_match_confidence").desc(), "id"], 2, "_rank")
     offer = F.struct("id", "_match_confidence")
-    best_two = (
-        top_per_key(offers, ["_values"], order, 2, "_rank")
+    return (
+        best_two.unionByName(sized, allowMissingColumns=True)
         .groupBy("_values")
         .agg(
+            F.sum("count").alias("_matches"),
             F.min(F.when(F.col("_rank") == 1, offer)).alias("_best"),
             F.min(F.when(F.col("_rank") == 2, offer)).alias("_next"),
         )
     )
-    return counts.join(best_two, "_values")

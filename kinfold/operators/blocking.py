@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from kinfold.functions.numbers import pairs_among, percent, ratio, total
 from kinfold.functions.text import ColumnOrName, as_column, as_condition
 from kinfold.operators.dedup import fingerprint
-from kinfold.operators.joins import as_side, attach_records, both_sides, tiled_join
+from kinfold.operators.evaluation import distinct_labels
+from kinfold.operators.joins import as_side, attach_records, tiled_join
 from kinfold.operators.ranking import with_position
 from kinfold.operators.staging import materialize
 from kinfold.session import shuffle_partitions
@@ -132,12 +133,6 @@ def pass_quality(records: DataFrame, passes: Mapping[str, Column], labelled: Dat
     """
     names = list(passes)
     keyed = materialize(_pass_keys(records, passes))
-    ids = both_sides("id")
-    truth = (
-        labelled.where(ids[0] != ids[1])
-        .groupBy(F.least(*ids).alias("id_left"), F.greatest(*ids).alias("id_right"))
-        .agg((F.max("is_match") == 1).alias("is_match"))
-    )
     shared = _shared_keys(names)
     shared[ANY_PASS] = reduce(or_, shared.values())
     outcomes = (
@@ -149,7 +144,7 @@ def pass_quality(records: DataFrame, passes: Mapping[str, Column], labelled: Dat
         )
         for name, same in shared.items()
     )
-    found = attach_records(truth, keyed).agg(F.array(*outcomes).alias("passes"))
+    found = attach_records(distinct_labels(labelled), keyed).agg(F.array(*outcomes).alias("passes"))
     return (
         found.select(F.inline("passes"))
         .join(_candidate_counts(keyed, names), "blocking_pass")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.operators.joins import attach, attach_records, both_sides
-from kinfold.operators.staging import materialize, materialize_counted
+from kinfold.operators.staging import materialize, materialize_counted, measure
 
 FINISH_EDGES = 200_000
 
@@ -25,19 +25,19 @@ def connected_components(links: DataFrame, finish_edges: int = FINISH_EDGES) ->
     edges = _proper_edges(links, "id")
     steps = []
     while True:
-        steps.append(materialize(_merge_into_neighbors(edges, seed=len(steps))))
-        contracted = _proper_edges(attach_records(edges, steps[-1]), "into").distinct()
+        steps.append(measure(_merge_into_neighbors(edges, seed=len(steps))))
+        contracted = _proper_edges(attach_records(edges, steps[-1].for_join), "into").distinct()
         edges, remaining = materialize_counted(contracted)
         if remaining <= finish_edges:
             break
     if remaining:
-        steps.append(edges.coalesce(1).mapInArrow(_finish, steps[0].schema))
+        steps.append(measure(edges.coalesce(1).mapInArrow(_finish, steps[0].rows.schema)))
     roots = steps.pop()
     for step in reversed(steps):
-        followed = attach(step, roots.toDF("into", "root"), ["into"])
-        roots = materialize(followed.select("id", F.coalesce("root", "into").alias("into")))
-    names = roots.groupBy("into").agg(F.min("id").alias("_cluster_id"))
-    return attach(roots, names, ["into"]).select("id", "_cluster_id")
+        followed = attach(step.rows, roots.for_join.toDF("into", "root"), ["into"])
+        roots = measure(followed.select("id", F.coalesce("root", "into").alias("into")))
+    names = roots.for_join.groupBy("into").agg(F.min("id").alias("_cluster_id"))
+    return attach(roots.rows, names, ["into"]).select("id", "_cluster_id")
 
 
 def assign_clusters(records: DataFrame, links: DataFrame, confidence: str | None = None) -> DataFrame:
@@ -53,7 +53,7 @@ def assign_clusters(records: DataFrame, links: DataFrame, confidence: str | None
             F.min(confidence).alias("_link_confidence")
         )
         clusters = clusters.join(weakest, "id", "left")
-    clustered = attach(records, clusters, ["id"])
+    clustered = attach(records, measure(clusters).for_join, ["id"])
     return clustered.withColumn("_cluster_id", F.coalesce("_cluster_id", "id"))
 
 

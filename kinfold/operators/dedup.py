@@ -12,7 +12,7 @@ from kinfold.functions.numbers import percent
 from kinfold.functions.preferences import Preference, as_sort_key, best, highest, latest, least
 from kinfold.functions.text import ColumnOrName, as_column, or_empty
 from kinfold.operators.joins import attach
-from kinfold.operators.staging import materialize
+from kinfold.operators.staging import Measured, measure
 
 
 @dataclass(frozen=True)
@@ -54,32 +54,25 @@ def fingerprint(columns: Sequence[ColumnOrName], sha256: bool = False) -> Column
     return F.sha2(joined, 256) if sha256 else F.md5(joined)
 
 
-def duplicates(records: DataFrame, passes: Sequence[DedupKey], keep: Preference) -> DataFrame:
-    """The records to remove: `id`, `removed_in_pass`, and the `kept_id` that won there.
+def duplicates(records: DataFrame, passes: Sequence[DedupKey], keep: Preference) -> Measured:
+    """The stored records to remove: `id`, `removed_in_pass`, and the `kept_id` that won there.
 
     Ids must be unique. Each pass sees only the survivors of the one before, and groups are not
     chained across passes. Only ids and keys are shuffled.
     """
-    keys = {f"_key{number}": key.value() for number, key in enumerate(passes)}
-    remaining = records.select(
-        "id", as_sort_key(keep).alias("_rank"), *(key.alias(name) for name, key in keys.items())
-    )
-    removed = records.where(F.lit(False)).select(
-        "id", F.lit(0).alias("removed_in_pass"), F.col("id").alias("kept_id")
-    )
-    for number, key in enumerate(keys, start=1):
-        entrants = materialize(
-            attach(remaining.where(F.isnotnull(key)), removed.select("id"), ["id"], "left_anti")
-            .select("id", "_rank", key)
-        )
-        winners = (
-            entrants.groupBy(F.xxhash64(key), key)
-            .agg(F.min_by("id", "_rank").alias("kept_id"), F.count("*").alias("size"))
+    nobody = records.where(F.lit(False)).select("id", F.lit(0), "id")
+    removed = Measured(nobody.toDF("id", "removed_in_pass", "kept_id"), count=0, size=0)
+    for number, key in enumerate(passes, start=1):
+        keyed = records.select("id", as_sort_key(keep).alias("rank"), key.value().alias("key"))
+        entrants = attach(keyed.dropna(subset="key"), removed.for_join.select("id"), ["id"], "left_anti")
+        winners = measure(
+            entrants.groupBy(F.xxhash64("key"), "key")
+            .agg(F.min_by("id", "rank").alias("kept_id"), F.count("*").alias("size"))
             .where(F.col("size") > 1)
-            .select(key, "kept_id")
+            .select("key", "kept_id")
         )
-        losers = attach(entrants, winners, [key], "inner").where(F.col("id") != F.col("kept_id"))
-        removed = removed.union(materialize(losers.select("id", F.lit(number), "kept_id")))
+        losers = attach(entrants, winners.for_join, ["key"], "inner").where("id != kept_id")
+        removed = measure(removed.rows.union(losers.select("id", F.lit(number), "kept_id")))
     return removed
 
 

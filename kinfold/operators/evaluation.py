@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.functions.numbers import mean, ratio, total
+from kinfold.operators.joins import attach_records, both_sides
 from kinfold.operators.ranking import Ordered
 
 MATCH_FROM = 0.5
@@ -81,6 +82,36 @@ def retrieval_metrics(neighbors: DataFrame, true_links: DataFrame, cutoffs: Sequ
     return queries.agg(F.array(*map(at, cutoffs)).alias("cutoffs")).select(F.inline("cutoffs"))
 
 
+def distinct_labels(labelled: DataFrame) -> DataFrame:
+    """Each two different ids once, in order; `is_match` is true if any of their labels is 1."""
+    left, right = both_sides("id")
+    return (
+        labelled.where(left != right)
+        .groupBy(F.least(left, right).alias("id_left"), F.greatest(left, right).alias("id_right"))
+        .agg((F.max("is_match") == 1).alias("is_match"))
+    )
+
+
+def link_accuracy(links: DataFrame, clustered: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Precision and recall on labelled pairs, of the "links" alone and of their "clusters".
+
+    Links are distinct, with `id_left` < `id_right`. The difference between the two rows is what
+    transitive closure finds, and what it wrongly joins.
+    """
+    left, right = both_sides("_cluster_id")
+    placed = attach_records(distinct_labels(labelled), clustered.select("id", "_cluster_id"))
+    linked = links.select("id_left", "id_right", F.lit(True).alias("linked"))
+    verdicts = F.create_map(F.lit("links"), F.isnotnull("linked"), F.lit("clusters"), left == right)
+    is_match = F.col("is_match").cast("int")
+    return (
+        placed.join(linked, ["id_left", "id_right"], "left")
+        .select(is_match.alias("matches"), (1 - is_match).alias("others"), F.explode(verdicts))
+        .groupBy(F.col("key").alias("joined_by"))
+        .agg(*_confusion(F.col("value")))
+        .select("*", *_precision_and_recall())
+    )
+
+
 def _label_counts(scored: DataFrame, by: str, level: Column) -> DataFrame:
     label = F.col("is_match")
     return (

@@ -23,16 +23,9 @@ from kinfold.functions.numbers import SCORE_DECIMALS, comparable, mean
 from kinfold.functions.similarity import field_similarity
 from kinfold.functions.text import or_null
 from kinfold.operators.blocking import TILE_ROWS, neighbor_pairs
-from kinfold.operators.joins import (
-    as_side,
-    attach,
-    both_sides,
-    group_sizes,
-    key_table,
-    tiled_join,
-)
+from kinfold.operators.joins import as_side, attach, both_sides, group_sizes, tiled_join
 from kinfold.operators.ranking import top_per_key
-from kinfold.operators.staging import materialize
+from kinfold.operators.staging import materialize, measure
 from kinfold.session import shuffle_partitions
 
 AUTO_MERGE_FROM = 0.95
@@ -106,11 +99,7 @@ def match_across(
     probes: DataFrame, known: DataFrame, block: Column, rule: MatchRule, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
     """All matches of a probe (`id_left`) with a known record (`id_right`) of the same block."""
-    left = materialize(_blocked(probes, block, rule))
-    visited = attach(
-        known.withColumn("_block", block), left.select("_block").distinct(), ["_block"], "left_semi"
-    )
-    right = materialize(_blocked(visited, F.col("_block"), rule))
+    left, right = (materialize(_blocked(records, block, rule)) for records in (probes, known))
     return _scored(_similar_pairs(left, right, rule, F.lit(True), tile_rows), rule)
 
 
@@ -151,6 +140,17 @@ def keyed_by_values(records: DataFrame, block: Column, rule: MatchRule) -> DataF
     return keyed.where(F.isnotnull("_values"))
 
 
+def distinct_values(keyed: DataFrame, rule: MatchRule) -> DataFrame:
+    """One record per value key of `keyed_by_values`, with that key as its `id`."""
+    return keyed.select(F.col("_values").alias("id"), "_block", *rule.fields).distinct()
+
+
+def in_blocks_of(keyed: DataFrame, probes: DataFrame) -> DataFrame:
+    """The records whose `_block` a probe visits. For a few probes, this shuffles no record."""
+    visited = measure(probes.select("_block").distinct())
+    return attach(keyed, visited.for_join, ["_block"], "left_semi")
+
+
 def _compared_values(rule: MatchRule) -> list[Column]:
     return [or_null(F.col(name).cast("string")) for name in rule.fields]
 
@@ -219,11 +219,11 @@ def _similar_pairs(
     columns = [f"{name}_{side}" for name in ("id", *rule.fields) for side in ("left", "right")]
     condition = wanted & _matches(rule)
     sizes = group_sizes(left, right, "_block")
-    large = key_table(sizes.where(F.greatest("rows_left", "rows_right") > tile_rows).select("_block"))
-    if large is None:
+    large = measure(sizes.where(F.greatest("rows_left", "rows_right") > tile_rows).select("_block"))
+    if not large.count:
         return _compare_directly(left, right, condition).select(columns)
-    small_sides = (attach(rows, large, ["_block"], "left_anti") for rows in (left, right))
-    large_sides = (attach(rows, large, ["_block"], "left_semi") for rows in (left, right))
+    small_sides = (attach(rows, large.for_join, ["_block"], "left_anti") for rows in (left, right))
+    large_sides = (attach(rows, large.for_join, ["_block"], "left_semi") for rows in (left, right))
     direct = _compare_directly(*small_sides, condition)
     in_block = condition & (F.col("_block_left") == F.col("_block_right"))
     through_chunks = tiled_join(*_by_piece(*large_sides, rule), "_piece", in_block, tile_rows)
@@ -243,8 +243,9 @@ def _by_piece(probes: DataFrame, known: DataFrame, rule: MatchRule) -> tuple[Dat
         held = F.concat(*(_pieces(name, rule.chunk_width, step=1) for name in rule.fields))
         known = materialize(known.withColumn("_pieces", F.array_distinct(held)))
         known = known.withColumn("_piece", F.explode("_pieces")).drop("_pieces")
-        holders = known.groupBy("_piece").agg(F.count("*").alias("holders"))
-        probes = materialize(_rarest_chunks(probes, holders, rule).join(probes, "id"))
+        # Spark's size estimates ignore how much an explode adds, so these must not be broadcast.
+        holders = known.groupBy("_piece").agg(F.count("*").alias("holders")).hint("merge")
+        probes = materialize(_rarest_chunks(probes, holders, rule).hint("merge").join(probes, "id"))
     else:
         probes, known = (rows.withColumn("_piece", F.xxhash64("_block")) for rows in (probes, known))
     return as_side(probes, "left", ["_piece"]), as_side(known, "right", ["_piece"])

@@ -6,15 +6,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.operators.staging import materialize_counted
+from kinfold.operators.staging import measure
 from kinfold.session import shuffle_partitions
 
 SIDES = ("left", "right")
 TILE_COLUMNS = ("_tile_row", "_tile_column")
 
-# A table of keys and counts is broadcast up to this many rows and shuffled beyond.
-MAX_BROADCAST_KEYS = 100_000
-
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join many rows per key to few. Null keys find nothing.
@@ -54,14 +51,6 @@ def labelled_union(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     return reduce(DataFrame.unionByName, named)
 
 
-def key_table(keys: DataFrame) -> DataFrame | None:
-    """Store a narrow table of keys for joining: None if empty, broadcast if counted to be small."""
-    stored, count = materialize_counted(keys)
-    if count == 0:
-        return None
-    return F.broadcast(stored) if count <= MAX_BROADCAST_KEYS else stored
-
-
 def group_sizes(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """For each key, the number of its rows on either side: `rows_left` and `rows_right`."""
     tagged = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
@@ -79,7 +68,7 @@ def tile(left: DataFrame, right: DataFrame, key: str, tile_rows: int) -> tuple[D
     adaptive execution sizes tasks by their input and this work grows with the output.
     """
     salts = {side: F.greatest(F.ceil(F.col(f"rows_{side}") / tile_rows), F.lit(1)) for side in SIDES}
-    large = key_table(
+    large = measure(
         group_sizes(left, right, key)
         .where(F.greatest("rows_left", "rows_right") > tile_rows)
         .select(key, *(count.cast("int").alias(f"_salts_{side}") for side, count in salts.items()))
@@ -88,8 +77,8 @@ def tile(left: DataFrame, right: DataFrame, key: str, tile_rows: int) -> tuple[D
     def tiled(rows: DataFrame, side: str, other: str) -> DataFrame:
         own_tile, other_tile = (TILE_COLUMNS[SIDES.index(name)] for name in (side, other))
         own_salts = other_salts = F.lit(1)
-        if large is not None:
-            rows = attach(rows, large, [key])
+        if large.count:
+            rows = attach(rows, large.for_join, [key])
             own_salts, other_salts = (F.coalesce(f"_salts_{s}", F.lit(1)) for s in (side, other))
         return (
             rows.withColumn(own_tile, F.pmod(F.hash(f"id_{side}"), own_salts))

@@ -13,6 +13,9 @@ from kinfold.session import shuffle_partitions
 
 SLICE = "_slice"
 
+# The most rows of a top-k result that a single task may number.
+MAX_TOP_ROWS = 100_000
+
 # Aggregates that can run across slices, each with the way to combine two partial results.
 _RUNNING: dict[str, tuple[Callable[[Column], Column], Callable[[Column, Column], Column]]] = {
     "sum": (F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))),
@@ -41,6 +44,8 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> D
 
 def top_rows(rows: DataFrame, order: Sequence[ColumnOrName], count: int, rank: str) -> DataFrame:
     """The first `count` rows of the table, numbered from 1. Each task passes on only its best."""
+    if count > MAX_TOP_ROWS:
+        return with_position(rows, order, rank).where(F.col(rank) <= count)
     best = rows.orderBy(*order).limit(count)
     return best.withColumn(rank, F.row_number().over(Window.orderBy(*order)))
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from typing import TypeVar
 
 import pyarrow as pa
@@ -11,13 +12,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from kinfold.session import shared_folder
+from kinfold.session import broadcast_limit, shared_folder
 
 Result = TypeVar("Result")
 
 MAX_MODELS = 1000
 CONCURRENT_JOBS = 8
 
+_BYTES_PER_FIELD = 16
+
+
+@dataclass(frozen=True)
+class Measured:
+    """Stored rows with their number and their size in bytes."""
+
+    rows: DataFrame
+    count: int
+    size: int
+
+    @property
+    def for_join(self) -> DataFrame:
+        """The rows as a join's lookup side: broadcast within the session's limit, else shuffled."""
+        is_small = self.size <= broadcast_limit(self.rows.sparkSession)
+        return F.broadcast(self.rows) if is_small else self.rows
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now and keep them in the shared folder, where they outlive any executor."""
@@ -32,6 +50,19 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, seen.get["rows"]
 
 
+def measure(narrow: DataFrame) -> Measured:
+    """`materialize` a table of keys, measuring it in the same pass.
+
+    Spark has no good size estimate for stored rows. Left alone, it would shuffle the other side
+    of a join before it learns that this one is small.
+    """
+    lengths = (F.octet_length(narrow[name].cast("string")) for name in narrow.columns)
+    row_bytes = sum(F.coalesce(length, F.lit(0)) + _BYTES_PER_FIELD for length in lengths)
+    seen = Observation()
+    stored = materialize(narrow.observe(seen, F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes")))
+    return Measured(stored, seen.get["rows"], seen.get["bytes"] or 0)
+
+
 def spread(stored: DataFrame, key: str) -> DataFrame:
     """Deal out a stored table that has far fewer file splits than there are cores to work on it.
 

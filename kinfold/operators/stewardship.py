@@ -206,9 +206,7 @@ def consensus(decisions: DataFrame, labels: DataFrame) -> DataFrame:
 
     A steward's weight is the share of their votes on labelled pairs that agree with the label.
     """
-    cast = decisions.withColumn("vote", label_of("action")).where(F.isnotnull("vote"))
-    last = latest_per_key(cast, ["pair_id", "steward_id"], ["decided_at", "audit_id"])
-    votes, vote = materialize(last.select("pair_id", "steward_id", "vote")), F.col("vote")
+    votes, vote = _votes(decisions), F.col("vote")
     accuracy = (
         attach(votes, labels.select("pair_id", "is_match"), ["pair_id"], "inner")
         .groupBy("steward_id")
@@ -231,6 +229,24 @@ def consensus(decisions: DataFrame, labels: DataFrame) -> DataFrame:
     return tallies.where(F.col("steward_count") > 1).withColumn("consensus", outcome)
 
 
+def scorecard(decisions: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per steward: their votes, their pace, their accuracy, and how often colleagues agree."""
+    votes, vote = _votes(decisions), F.col("vote")
+    tallies = votes.groupBy("pair_id").agg(F.count("*").alias("voters"), F.sum(vote).alias("ayes"))
+    alike = F.when(vote == 1, F.col("ayes")).otherwise(F.col("voters") - F.col("ayes"))
+    return (
+        attach(votes, tallies.join(labels, "pair_id", "left"), ["pair_id"])
+        .groupBy("steward_id")
+        .agg(
+            F.count("*").alias("votes"),
+            F.avg("seconds").alias("mean_seconds_to_decide"),
+            F.count("is_match").alias("labelled_votes"),
+            F.avg((vote == F.col("is_match")).cast("int")).alias("accuracy"),
+            F.try_divide(F.sum(alike - 1), F.sum(F.col("voters") - 1)).alias("peer_agreement"),
+        )
+    )
+
+
 def retrain_checks(
     decisions: DataFrame, first: date, last: date, days: int = 7, min_labels: int = 500
 ) -> DataFrame:
@@ -264,3 +280,11 @@ def override_patterns(decisions: DataFrame) -> DataFrame:
     return with_position(counts, order, "override_rank").select(
         F.col("override_rank").cast("int"), "field_name", "override_count"
     )
+
+
+def _votes(decisions: DataFrame) -> DataFrame:
+    """Each steward's last vote for (1) or against (0) each pair, stored, with the time it took."""
+    cast = decisions.withColumn("vote", label_of("action")).where(F.isnotnull("vote"))
+    last = latest_per_key(cast, ["pair_id", "steward_id"], ["decided_at", "audit_id"])
+    seconds = seconds_between("assigned_at", "decided_at").alias("seconds")
+    return materialize(last.select("pair_id", "steward_id", "vote", seconds))

@@ -52,7 +52,8 @@ class DeadLetters:
 
     def pending(self, phase: str) -> DataFrame:
         """A phase's unresolved letters, oldest first."""
-        return self._unresolved(phase).orderBy("failed_at", "row_key")
+        unresolved = self.current().where((F.col("phase") == phase) & ~F.col("resolved"))
+        return unresolved.orderBy("failed_at", "row_key")
 
     def replay(
         self,
@@ -67,7 +68,7 @@ class DeadLetters:
 
         `repair` gets the rows with one extra column, `_letter`, which it must keep.
         """
-        restored = self._unresolved(phase).select(
+        restored = self.pending(phase).select(
             F.inline(F.array(F.from_json("record_data", stored_as))), F.struct("*").alias("_letter")
         )
         checked = materialize(validate_schema(repair(restored), declared))
@@ -80,6 +81,3 @@ class DeadLetters:
             .withField("repaired_data", to_json(F.struct(*stored_as.names)))
         )
         self.send(checked.select(letter.alias("letter")).select("letter.*"))
-
-    def _unresolved(self, phase: str) -> DataFrame:
-        return self.current().where((F.col("phase") == phase) & ~F.col("resolved"))

@@ -16,12 +16,13 @@ from kinfold.operators import fuzzy
 from kinfold.operators.clustering import connected_components, links_between
 from kinfold.operators.fuzzy import MatchRule
 from kinfold.operators.joins import attach
-from kinfold.operators.merging import upsert
-from kinfold.operators.staging import materialize, materialize_counted
+from kinfold.operators.staging import materialize, materialize_counted, measure
 from kinfold.operators.standardization import standardize
 from kinfold.plans.spec import Blocks
 from kinfold.sources.lake import Lake
 
+_LINK = ("id_left", "id_right")
+
 
 @dataclass(frozen=True)
 class ClusterStore:
@@ -64,44 +65,38 @@ class ClusterStore:
         return self._extend(stored, touched) if count else stored
 
     def _start(self, records: DataFrame) -> DataFrame:
-        matches = fuzzy.match_in_blocks(self._distinct_values(records), F.col("_block"), self.rule)
-        links = self.lake.append(matches.select("id_left", "id_right"), self.links_table)
+        values = fuzzy.distinct_values(self._matchable(records), self.rule)
+        matches = fuzzy.match_in_blocks(values, F.col("_block"), self.rule)
+        links = self.lake.append_new(matches.select(*_LINK), self.links_table, _LINK)
         return self.lake.publish(_clustered(records, links), self.records_table)
 
     def _extend(self, stored: DataFrame, touched: DataFrame) -> DataFrame:
-        untouched = materialize(stored.join(touched, "id", "left_anti"))
-        unseen = attach(touched, stored.select("_values").distinct(), ["_values"], "left_anti")
-        matches = fuzzy.match_across(
-            self._distinct_values(unseen),
-            self._distinct_values(untouched.drop("golden_id").unionByName(touched)),
-            F.col("_block"),
-            self.rule,
-        )
-        found = materialize(matches.select("id_left", "id_right").where("id_left != id_right"))
-        links = self.lake.append(found, self.links_table)
-
-        reached = touched.select("_values").union(found.select("id_right")).distinct()
-        affected = (
-            attach(stored, reached, ["_values"], "left_semi")
-            .unionByName(stored.join(touched, "id", "left_semi"))
-            .select("golden_id")
-            .distinct()
-        )
-        bystanders = attach(untouched, affected, ["golden_id"], "left_semi").drop("golden_id")
-        reopened = materialize(bystanders.unionByName(touched))
-        in_use = materialize(reopened.select(F.col("_values").alias("id")).distinct())
-        relabelled = _clustered(reopened, links_between(links, in_use))
-        return self.lake.publish(upsert(untouched, materialize(relabelled), ["id"]), self.records_table)
+        found = materialize(self._new_links(stored, touched))
+        links = self.lake.append_new(found, self.links_table, _LINK)
+        untouched, replaced = _apart(stored, touched.select("id"))
+        _, reached = _apart(untouched, touched.select("_values").union(found.select("id_right")))
+        settled, bystanders = _apart(untouched, replaced.union(reached).select("golden_id"))
+        reopened = materialize(bystanders.drop("golden_id").unionByName(touched))
+        in_use = measure(reopened.select(F.col("_values").alias("id")).distinct())
+        relabelled = _clustered(reopened, links_between(links, in_use.for_join))
+        return self.lake.publish(settled.unionByName(relabelled), self.records_table)
+
+    def _new_links(self, stored: DataFrame, touched: DataFrame) -> DataFrame:
+        """The matches of the value keys that no stored record carries."""
+        arriving = self._matchable(touched)
+        nearby = fuzzy.in_blocks_of(self._matchable(stored), arriving)
+        known = materialize(fuzzy.distinct_values(nearby, self.rule))
+        unseen = materialize(fuzzy.distinct_values(arriving, self.rule).join(known, "id", "left_anti"))
+        matches = fuzzy.match_across(unseen, known.union(unseen), F.col("_block"), self.rule)
+        return matches.select(*_LINK).where("id_left != id_right")
 
     def _newer(self, incoming: DataFrame, stored: DataFrame) -> DataFrame:
         age = F.struct("updated_at", self.row_key)
         compared = incoming.join(stored.select("id", age.alias("_stored")), "id", "left")
         return compared.where(F.isnull("_stored") | (age > F.col("_stored"))).drop("_stored")
 
-    def _distinct_values(self, records: DataFrame) -> DataFrame:
-        matchable = records.where(F.isnotnull("_values"))
-        block = self.blocks.key().alias("_block")
-        return matchable.select(F.col("_values").alias("id"), block, *self.rule.fields).distinct()
+    def _matchable(self, records: DataFrame) -> DataFrame:
+        return records.where(F.isnotnull("_values")).withColumn("_block", self.blocks.key())
 
 
 def compare_runs(before: DataFrame, after: DataFrame, row_key: str = "row_no") -> DataFrame:
@@ -119,6 +114,12 @@ def compare_runs(before: DataFrame, after: DataFrame, row_key: str = "row_no") -
     )
 
 
+def _apart(records: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records without and with one of the keys. For a small change, no record is shuffled."""
+    lookup = measure(keys.distinct()).for_join
+    return tuple(attach(records, lookup, keys.columns, how) for how in ("left_anti", "left_semi"))
+
+
 def _clustered(records: DataFrame, links: DataFrame) -> DataFrame:
     """Add `golden_id`: the least id among the records whose value keys are equal or connected."""
     components = connected_components(links).toDF("_values", "_component")

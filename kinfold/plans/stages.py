@@ -117,15 +117,16 @@ def deduplicate(
     """The survivors among stored records, and the removals, which also go to an audit log."""
     removals = dedup.duplicates(records, passes, dedup.keep_strategy(keep))
     stamp = {"run_id": F.lit(lake.run_id), "removed_at": F.current_timestamp()}
-    lake.append_new(removals.withColumns(stamp), f"audit/{entity}_removed", ["run_id", "id"])
+    entries = removals.rows.withColumns(stamp).hint("rebalance")
+    lake.append_new(entries, f"audit/{entity}_removed", ["run_id", "id"])
     survives = F.isnull("removed_in_pass")
     survivors = lake.publish(
-        attach(records, removals, ["id"]),
+        attach(records, removals.for_join, ["id"]),
         table_of(lake, entity, "dedup"),
         Metrics("dedup", dedup.dedup_metrics(F.count("*"), F.count_if(survives))),
         keep=lambda marked: marked.where(survives).select(*records.columns),
     )
-    return survivors, removals
+    return survivors, removals.rows
 
 
 def store_matches(lake: Lake, entity: str, matches: DataFrame) -> DataFrame:

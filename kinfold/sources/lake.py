@@ -19,9 +19,11 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kinfold.operators.joins import attach
+from kinfold.operators.staging import in_parallel
 from kinfold.session import shared_folder
 from kinfold.sources.filesystem import FileSystem
 
@@ -55,6 +57,7 @@ class Lake:
             raise ValueError(f"run id {self.run_id!r} cannot be part of a folder name")
         self.root = (root or f"{shared_folder(spark)}/kinfold-{self.run_id}").rstrip("/")
         self._files = FileSystem(spark, self.root)
+        self._row_counts: dict[str, int] = {}
 
     def path(self, table: str) -> str:
         """Where a table lies."""
@@ -86,6 +89,11 @@ class Lake:
             return self.spark.read.option("mergeSchema", "true").parquet(folder)
         return self.spark.read.schema(schema).parquet(*([folder] if folder else []))
 
+    def row_count(self, table: str) -> int:
+        """The number of a table's current rows. For one that this run published, it is free."""
+        known = self._row_counts.get(self.folder(table))
+        return self.read(table, StructType()).count() if known is None else known
+
     def read_as_of(self, table: str, when: int | datetime) -> DataFrame:
         """A published table as it stood at a version number or at a time."""
         versions = self.versions(table)
@@ -109,8 +117,9 @@ class Lake:
         `keep` narrows the rows after they are measured, so the metrics can count those left out.
         """
         with self._measuring(rows, table, metrics) as measured:
-            kept = keep(measured)
-            folder = self.publish_files(table, kept.write.parquet)
+            kept, written = keep(measured), Observation()
+            folder = self.publish_files(table, kept.observe(written, F.count("*").alias("rows")).write.parquet)
+        self._row_counts[folder] = written.get["rows"]
         return self.spark.read.schema(kept.schema).parquet(folder)
 
     def publish_split(
@@ -123,8 +132,12 @@ class Lake:
     ) -> tuple[DataFrame, DataFrame]:
         """Publish each row to exactly one of two tables. The metrics cover both."""
         accepted = accept.eqNullSafe(True)
-        rejects = self.publish(rows.where(~accepted), rejected_table)
-        return self.publish(rows, accepted_table, metrics, lambda r: r.where(accepted)), rejects
+        kept, rejected = in_parallel(
+            self.spark,
+            lambda: self.publish(rows, accepted_table, metrics, lambda seen: seen.where(accepted)),
+            lambda: self.publish(rows.where(~accepted), rejected_table),
+        )
+        return kept, rejected
 
     def publish_files(self, table: str, write: Callable[[str], None]) -> str:
         """Let `write` fill the table's next snapshot folder, mark it complete and return it."""
