@@ -32,18 +32,24 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--data", required=True, help="the folder of input tables")
     job.add_argument("--lake", help="the root folder of the tables that the job stores")
     job.add_argument("--run-id", help="names the run, so that it can be resumed")
-    job.add_argument("--output", help="a new folder for the result; without one, a preview is shown")
+    job.add_argument(
+        "--output", help="a new folder for the result; without one, a preview is shown"
+    )
 
     resolve = commands.add_parser("resolve", help="resolve any table under derived settings")
     resolve.set_defaults(command=_resolve)
     resolve.add_argument("path", help="a file, or a folder of files")
-    resolve.add_argument("--type", choices=sorted(FILE_TYPES), help="by default, from the extension")
+    resolve.add_argument(
+        "--type", choices=sorted(FILE_TYPES), help="by default, from the extension"
+    )
     target = resolve.add_mutually_exclusive_group(required=True)
     target.add_argument("--lake", help="the root folder of the tables to store")
     target.add_argument("--dry-run", action="store_true", help="only show the derived settings")
     resolve.add_argument("--run-id", help="names the run, so that it can be resumed")
     resolve.add_argument("--stages", nargs="+", choices=ALL_STAGES, default=ALL_STAGES)
-    resolve.add_argument("--overrides", type=json.loads, help='JSON, such as {"fuzzy_threshold": 0.9}')
+    resolve.add_argument(
+        "--overrides", type=json.loads, help='JSON, such as {"fuzzy_threshold": 0.9}'
+    )
     return parser
 
 

@@ -44,7 +44,10 @@ def record_rules(now: datetime) -> list[Rule]:
 
 def name_rules(name: Column) -> list[Rule]:
     """Warnings for a name that is missing or too short to match on."""
-    rules = (quality.not_null("name_not_null", name), quality.min_length("name_min_length", name, 2))
+    rules = (
+        quality.not_null("name_not_null", name),
+        quality.min_length("name_min_length", name, 2),
+    )
     return [rule.as_warning() for rule in rules]
 
 

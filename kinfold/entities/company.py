@@ -32,7 +32,9 @@ SILVER_COLUMNS = (
 )
 
 NAME_NEIGHBORS = Neighborhood("company_name_std", window=200)
-MATCH_RULE = MatchRule(("company_name_std", "address_street", "address_zip5"), 0.90, (0.5, 0.3, 0.2))
+MATCH_RULE = MatchRule(
+    ("company_name_std", "address_street", "address_zip5"), 0.90, (0.5, 0.3, 0.2)
+)
 
 FEATURES = (
     Feature("string", "company_name_std", "name_"),

@@ -72,4 +72,5 @@ def nfkc(text: ColumnOrName) -> Column:
     def normalize(values: pd.Series) -> pd.Series:
         return values.astype("string").str.normalize("NFKC")
 
-    return F.coalesce(normalize(F.when(F.octet_length(text) > F.length(text), as_column(text))), text)
+    non_ascii = F.when(F.octet_length(text) > F.length(text), as_column(text))
+    return F.coalesce(normalize(non_ascii), text)

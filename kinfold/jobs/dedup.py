@@ -13,7 +13,7 @@ from kinfold.operators import dedup
 from kinfold.operators.quality import score_rows
 from kinfold.operators.staging import materialize
 from kinfold.plans import stages
-from kinfold.sources.inputs import business_columns, load, load_spread
+from kinfold.sources.inputs import business_columns, load
 from kinfold.sources.lake import Lake, Metrics
 
 
@@ -30,12 +30,16 @@ def dedup_customers(
 
 def dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw email and phone, the row that keeping the first, last or most recent one leaves."""
-    strategies = {f"{name}_row_no": dedup.keep_strategy(name) for name in ("first", "last", "most_recent")}
+    strategies = {
+        f"{name}_row_no": dedup.keep_strategy(name) for name in ("first", "last", "most_recent")
+    }
     raw = load(spark, data_dir, "customer_raw")
     return dedup.keepers_by_key(raw, ["email", "phone"], "row_no", strategies)
 
 
-def dedup_identical_rows(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def dedup_identical_rows(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """The first delivery of each customer row that was sent again unchanged, with its copies."""
     raw = load(spark, data_dir, "customer_raw")
     kept = Lake(spark, lake_dir).publish(

@@ -19,10 +19,14 @@ FIGURES = ("revenue", "employee_count", "industry_segment")
 CORRECTION_ORDER = ("received_at", "report_id")
 
 
-def enrich_customers_postal(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def enrich_customers_postal(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Every customer with the place, coordinates and time zone of their postal code."""
     postal = customer.postal_lookup(load(spark, data_dir, "postal_codes"))
-    enriched = stages.enrich(Lake(spark, lake_dir), "customer", customers(spark, data_dir), [postal])
+    enriched = stages.enrich(
+        Lake(spark, lake_dir), "customer", customers(spark, data_dir), [postal]
+    )
     own = ("id", "address_zip5", "address_city", "address_state")
     found = ("ref_city", "ref_state", "county", "latitude", "longitude", "timezone")
     return enriched.select(*own, *found, postal.flag)
@@ -48,14 +52,20 @@ def firmographics_history(
     lake, table = Lake(spark, lake_dir), "silver/firmographics_history"
     for reports in split_at(_reports(spark, data_dir), "received_at", border):
         history = merge_into_dimension(lake, table, reports, "duns_number", CORRECTION_ORDER)
-    return history.select("duns_number", "effective_date", "end_date", "is_current", "report_id", *FIGURES)
+    return history.select(
+        "duns_number", "effective_date", "end_date", "is_current", "report_id", *FIGURES
+    )
 
 
 def join_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw company row with the figures that were in effect when it landed."""
     raw = load(spark, data_dir, "company_raw").select("row_no", "id", "duns_number", "landed_at")
-    versions = latest_per_key(_reports(spark, data_dir), ["duns_number", "effective_date"], CORRECTION_ORDER)
-    return join_as_of(raw, versions, "duns_number", "landed_at", "effective_date", ["effective_date", *FIGURES])
+    versions = latest_per_key(
+        _reports(spark, data_dir), ["duns_number", "effective_date"], CORRECTION_ORDER
+    )
+    return join_as_of(
+        raw, versions, "duns_number", "landed_at", "effective_date", ["effective_date", *FIGURES]
+    )
 
 
 def _reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinfold.entities import company, product
-from kinfold.jobs.shared import CUSTOMER_FEATURES, LAST_QUARTER, companies, customer_features, products, scored_pairs
+from kinfold.jobs.shared import (
+    CUSTOMER_FEATURES,
+    LAST_QUARTER,
+    companies,
+    customer_features,
+    products,
+    scored_pairs,
+)
 from kinfold.operators import feature_statistics
 from kinfold.operators.features import pair_features
 from kinfold.operators.staging import materialize
@@ -15,24 +22,32 @@ from kinfold.sources.lake import Lake
 _SCORE_COLUMNS = ("entity_type", "match_probability", "scored_at")
 
 
-def pair_features_customers(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def pair_features_customers(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """The customer pair feature table: name, email, street, place and creation date compared."""
     return _store(spark, lake_dir, "customer", customer_features(spark, data_dir))
 
 
-def pair_features_companies(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def pair_features_companies(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """The company pair feature table: name, its sound, street, place and codes compared."""
     pairs, records = scored_pairs(spark, data_dir, "company"), companies(spark, data_dir)
     return _store(spark, lake_dir, "company", pair_features(pairs, records, company.FEATURES))
 
 
-def pair_features_products(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def pair_features_products(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """The product pair feature table: name, stock code and price compared."""
     pairs, records = scored_pairs(spark, data_dir, "product"), products(spark, data_dir)
     return _store(spark, lake_dir, "product", pair_features(pairs, records, product.FEATURES))
 
 
-def feature_impute_scale(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def feature_impute_scale(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """The customer pair features, filled and scaled. The scaler is saved for later scoring."""
     features = materialize(customer_features(spark, data_dir).select("pair_id", *CUSTOMER_FEATURES))
     fitted = feature_statistics.fit_scaler(features, CUSTOMER_FEATURES)
@@ -45,12 +60,18 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_statistics.correlations(customer_features(spark, data_dir), CUSTOMER_FEATURES)
 
 
-def feature_drift(spark: SparkSession, data_dir: str, live_from: datetime = LAST_QUARTER) -> DataFrame:
+def feature_drift(
+    spark: SparkSession, data_dir: str, live_from: datetime = LAST_QUARTER
+) -> DataFrame:
     """How far each customer pair feature, and the score, has drifted since `live_from`."""
     watched = [*CUSTOMER_FEATURES, "match_probability"]
     is_live = F.col("scored_at") >= F.lit(live_from)
     return feature_statistics.drift(customer_features(spark, data_dir), watched, is_live)
 
 
-def _store(spark: SparkSession, lake_dir: str | None, entity: str, features: DataFrame) -> DataFrame:
-    return Lake(spark, lake_dir).publish(features.drop(*_SCORE_COLUMNS), f"gold/{entity}_pair_features")
+def _store(
+    spark: SparkSession, lake_dir: str | None, entity: str, features: DataFrame
+) -> DataFrame:
+    return Lake(spark, lake_dir).publish(
+        features.drop(*_SCORE_COLUMNS), f"gold/{entity}_pair_features"
+    )

@@ -36,7 +36,9 @@ def golden_customers(
     rules: Sequence[SurvivorshipRule] = customer.SURVIVORSHIP,
 ) -> DataFrame:
     """One golden record per customer cluster, naming the source of each attribute."""
-    golden = stages.merge(Lake(spark, lake_dir), "customer", customer_members(spark, data_dir), rules)
+    golden = stages.merge(
+        Lake(spark, lake_dir), "customer", customer_members(spark, data_dir), rules
+    )
     return golden.drop("_created_at", "_updated_at")
 
 
@@ -56,7 +58,9 @@ def golden_trusted_sources(
     return golden.select("golden_id", *(rule.attribute for rule in rules))
 
 
-def golden_field_history(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def golden_field_history(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """The audit trail of each golden attribute: every source value beside the one chosen."""
     lake = Lake(spark, lake_dir)
     trail = survivorship.field_history(customer_members(spark, data_dir), customer.SURVIVORSHIP)
@@ -68,7 +72,9 @@ def golden_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return survivorship.golden_summary(customer_members(spark, data_dir), customer.ATTRIBUTES)
 
 
-def recluster_with_decisions(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def recluster_with_decisions(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Customer clusters in which stewards overrule the judge, and the judge overrules the score.
 
     A refused pair can stay linked through other records. `refused_inside` counts those per
@@ -83,7 +89,9 @@ def recluster_with_decisions(spark: SparkSession, data_dir: str, lake_dir: str |
         clustering.with_cluster_size(clustering.assign_clusters(ids, ruled.where("final_match")))
     )
     refused = ruled.where("refused").select("pair_id", "id_left", "id_right")
-    inside = lake.publish(clustering.pairs_inside(refused, clusters), "gold/customer_refused_inside")
+    inside = lake.publish(
+        clustering.pairs_inside(refused, clusters), "gold/customer_refused_inside"
+    )
     counts = inside.groupBy("_cluster_id").agg(F.count("*").alias("refused_inside"))
     return attach(clusters, counts, ["_cluster_id"]).fillna(0, ["refused_inside"])
 

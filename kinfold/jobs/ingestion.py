@@ -25,7 +25,9 @@ VERSION_TIMES = (utc(2025, 4, 1), utc(2025, 7, 1), utc(2025, 10, 1), utc(2026, 1
 IS_CLOSED = "status = 'closed'"
 
 
-def ingest_supplier_json(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def ingest_supplier_json(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """The bronze table of supplier records. Messages that aren't one JSON object are set aside."""
     lake = Lake(spark, lake_dir)
     feed = load(spark, data_dir, "supplier_feed")

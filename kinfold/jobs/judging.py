@@ -29,7 +29,9 @@ def llm_prompts(
 def llm_parse_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict, confidence and reasoning in each recorded reply, where it can be read."""
     replies = load(spark, data_dir, "llm_replies").dropDuplicates(["reply_id"])
-    return judging.parse_replies(replies).select("reply_id", "pair_id", "replied_at", "parsed", *_VERDICT)
+    return judging.parse_replies(replies).select(
+        "reply_id", "pair_id", "replied_at", "parsed", *_VERDICT
+    )
 
 
 def llm_adjudicate_pairs(

@@ -8,7 +8,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinfold.jobs.shared import CUSTOMER_FEATURES, customer_features, customers, labelled_pairs, labels, scored_pairs
+from kinfold.jobs.shared import (
+    CUSTOMER_FEATURES,
+    customer_features,
+    customers,
+    labelled_pairs,
+    labels,
+    scored_pairs,
+)
 from kinfold.operators import calibration, classifiers, evaluation, stewardship, trials
 from kinfold.operators.joins import attach_records, both_sides
 from kinfold.operators.judging import is_uncertain
@@ -22,25 +29,33 @@ from kinfold.sources.lake import Lake
 _TRIAL_COLUMNS = ("train_pairs", "test_pairs", "tp", "fp", "fn", "tn", "f1_score", "auc_roc")
 
 
-def train_logistic_matcher(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def train_logistic_matcher(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Every customer pair scored by a regularized logistic model, which is saved for later runs."""
     return _train_and_score(Lake(spark, lake_dir), data_dir, "logistic")
 
 
-def train_boosted_matcher(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def train_boosted_matcher(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Every customer pair scored by gradient-boosted trees, which are saved for later runs."""
     return _train_and_score(Lake(spark, lake_dir), data_dir, "boosted")
 
 
-def select_best_matcher(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """The test results of all kinds of classifier. The best by F1 is saved; simpler ones win ties."""
+def select_best_matcher(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
+    """The test results of all kinds of classifier. The simplest one with the best F1 is saved."""
     train, test = _train_and_test(_examples(spark, data_dir))
     contest = {kind: Trial(kind, train, test) for kind in classifiers.CLASSIFIERS}
     outcomes = trials.run(spark, contest, CUSTOMER_FEATURES)
     best = max(outcomes, key=lambda kind: outcomes[kind].results["f1_score"])
     models.save_matcher(Lake(spark, lake_dir), "customer_matcher", outcomes[best])
     table = trials.as_table(spark, outcomes, "model_name")
-    return table.select("model_name", *_TRIAL_COLUMNS, (F.col("model_name") == best).alias("is_best"))
+    return table.select(
+        "model_name", *_TRIAL_COLUMNS, (F.col("model_name") == best).alias("is_best")
+    )
 
 
 def validate_across_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,25 +65,30 @@ def validate_across_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     touched = F.array(*both_sides("source_system")).alias("sources")
     grouped = sourced.select("is_match", *CUSTOMER_FEATURES, touched)
     outcomes = trials.leave_each_out(grouped, "sources", "logistic", CUSTOMER_FEATURES)
-    return trials.as_table(spark, outcomes, "held_out_source").select("held_out_source", *_TRIAL_COLUMNS)
+    return trials.as_table(spark, outcomes, "held_out_source").select(
+        "held_out_source", *_TRIAL_COLUMNS
+    )
 
 
 def feature_importance(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """The features that weigh most in the logistic and in the boosted matcher."""
     train, _ = _train_and_test(_examples(spark, data_dir))
     kinds = ("logistic", "boosted")
-    fitted = in_parallel(spark, *(partial(classifiers.train, train, CUSTOMER_FEATURES, k) for k in kinds))
+    fitted = in_parallel(
+        spark, *(partial(classifiers.train, train, CUSTOMER_FEATURES, k) for k in kinds)
+    )
     rows = [
         (kind, rank, name, weight)
         for kind, model in zip(kinds, fitted)
         for rank, (name, weight) in enumerate(classifiers.importances(model)[:top], start=1)
     ]
-    return small_table(
-        spark, rows, "model_name string, importance_rank int, feature_name string, importance double"
-    )
+    schema = "model_name string, importance_rank int, feature_name string, importance double"
+    return small_table(spark, rows, schema)
 
 
-def retrain_from_feedback(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def retrain_from_feedback(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """The logistic matcher before and after stewards' decisions join its training labels.
 
     A hand-checked label beats a steward's, and feedback never touches the held-out pairs.
@@ -99,11 +119,13 @@ def calibrate_scores(spark: SparkSession, data_dir: str, lake_dir: str | None =
     fitted = calibration.fit_curves(labelled_pairs(spark, data_dir), "entity_type")
     curves = Lake(spark, lake_dir).publish(fitted, "models/score_calibration")
     calibrated = calibration.apply_curves(scored_pairs(spark, data_dir), curves, "entity_type")
-    return calibrated.select("pair_id", "entity_type", "match_probability", "calibrated_probability")
+    return calibrated.select(
+        "pair_id", "entity_type", "match_probability", "calibrated_probability"
+    )
 
 
 def balanced_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled pairs split by class into train and test, with a balanced sample and class weights."""
+    """Labelled pairs split by class into train and test, with a balanced sample and weights."""
     labelled = labelled_pairs(spark, data_dir).select("pair_id", "entity_type", "is_match")
     return balanced_split(labelled, "entity_type")
 

@@ -17,27 +17,35 @@ from kinfold.sources.inputs import load
 from kinfold.sources.lake import Lake
 
 
-def fuzzy_match_customers(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def fuzzy_match_customers(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Near-duplicate customers among neighbours in name order, each to be merged or reviewed."""
     matches = customer.NAME_NEIGHBORS.links(customers(spark, data_dir), customer.MATCH_RULE)
     tiered = matches.withColumn("tier", fuzzy.tier(comparable("_match_confidence"), review=0.0))
     return store_matches(Lake(spark, lake_dir), "customer", tiered)
 
 
-def fuzzy_match_zip_blocks(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def fuzzy_match_zip_blocks(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """All near-duplicate customers within each postal code and state, however many live there."""
     records = customers(spark, data_dir)
     matches = fuzzy.match_in_blocks(records, SAME_POSTAL_AREA.key(), customer.MATCH_RULE)
     return store_matches(Lake(spark, lake_dir), "customer", matches)
 
 
-def fuzzy_match_companies(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def fuzzy_match_companies(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Near-duplicate companies by name, street and postal code among neighbours in name order."""
     matches = company.NAME_NEIGHBORS.links(companies(spark, data_dir), company.MATCH_RULE)
     return store_matches(Lake(spark, lake_dir), "company", matches)
 
 
-def fuzzy_match_products(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def fuzzy_match_products(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """All near-duplicate products whose names start alike, whoever makes them."""
     initial = F.substring("product_name_std", 1, 1)
     matches = fuzzy.match_in_blocks(products(spark, data_dir), initial, product.MATCH_RULE)
@@ -45,7 +53,7 @@ def fuzzy_match_products(spark: SparkSession, data_dir: str, lake_dir: str | Non
 
 
 def pair_similarity_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each scored customer pair's likeness in spelling, sound, street words and place on the map."""
+    """Each scored customer pair's likeness in spelling, sound, street words and location."""
     postal = customer.postal_lookup(load(spark, data_dir, "postal_codes"))
     records = enrich(customers(spark, data_dir), [postal]).select(
         "id",

@@ -36,7 +36,13 @@ def profile_columns_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each business column means, whether it holds personal data, and its likely problems."""
     return with_roles(_profile(spark, data_dir)).select(
-        "table_name", "column_name", "role", "is_pii", "high_null_rate", "all_empty", "unique_per_row"
+        "table_name",
+        "column_name",
+        "role",
+        "is_pii",
+        "high_null_rate",
+        "all_empty",
+        "unique_per_row",
     )
 
 
@@ -59,7 +65,7 @@ def plan_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plan_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each raw table's recommended quality rules, looser match keys, sort key and key candidates."""
+    """Each table's recommended quality rules, looser match keys, sort key and key candidates."""
     rules = F.transform("quality_rules", lambda rule: F.concat_ws("_", rule.column_name, rule.rule))
     lists = ("key_candidates", "name_keys", "loose_keys")
     return recommend(with_roles(_profile(spark, data_dir))).select(

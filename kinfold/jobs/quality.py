@@ -23,9 +23,12 @@ from kinfold.sources.inputs import load, load_spread
 from kinfold.sources.lake import Lake
 
 
-def validate_customer_schema(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def validate_customer_schema(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Every raw customer row's schema errors. Valid rows are stored, the others quarantined."""
-    raw, declared = load_spread(spark, data_dir, "customer_raw"), StructType.fromDDL(customer.SCHEMA)
+    raw = load_spread(spark, data_dir, "customer_raw")
+    declared = StructType.fromDDL(customer.SCHEMA)
     valid, invalid = stages.validate(Lake(spark, lake_dir), "customer", raw, declared)
     return valid.union(invalid).select("row_no", "id", "_schema_valid", "_schema_errors")
 
@@ -50,10 +53,14 @@ def quality_rule_report(spark: SparkSession, data_dir: str, now: datetime = NOW)
     return quality.rule_report(load(spark, data_dir, "customer_raw"), customer.quality_rules(now))
 
 
-def quality_batch_gate(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def quality_batch_gate(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Each customer batch's failed expectations. A batch is promoted or quarantined as a whole."""
     raw = load_spread(spark, data_dir, "customer_raw")
-    return stages.gate_batches(Lake(spark, lake_dir), "customer", raw, customer.batch_expectations())
+    return stages.gate_batches(
+        Lake(spark, lake_dir), "customer", raw, customer.batch_expectations()
+    )
 
 
 def validate_formats(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -70,7 +77,9 @@ def validate_formats(spark: SparkSession, data_dir: str, lake_dir: str | None =
         "bronze/customer_well_formed",
         "quarantine/customer_formats",
     )
-    return quarantined.select("row_no", "id", "created_date", "email", "failure_reason", "failed_at")
+    return quarantined.select(
+        "row_no", "id", "created_date", "email", "failure_reason", "failed_at"
+    )
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,13 +88,17 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema_drift(messages, supplier.MESSAGE_FIELDS)
 
 
-def dead_letter_replay(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def dead_letter_replay(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """The dead letters of invalid customer rows, after one replay that rereads their dates.
 
     Rows that pass once the date is read in another layout join the validated table.
     """
-    lake, phase, validated = Lake(spark, lake_dir), "schema_validation", "bronze/customer_valid_rows"
-    raw, declared = load_spread(spark, data_dir, "customer_raw"), StructType.fromDDL(customer.SCHEMA)
+    lake = Lake(spark, lake_dir)
+    phase, validated = "schema_validation", "bronze/customer_valid_rows"
+    raw = load_spread(spark, data_dir, "customer_raw")
+    declared = StructType.fromDDL(customer.SCHEMA)
     checked, letters = validate_schema(raw, declared), DeadLetters(lake, "customer")
     lake.append(checked.where("_schema_valid").select(*raw.columns), validated)
     invalid = checked.where(~F.col("_schema_valid"))

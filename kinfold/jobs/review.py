@@ -42,7 +42,12 @@ def review_queue(
     )
     queue = stewardship.review_queue(candidates, boosts, size)
     return Lake(spark, lake_dir).publish(queue, "gold/review_queue").select(
-        "pair_id", "queue_position", *_PAIR, "match_probability", "_review_priority", "_review_status"
+        "pair_id",
+        "queue_position",
+        *_PAIR,
+        "match_probability",
+        "_review_priority",
+        "_review_status",
     )
 
 
@@ -53,14 +58,22 @@ def review_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_backlog_priority(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
-    """Every undecided, uncertain customer pair, scored by uncertainty, conflicts and waiting time."""
+    """Every undecided customer task, scored by uncertainty, conflicts and waiting time."""
     decided = _decisions(spark, data_dir).where(stewardship.has_valid_action()).select("pair_id")
-    backlog = attach(_uncertain(spark, data_dir, "customer"), decided.distinct(), ["pair_id"], "left_anti")
-    scored = stewardship.backlog_priority(backlog, customers(spark, data_dir), customer.SHOWN_FIELDS, now)
-    return scored.select("pair_id", "match_probability", "conflict_count", "hours_in_queue", "priority")
+    backlog = attach(
+        _uncertain(spark, data_dir, "customer"), decided.distinct(), ["pair_id"], "left_anti"
+    )
+    scored = stewardship.backlog_priority(
+        backlog, customers(spark, data_dir), customer.SHOWN_FIELDS, now
+    )
+    return scored.select(
+        "pair_id", "match_probability", "conflict_count", "hours_in_queue", "priority"
+    )
 
 
-def review_apply_decisions(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def review_apply_decisions(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Every review task after the stewards' last valid decisions, with the label that follows."""
     lake = Lake(spark, lake_dir)
     tasks = reviews.update_tasks(lake, _uncertain(spark, data_dir), _decisions(spark, data_dir))
@@ -77,8 +90,9 @@ def review_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_audit_log(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, border: datetime = MID_YEAR
 ) -> DataFrame:
-    """The append-only log of valid decisions, written up to `border` and then brought up to date."""
-    lake, decisions, pairs = Lake(spark, lake_dir), _decisions(spark, data_dir), scored_pairs(spark, data_dir)
+    """The append-only log of valid decisions, written up to `border`, then brought up to date."""
+    lake = Lake(spark, lake_dir)
+    decisions, pairs = _decisions(spark, data_dir), scored_pairs(spark, data_dir)
     earlier, _ = split_at(decisions, "decided_at", border)
     reviews.log_decisions(lake, earlier, pairs)
     return reviews.log_decisions(lake, decisions, pairs)

@@ -9,7 +9,15 @@ from pyspark.sql.types import StructType
 from kinfold.entities import company, customer
 from kinfold.functions.dates import hours_between
 from kinfold.jobs.shared import NOW, companies, customers, labelled_pairs, labels, scored_pairs
-from kinfold.operators import enrichment, evaluation, fuzzy, judging, quality, stewardship, validation
+from kinfold.operators import (
+    enrichment,
+    evaluation,
+    fuzzy,
+    judging,
+    quality,
+    stewardship,
+    validation,
+)
 from kinfold.operators.clustering import assign_clusters
 from kinfold.operators.joins import labelled_union
 from kinfold.operators.staging import materialize
@@ -19,7 +27,9 @@ from kinfold.sources.inputs import load
 def source_scorecard(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Per source system: how many customer rows fit the schema and pass the gate, and how late."""
     raw, declared = load(spark, data_dir, "customer_raw"), StructType.fromDDL(customer.SCHEMA)
-    checked = quality.score_rows(validation.validate_schema(raw, declared), customer.quality_rules(now))
+    checked = quality.score_rows(
+        validation.validate_schema(raw, declared), customer.quality_rules(now)
+    )
     figures = {
         **validation.schema_metrics(),
         **quality.gate_metrics(),
@@ -60,10 +70,12 @@ def tier_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def judge_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per language model: how often its replies parse, are sure and are right, and what they cost."""
+    """Per language model: how often its replies parse, are sure and are right, and their cost."""
     return judging.model_scorecard(load(spark, data_dir, "llm_replies"), labels(spark, data_dir))
 
 
 def steward_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per steward: workload, time to decide, accuracy on known pairs and agreement with others."""
-    return stewardship.scorecard(load(spark, data_dir, "steward_decisions"), labels(spark, data_dir))
+    return stewardship.scorecard(
+        load(spark, data_dir, "steward_decisions"), labels(spark, data_dir)
+    )

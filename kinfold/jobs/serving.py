@@ -37,8 +37,10 @@ CHANGE_LOG = "gold/customer_change_log"
 _KEY_FIELD_RULES = [r for r in customer.SURVIVORSHIP if r.attribute in customer.KEY_FIELDS.values()]
 
 
-def distribute_golden_records(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Publish the consumer view, its events and its file exports; return the exports as read back."""
+def distribute_golden_records(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
+    """The golden customers as read back from their exports, beside a view and events."""
     lake = Lake(spark, lake_dir)
     golden = golden_records(customer_members(spark, data_dir), customer.SURVIVORSHIP)
     copies = export_view(lake, "customer", stages.distribute(lake, "customer", golden), EXPORTS)
@@ -68,7 +70,7 @@ def entity_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customers_as_of(spark: SparkSession, data_dir: str, requests: DataFrame) -> DataFrame:
-    """Answer a table of requests (`id`, `as_of`) with the version of `entity_history` then valid."""
+    """Answer a table of requests (`id`, `as_of`) with the `entity_history` version then valid."""
     shown = ("version", "first_name", "last_name", "email", "phone", "status")
     versions = materialize(entity_history(spark, data_dir).select("id", "valid_from", *shown))
     answers = history.join_as_of(requests, versions, "id", "as_of", "valid_from", shown)
@@ -88,7 +90,7 @@ def entity_search(
 
 
 def sla_report(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
-    """Whether the golden customers are as fresh and as complete as their consumers were promised."""
+    """Whether the golden customers are as fresh and complete as their consumers were promised."""
     members = customer_members(spark, data_dir)
     golden = golden_records(members, _KEY_FIELD_RULES)
     return service_level_report(members, golden, customer.KEY_FIELDS, now)

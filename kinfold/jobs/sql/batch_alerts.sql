@@ -6,7 +6,8 @@ WITH loads AS (
     FROM customer_raw JOIN quality_gate_customers USING (row_no)
     GROUP BY source_system, batch_id
 )
-SELECT source_system, batch_id, alert_type, measured, threshold::DOUBLE AS threshold, 'warning' AS severity
+SELECT source_system, batch_id, alert_type, measured, threshold::DOUBLE AS threshold,
+    'warning' AS severity
 FROM loads, LATERAL (VALUES
     ('low_pass_rate', pass_rate, 0.8, pass_rate < 0.8),
     ('slow_load', seconds, 3600, seconds > 3600),

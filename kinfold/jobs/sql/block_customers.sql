@@ -4,5 +4,6 @@ WITH named AS (
 )
 SELECT 'standard' AS strategy, id, md5(address_zip5 || '|' || address_state) AS _block_key
 FROM standardize_customers WHERE _block_key IS NOT NULL
-UNION SELECT 'sorted_neighborhood', id, unnest([place // 100, greatest(place - 50, 0) // 100])::VARCHAR FROM named
+UNION SELECT 'sorted_neighborhood', id,
+    unnest([place // 100, greatest(place - 50, 0) // 100])::VARCHAR FROM named
 UNION SELECT 'canopy', id, unnest([left(name, 3), left(name, 5)]) FROM named

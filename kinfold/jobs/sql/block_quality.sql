@@ -3,12 +3,15 @@ WITH
     candidates AS (
         SELECT blocking_pass, id_left, id_right FROM block_multipass_pairs, passes
         WHERE CASE blocking_pass
-            WHEN 'zip' THEN by_zip WHEN 'prefix' THEN by_prefix WHEN 'soundex' THEN by_soundex ELSE true END
+            WHEN 'zip' THEN by_zip WHEN 'prefix' THEN by_prefix WHEN 'soundex' THEN by_soundex
+                ELSE true END
     ),
     truth AS (
-        SELECT least(a.id, b.id) AS id_left, greatest(a.id, b.id) AS id_right, max(is_match) AS is_match
+        SELECT least(a.id, b.id) AS id_left, greatest(a.id, b.id) AS id_right,
+            max(is_match) AS is_match
         FROM labelled_scores p
-        JOIN standardize_companies a ON a.id = p.id_left JOIN standardize_companies b ON b.id = p.id_right
+        JOIN standardize_companies a ON a.id = p.id_left
+        JOIN standardize_companies b ON b.id = p.id_right
         WHERE entity_type = 'company' AND a.id <> b.id
         GROUP BY ALL
     )

@@ -2,9 +2,11 @@
 WITH offers AS (
     SELECT *,
         CASE WHEN field_name IN ('full_name_std', 'address_street') THEN 'longest'
-            WHEN field_name IN ('email_std', 'phone_std') THEN 'most_recent' ELSE 'most_frequent' END AS strategy,
+            WHEN field_name IN ('email_std', 'phone_std') THEN 'most_recent'
+                ELSE 'most_frequent' END AS strategy,
         count(*) OVER (PARTITION BY golden_id, field_name, value) AS holders
-    FROM customer_members UNPIVOT INCLUDE NULLS (value FOR field_name IN (COLUMNS('_std$|^address_')))
+    FROM customer_members UNPIVOT INCLUDE NULLS (value
+        FOR field_name IN (COLUMNS('_std$|^address_')))
 )
 SELECT *, row_number() OVER (
     PARTITION BY golden_id, field_name

@@ -1,4 +1,5 @@
-SELECT row_no, id, first_name, last_name, email, phone, updated_at, landed_at, count(*) OVER alike AS copies
+SELECT row_no, id, first_name, last_name, email, phone, updated_at, landed_at,
+    count(*) OVER alike AS copies
 FROM customer_raw
 WINDOW alike AS (
     PARTITION BY id, first_name, last_name, email, phone, tax_id, address, city, state, postal_code,

@@ -10,6 +10,7 @@ WITH
         QUALIFY tracked IS DISTINCT FROM lag(tracked) OVER (PARTITION BY id ORDER BY updated_at)
     )
 SELECT id, row_number() OVER in_time AS version, updated_at AS valid_from,
-    lead(updated_at) OVER in_time AS valid_to, first_name, last_name, email, phone, address, postal_code, status
+    lead(updated_at) OVER in_time AS valid_to, first_name, last_name, email, phone, address,
+        postal_code, status
 FROM starts
 WINDOW in_time AS (PARTITION BY id ORDER BY updated_at)

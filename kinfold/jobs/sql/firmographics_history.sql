@@ -4,5 +4,6 @@ SELECT duns_number, updated_at AS effective_date,
 FROM (
     SELECT * FROM firmographics
     WHERE duns_number IS NOT NULL AND updated_at IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY duns_number, updated_at ORDER BY received_at DESC, report_id DESC) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY duns_number, updated_at ORDER BY received_at DESC, report_id DESC) = 1
 )

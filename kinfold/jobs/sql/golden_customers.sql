@@ -5,7 +5,8 @@ WITH
         FROM customer_offers WHERE place = 1 GROUP BY golden_id
     ),
     clusters AS (
-        SELECT golden_id, count(DISTINCT id) AS members, coalesce(min(match_probability), 1) AS weakest
+        SELECT golden_id, count(DISTINCT id) AS members,
+            coalesce(min(match_probability), 1) AS weakest
         FROM customer_members LEFT JOIN customer_links ON id = id_left GROUP BY golden_id
     )
 SELECT

@@ -1,7 +1,8 @@
 SELECT
     message_id, f['id'] AS id, f['company_name'] AS company_name, f['ticker'] AS ticker,
     f['duns_number'] AS duns_number, f['sic_code'] AS sic_code, f['naics_code'] AS naics_code,
-    f['address'] AS address, f['city'] AS city, f['state'] AS state, f['postal_code'] AS postal_code,
+    f['address'] AS address, f['city'] AS city, f['state'] AS state,
+        f['postal_code'] AS postal_code,
     f['country'] AS country, f['website'] AS website, f['contact_name'] AS contact_name,
     f['contact_email'] AS contact_email, f['contact_phone'] AS contact_phone,
     f['created_date'] AS created_date,
@@ -11,6 +12,7 @@ SELECT
     received_at AS _ingested_at
 FROM supplier_messages
 LEFT JOIN (
-    SELECT message_id, map_from_entries(list((field_name, text))) AS f FROM supplier_entries GROUP BY ALL
+    SELECT message_id, map_from_entries(list((field_name, text))) AS f FROM supplier_entries
+    GROUP BY ALL
 ) USING (message_id)
 WHERE document IS NOT NULL

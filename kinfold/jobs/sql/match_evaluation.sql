@@ -17,5 +17,6 @@ SELECT * EXCLUDE (rank_sum),
     round(@ratio(tp, tp + fp), 4) AS precision_score,
     round(@ratio(tp, tp + fn), 4) AS recall_score,
     round(@ratio(2 * tp, 2 * tp + fp + fn), 4) AS f1_score,
-    round((rank_sum - (tp + fn) * (tp + fn + 1) / 2) / nullif((tp + fn) * (fp + tn), 0), 4) AS auc_roc
+    round((rank_sum - (tp + fn) * (tp + fn + 1) / 2) / nullif((tp + fn) * (fp + tn), 0), 4)
+        AS auc_roc
 FROM counts

@@ -9,4 +9,5 @@ SELECT
     abs(day_a - day_b)::DOUBLE AS created_days_diff,
     coalesce(year(day_a) = year(day_b), false)::DOUBLE AS created_same_year,
     coalesce(last_day(day_a) = last_day(day_b), false)::DOUBLE AS created_same_month
-FROM (SELECT *, @iso_date(a.created_date) AS day_a, @iso_date(b.created_date) AS day_b FROM customer_pairs)
+FROM (SELECT *, @iso_date(a.created_date) AS day_a, @iso_date(b.created_date) AS day_b
+    FROM customer_pairs)

@@ -5,5 +5,6 @@ SELECT
     coalesce(a.price = b.price, false)::DOUBLE AS price_exact_match,
     abs(a.price - b.price) AS price_abs_diff,
     price_abs_diff / greatest(abs(a.price), abs(b.price), 1) AS price_rel_diff
-FROM pair_scores JOIN standardize_products a ON a.id = id_left JOIN standardize_products b ON b.id = id_right
+FROM pair_scores JOIN standardize_products a ON a.id = id_left
+JOIN standardize_products b ON b.id = id_right
 WHERE entity_type = 'product'

@@ -25,5 +25,6 @@ SELECT
     max_length IS NOT NULL AND distinct_ratio = 1 AND total_count > 100 AS unique_per_row
 FROM profile_columns
 JOIN (
-    SELECT table_name, column_name, count(*) FILTER (value LIKE '%@%') AS at_signs FROM raw_cells GROUP BY ALL
+    SELECT table_name, column_name, count(*) FILTER (value LIKE '%@%') AS at_signs FROM raw_cells
+    GROUP BY ALL
 ) USING (table_name, column_name)

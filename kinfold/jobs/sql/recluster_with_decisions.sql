@@ -1,7 +1,8 @@
 WITH
     ruled AS (
         SELECT id_left, id_right, coalesce(action, 'flag') AS action, final_match
-        FROM customer_pairs JOIN llm_adjudicate_pairs USING (pair_id) LEFT JOIN rulings USING (pair_id)
+        FROM customer_pairs JOIN llm_adjudicate_pairs USING (pair_id)
+        LEFT JOIN rulings USING (pair_id)
         WHERE id_left <> id_right
     ),
     links AS (SELECT * FROM ruled WHERE action = 'approve' OR action = 'flag' AND final_match),

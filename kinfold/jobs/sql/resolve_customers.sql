@@ -12,6 +12,7 @@ SELECT
     coalesce(min(weakest), 1) AS _confidence_score
 FROM @clustered(surviving_customers, surviving_customer_matches)
 LEFT JOIN (
-    SELECT id_left AS id, min(_match_confidence) AS weakest FROM surviving_customer_matches GROUP BY ALL
+    SELECT id_left AS id, min(_match_confidence) AS weakest FROM surviving_customer_matches
+    GROUP BY ALL
 ) USING (id)
 GROUP BY golden_id

@@ -1,7 +1,8 @@
 WITH
     promoted AS (
         SELECT product_rows.* FROM product_rows JOIN product_raw USING (row_no)
-        WHERE product_name IS NOT NULL AND (created_date IS NULL OR @iso_date(created_date) <= DATE '2026-01-01')
+        WHERE product_name IS NOT NULL
+            AND (created_date IS NULL OR @iso_date(created_date) <= DATE '2026-01-01')
     ),
     survivors AS (
         SELECT * FROM @current(promoted)

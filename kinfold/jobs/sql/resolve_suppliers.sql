@@ -10,7 +10,8 @@ WITH
     links AS (
         SELECT a.id AS id_left, b.id AS id_right FROM @same_area(records)
         WHERE round(
-            (@similarity(a.full_name_std, b.full_name_std) + @similarity(a.email_std, b.email_std)) / 2, 6
+            (@similarity(a.full_name_std, b.full_name_std) + @similarity(a.email_std, b.email_std))
+                / 2, 6
         ) >= 0.85
     )
 SELECT

@@ -1,7 +1,8 @@
 WITH
     expected AS (
         SELECT unnest([
-            'id', 'company_name', 'ticker', 'duns_number', 'sic_code', 'naics_code', 'address', 'city',
+            'id', 'company_name', 'ticker', 'duns_number', 'sic_code', 'naics_code', 'address',
+                'city',
             'state', 'postal_code', 'country', 'website', 'contact_name', 'contact_email',
             'contact_phone', 'created_date', 'updated_at'
         ]) AS field_name
@@ -26,5 +27,6 @@ SELECT
         WHEN non_string_count > 0 THEN 'retyped'
         WHEN missing_count > 0 THEN 'missing'
         ELSE 'none' END AS drift
-FROM fields JOIN sources USING (source_system) LEFT JOIN supplier_entries USING (source_system, field_name)
+FROM fields JOIN sources USING (source_system)
+LEFT JOIN supplier_entries USING (source_system, field_name)
 GROUP BY source_system, field_name, messages

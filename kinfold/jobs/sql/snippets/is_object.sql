@@ -2,6 +2,7 @@
 coalesce(
     json_valid({0})
     AND regexp_matches({0}, '^\s*\{{')
-    AND NOT regexp_matches(regexp_replace({0}, '"([^"\\]|\\.)*"', '""', 'g'), '(?i),\s*[]}}]|nan|inf'),
+    AND NOT regexp_matches(regexp_replace({0}, '"([^"\\]|\\.)*"', '""', 'g'),
+        '(?i),\s*[]}}]|nan|inf'),
     false
 )

@@ -13,7 +13,9 @@ from kinfold.sources.inputs import load, load_spread
 from kinfold.sources.lake import Lake
 
 
-def standardize_customers(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def standardize_customers(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """The silver customer table: each id's current name, email, phone and address, canonical."""
     raw = load(spark, data_dir, "customer_raw")
     silver = stages.standardize(Lake(spark, lake_dir), "customer", raw, customer.canonical_forms())
@@ -21,14 +23,18 @@ def standardize_customers(spark: SparkSession, data_dir: str, lake_dir: str | No
     return silver.select("id", "row_no", *customer.ATTRIBUTES, *copied)
 
 
-def standardize_companies(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def standardize_companies(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """The silver company table, with names stripped of punctuation and legal suffix."""
     raw = load(spark, data_dir, "company_raw")
     silver = stages.standardize(Lake(spark, lake_dir), "company", raw, company.canonical_forms())
     return silver.select(*company.SILVER_COLUMNS)
 
 
-def standardize_products(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def standardize_products(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """The silver product table, with canonical names, stock codes and manufacturers."""
     raw, canonical = load(spark, data_dir, "product_raw"), product.canonical_forms()
     silver = stages.standardize(Lake(spark, lake_dir), "product", raw, canonical)

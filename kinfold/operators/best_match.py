@@ -11,7 +11,9 @@ from kinfold.operators.ranking import top_per_key
 from kinfold.operators.staging import materialize, measure
 
 
-def best_matches(arrivals: DataFrame, known: DataFrame, block: Column, rule: MatchRule) -> DataFrame:
+def best_matches(
+    arrivals: DataFrame, known: DataFrame, block: Column, rule: MatchRule
+) -> DataFrame:
     """Add each arrival's `match_count`, `matched_id` and `_match_confidence`.
 
     `known` comes from `fuzzy.keyed_by_values`. The known record with the arrival's own id doesn't
@@ -41,7 +43,9 @@ def _answers(similar: DataFrame, members: DataFrame) -> DataFrame:
     """Per asked value: how many known records match, and the best two, as the asker may be one."""
     sized = attach(similar, members.groupBy("_group").count(), ["_group"])
     offers = attach(similar, top_per_key(members, ["_group"], ["id"], 2, "_rank"), ["_group"])
-    best_two = top_per_key(offers, ["_values"], [comparable("_match_confidence").desc(), "id"], 2, "_rank")
+    best_two = top_per_key(
+        offers, ["_values"], [comparable("_match_confidence").desc(), "id"], 2, "_rank"
+    )
     offer = F.struct("id", "_match_confidence")
     return (
         best_two.unionByName(sized, allowMissingColumns=True)

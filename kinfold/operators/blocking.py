@@ -125,7 +125,9 @@ def multipass_pairs(
     )
 
 
-def pass_quality(records: DataFrame, passes: Mapping[str, Column], labelled: DataFrame) -> DataFrame:
+def pass_quality(
+    records: DataFrame, passes: Mapping[str, Column], labelled: DataFrame
+) -> DataFrame:
     """For each pass, and for "any" of them: its candidates, and its recall and precision.
 
     `labelled` has `id_left`, `id_right` and `is_match`. No candidate pair is ever built: they are

@@ -21,7 +21,13 @@ from kinfold.functions.similarity import jaccard
 from kinfold.functions.text import words
 from kinfold.operators.blocking import TILE_ROWS
 from kinfold.operators.joins import as_side, attach, both_sides, tiled_join
-from kinfold.operators.staging import materialize, materialize_counted, small_table
+from kinfold.operators.staging import (
+    Measured,
+    materialize,
+    materialize_counted,
+    measure,
+    small_table,
+)
 
 MAX_SUBSET_WORDS = 6
 
@@ -133,14 +139,19 @@ def _shared_only(buckets: DataFrame) -> DataFrame:
 def _non_centres(buckets: DataFrame) -> DataFrame:
     """The names that end up close to a centre without being one."""
     lot = F.struct(F.xxhash64("name").alias("lot"), "name")
+    as_watched = F.col("joined").alias("watched")
     passed_over, undecided, remaining = buckets.select("name").where(F.lit(False)), buckets, 1
     while remaining:
-        lowest = undecided.groupBy(F.col("joined").alias("watched")).agg(F.min(lot).alias("rival"))
-        beaten = attach(undecided, lowest, ["watched"]).where(F.col("rival") < lot).select("name")
-        contenders = materialize(beaten.distinct())
-        taken = undecided.join(contenders, "name", "left_anti").select(F.col("joined").alias("watched"))
-        waiting = undecided.join(contenders, "name", "left_semi")
-        covered = materialize(attach(waiting, taken, ["watched"], "left_semi").select("name").distinct())
-        undecided, remaining = materialize_counted(waiting.join(covered, "name", "left_anti"))
-        passed_over = passed_over.union(covered)
+        lowest = undecided.groupBy(as_watched).agg(F.min(lot).alias("rival"))
+        beaten = _names(attach(undecided, lowest, ["watched"]).where(F.col("rival") < lot))
+        taken = undecided.join(beaten.for_join, "name", "left_anti").select(as_watched)
+        waiting = undecided.join(beaten.for_join, "name", "left_semi")
+        covered = _names(attach(waiting, taken, ["watched"], "left_semi"))
+        still_open = waiting.join(covered.for_join, "name", "left_anti")
+        undecided, remaining = materialize_counted(still_open)
+        passed_over = passed_over.union(covered.rows)
     return passed_over
+
+
+def _names(buckets: DataFrame) -> Measured:
+    return measure(buckets.select("name").distinct())

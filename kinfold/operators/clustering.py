@@ -40,7 +40,9 @@ def connected_components(links: DataFrame, finish_edges: int = FINISH_EDGES) ->
     return attach(roots.rows, names, ["into"]).select("id", "_cluster_id")
 
 
-def assign_clusters(records: DataFrame, links: DataFrame, confidence: str | None = None) -> DataFrame:
+def assign_clusters(
+    records: DataFrame, links: DataFrame, confidence: str | None = None
+) -> DataFrame:
     """Add `_cluster_id` to records with unique ids; a record without links is its own cluster.
 
     Links must join known records. If `confidence` names their score, `_link_confidence` is added

@@ -64,7 +64,9 @@ def duplicates(records: DataFrame, passes: Sequence[DedupKey], keep: Preference)
     removed = Measured(nobody.toDF("id", "removed_in_pass", "kept_id"), count=0, size=0)
     for number, key in enumerate(passes, start=1):
         keyed = records.select("id", as_sort_key(keep).alias("rank"), key.value().alias("key"))
-        entrants = attach(keyed.dropna(subset="key"), removed.for_join.select("id"), ["id"], "left_anti")
+        entrants = attach(
+            keyed.dropna(subset="key"), removed.for_join.select("id"), ["id"], "left_anti"
+        )
         winners = measure(
             entrants.groupBy(F.xxhash64("key"), "key")
             .agg(F.min_by("id", "rank").alias("kept_id"), F.count("*").alias("size"))
@@ -98,7 +100,11 @@ def collapse_copies(rows: DataFrame, columns: Sequence[str], keep: Preference) -
     kept = [best(F.struct(*others), keep).alias("_kept")] if others else []
     sets = rows.groupBy(F.xxhash64(*columns), *columns).agg(F.count("*").alias("_copies"), *kept)
     return sets.select(
-        *(name if name in columns else f"_kept.{name}" for name in rows.columns if name != "copies"),
+        *(
+            name if name in columns else f"_kept.{name}"
+            for name in rows.columns
+            if name != "copies"
+        ),
         F.col("_copies").alias("copies"),
     )
 

@@ -52,7 +52,9 @@ def threshold_sweep(scored: DataFrame, by: str) -> DataFrame:
     return counts.select("*", *_precision_and_recall())
 
 
-def retrieval_metrics(neighbors: DataFrame, true_links: DataFrame, cutoffs: Sequence[int]) -> DataFrame:
+def retrieval_metrics(
+    neighbors: DataFrame, true_links: DataFrame, cutoffs: Sequence[int]
+) -> DataFrame:
     """Recall and mean reciprocal rank of ranked neighbours at each cutoff `k`.
 
     Both tables hold distinct, directed pairs. A query is an id that starts a true link.

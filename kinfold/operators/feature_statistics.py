@@ -16,11 +16,11 @@ def fit_scaler(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
     def summary(name: str) -> Column:
         squares = F.coalesce(F.var_pop(name), F.lit(0.0)) * F.count(name)
-        varies = F.min(name) < F.max(name)
+        deviation = F.sqrt(ratio(squares, F.count("*") - 1))
         return F.struct(
             F.lit(name).alias("feature_name"),
             mean(name).alias("mean"),
-            F.when(varies, F.sqrt(ratio(squares, F.count("*") - 1))).otherwise(0.0).alias("deviation"),
+            F.when(F.min(name) < F.max(name), deviation).otherwise(0.0).alias("deviation"),
             ratio(F.count(name), F.count("*")).alias("coverage"),
         )
 
@@ -36,7 +36,9 @@ def apply_scaler(rows: DataFrame, scaler: DataFrame, flag_nulls: Sequence[str] =
         name: ratio(F.col(name) - centre, F.lit(deviation))
         for name, centre, deviation in scaler.select("feature_name", "mean", "deviation").collect()
     }
-    return rows.withColumns({**scaled, **{f"{name}_is_null": F.isnull(name) for name in flag_nulls}})
+    return rows.withColumns(
+        {**scaled, **{f"{name}_is_null": F.isnull(name) for name in flag_nulls}}
+    )
 
 
 def correlations(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -59,7 +61,10 @@ def correlations(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     )
     cells = small_table(
         rows.sparkSession,
-        [(a, b, min(i, j), abs(i - j)) for (i, a), (j, b) in product(enumerate(features), repeat=2)],
+        [
+            (a, b, min(i, j), abs(i - j))
+            for (i, a), (j, b) in product(enumerate(features), repeat=2)
+        ],
         "feature_a string, feature_b string, first int, gap int",
     )
     r = F.col("r")
@@ -91,7 +96,8 @@ def drift(rows: DataFrame, features: Sequence[str], is_live: Column) -> DataFram
     reached = ordered.running("baseline_so_far", "sum", F.col("baseline")).running(
         "live_so_far", "sum", F.col("live")
     )
-    gap = F.try_divide("baseline_so_far", "baseline_count") - F.try_divide("live_so_far", "live_count")
+    baseline_share = F.try_divide("baseline_so_far", "baseline_count")
+    gap = baseline_share - F.try_divide("live_so_far", "live_count")
     # `totals` has one row per feature.
     distances = (
         reached.rows.join(F.broadcast(totals), "feature_name")

@@ -71,12 +71,19 @@ class MatchRule:
 
 def tier(score: Column, auto_merge: float = AUTO_MERGE_FROM, review: float = REVIEW_FROM) -> Column:
     """What to do with a pair: "auto_merge", "review", or "reject", which a null score gets too."""
-    return F.when(score >= auto_merge, "auto_merge").when(score >= review, "review").otherwise("reject")
+    return (
+        F.when(score >= auto_merge, "auto_merge")
+        .when(score >= review, "review")
+        .otherwise("reject")
+    )
 
 
 def match_metrics() -> dict[str, Column]:
     """Aggregates over a table of matches."""
-    return {"fuzzy_candidate_pairs": F.count("*"), "fuzzy_avg_confidence": mean("_match_confidence")}
+    return {
+        "fuzzy_candidate_pairs": F.count("*"),
+        "fuzzy_avg_confidence": mean("_match_confidence"),
+    }
 
 
 def match_neighbors(records: DataFrame, sort_key: str, window: int, rule: MatchRule) -> DataFrame:
@@ -247,7 +254,9 @@ def _by_piece(probes: DataFrame, known: DataFrame, rule: MatchRule) -> tuple[Dat
         holders = known.groupBy("_piece").agg(F.count("*").alias("holders")).hint("merge")
         probes = materialize(_rarest_chunks(probes, holders, rule).hint("merge").join(probes, "id"))
     else:
-        probes, known = (rows.withColumn("_piece", F.xxhash64("_block")) for rows in (probes, known))
+        probes, known = (
+            rows.withColumn("_piece", F.xxhash64("_block")) for rows in (probes, known)
+        )
     return as_side(probes, "left", ["_piece"]), as_side(known, "right", ["_piece"])
 
 

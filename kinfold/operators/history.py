@@ -101,5 +101,7 @@ def snapshots(
         F.struct(F.lit(number).cast("int").alias("version"), F.lit(time).alias("as_of"))
         for number, time in cuts
     )
-    visible = writes.select("*", F.inline(F.array(*points))).where(F.col(order[0]) <= F.col("as_of"))
+    visible = (
+        writes.select("*", F.inline(F.array(*points))).where(F.col(order[0]) <= F.col("as_of"))
+    )
     return latest_per_key(visible, [key, "version", "as_of"], order).where(~as_condition(is_delete))

@@ -59,7 +59,9 @@ def group_sizes(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     )
 
 
-def tile(left: DataFrame, right: DataFrame, key: str, tile_rows: int) -> tuple[DataFrame, DataFrame]:
+def tile(
+    left: DataFrame, right: DataFrame, key: str, tile_rows: int
+) -> tuple[DataFrame, DataFrame]:
     """Cut the many-to-many meeting of two sides into tiles of about `tile_rows` rows per side.
 
     Each side of a large key is salted by the hash of its id (`id_left`, `id_right`) and repeated
@@ -67,7 +69,9 @@ def tile(left: DataFrame, right: DataFrame, key: str, tile_rows: int) -> tuple[D
     results are partitioned by the key and `TILE_COLUMNS`. The partition count is fixed, because
     adaptive execution sizes tasks by their input and this work grows with the output.
     """
-    salts = {side: F.greatest(F.ceil(F.col(f"rows_{side}") / tile_rows), F.lit(1)) for side in SIDES}
+    salts = {
+        side: F.greatest(F.ceil(F.col(f"rows_{side}") / tile_rows), F.lit(1)) for side in SIDES
+    }
     large = measure(
         group_sizes(left, right, key)
         .where(F.greatest("rows_left", "rows_right") > tile_rows)

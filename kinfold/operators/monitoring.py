@@ -84,7 +84,12 @@ def load_alerts(scored: DataFrame, limits: AlertThresholds = AlertThresholds())
     rows = F.col("rows")
     alerts = F.array(
         alert("low_pass_rate", F.col("passed") / rows, limits.min_pass_rate, is_floor=True),
-        alert("slow_load", seconds_between("started_at", "ended_at"), limits.max_seconds, is_floor=False),
+        alert(
+            "slow_load",
+            seconds_between("started_at", "ended_at"),
+            limits.max_seconds,
+            is_floor=False,
+        ),
         alert("volume_drop", rows / F.col("previous.rows"), limits.min_volume_ratio, is_floor=True),
     )
     return in_order.rows.select("source_system", "batch_id", F.inline(F.array_compact(alerts)))

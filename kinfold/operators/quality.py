@@ -147,7 +147,7 @@ def rule_report(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 def batch_verdicts(
     rows: DataFrame, rules: Sequence[Rule], batch: str, min_success_rate: float = 0.95
 ) -> DataFrame:
-    """Per batch: its failures of each rule, the share of checks passed, and whether that is enough."""
+    """Per batch: each rule's failures, the share of checks passed, and whether that is enough."""
     checked, passes = _checked(rows, rules)
     failures = checked.groupBy(batch).agg(
         F.count("*").alias("row_count"),

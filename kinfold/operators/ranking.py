@@ -127,7 +127,7 @@ class Ordered:
             )
             .where(F.isnotnull("_carried"))
         )
-        # Only a slice's first key can have earlier slices, so `carried` has a row per slice at most.
+        # Only one key can reach into a slice, so `carried` has at most one row per slice.
         continues = F.struct(SLICE, *self.keys) == F.col("_carried_to")
         result = self.sliced.join(F.broadcast(carried), continues, "left").withColumn(
             name, combine(aggregate(value).over(earlier_rows), F.col("_carried"))

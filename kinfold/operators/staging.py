@@ -59,7 +59,9 @@ def measure(narrow: DataFrame) -> Measured:
     lengths = (F.octet_length(narrow[name].cast("string")) for name in narrow.columns)
     row_bytes = sum(F.coalesce(length, F.lit(0)) + _BYTES_PER_FIELD for length in lengths)
     seen = Observation()
-    stored = materialize(narrow.observe(seen, F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes")))
+    stored = materialize(
+        narrow.observe(seen, F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes"))
+    )
     return Measured(stored, seen.get["rows"], seen.get["bytes"] or 0)
 
 
@@ -72,7 +74,9 @@ def spread(stored: DataFrame, key: str) -> DataFrame:
     return stored.repartition(cores, key) if 2 * stored.rdd.getNumPartitions() <= cores else stored
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A DataFrame of a few rows whose size Spark knows and which needs no Python worker."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)

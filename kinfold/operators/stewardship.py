@@ -69,7 +69,9 @@ def as_pending(pairs: DataFrame) -> DataFrame:
     return pairs.withColumns({"_review_status": F.lit("pending"), **empty})
 
 
-def review_queue(pairs: DataFrame, boosts: Sequence[Boost] = (), size: int | None = None) -> DataFrame:
+def review_queue(
+    pairs: DataFrame, boosts: Sequence[Boost] = (), size: int | None = None
+) -> DataFrame:
     """Pairs as pending tasks in order of priority: all of them, or the first `size`."""
     priority = uncertainty()
     for boost in boosts:

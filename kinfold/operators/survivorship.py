@@ -220,11 +220,13 @@ def _vote(members: DataFrame, rules: Sequence[SurvivorshipRule]) -> DataFrame:
     )
     offers = [F.col(f"offer{n}") for n in slots]
     values = [offer["value"].alias(f"value{n}") for n, offer in enumerate(offers)]
-    tallies = ballots.groupBy(F.xxhash64("_cluster_id", "_slot"), "_cluster_id", *values).agg(
-        F.count("*").alias("votes"), *(F.min(offer).alias(f"offer{n}") for n, offer in enumerate(offers))
-    )
+    best_offers = [F.min(offer).alias(f"offer{n}") for n, offer in enumerate(offers)]
+    by_value = ballots.groupBy(F.xxhash64("_cluster_id", "_slot"), "_cluster_id", *values)
+    tallies = by_value.agg(F.count("*").alias("votes"), *best_offers)
     winners = {
-        rule.attribute: F.min_by(offer, F.when(F.isnotnull(offer), F.struct(-F.col("votes"), offer["rank"])))
+        rule.attribute: F.min_by(
+            offer, F.when(F.isnotnull(offer), F.struct(-F.col("votes"), offer["rank"]))
+        )
         for rule, offer in zip(rules, offers)
     }
     return _per_cluster(tallies, winners)

@@ -24,7 +24,9 @@ def rerank(hits: DataFrame, records: DataFrame, boosts: Mapping[str, float], k:
     scored = (
         attach_records(hits, filled, "left")
         .withColumn("vector_score", 1 - F.col("distance"))
-        .select("id_left", "id_right", "vector_score", F.least(lifted, F.lit(1.0)).alias("hybrid_score"))
+        .select(
+            "id_left", "id_right", "vector_score", F.least(lifted, F.lit(1.0)).alias("hybrid_score")
+        )
     )
     order = [comparable("hybrid_score").desc(), "id_right"]
     return top_per_key(scored, ["id_left"], order, k, "result_rank")

@@ -32,7 +32,9 @@ def export_view(
         rows = view if export.fields is None else view.select(f"{entity}_id", *export.fields)
         folder = lake.publish_files(
             f"exports/{entity}/{export.consumer}",
-            lambda path: write_files(rows, path, export.file_type, partition_by=export.partition_by),
+            lambda path: write_files(
+                rows, path, export.file_type, partition_by=export.partition_by
+            ),
         )
         return read_files(lake.spark, folder, export.file_type, rows.schema).select(*rows.columns)
 

@@ -86,7 +86,9 @@ class ClusterStore:
         arriving = self._matchable(touched)
         nearby = fuzzy.in_blocks_of(self._matchable(stored), arriving)
         known = materialize(fuzzy.distinct_values(nearby, self.rule))
-        unseen = materialize(fuzzy.distinct_values(arriving, self.rule).join(known, "id", "left_anti"))
+        unseen = materialize(
+            fuzzy.distinct_values(arriving, self.rule).join(known, "id", "left_anti")
+        )
         matches = fuzzy.match_across(unseen, known.union(unseen), F.col("_block"), self.rule)
         return matches.select(*_LINK).where("id_left != id_right")
 

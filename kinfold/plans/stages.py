@@ -9,7 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kinfold.operators import dedup, enrichment, fuzzy, quality, standardization, survivorship, validation
+from kinfold.operators import (
+    dedup,
+    enrichment,
+    fuzzy,
+    quality,
+    standardization,
+    survivorship,
+    validation,
+)
 from kinfold.operators.clustering import assign_clusters
 from kinfold.operators.dedup import DedupKey
 from kinfold.operators.distribution import consumer_view, upsert_events
@@ -45,7 +53,9 @@ def ingest(lake: Lake, entity: str, deliveries: DataFrame, row_key: str) -> Data
     return lake.append_new(deliveries, table, [row_key], ["_source_system"], metrics)
 
 
-def validate(lake: Lake, entity: str, rows: DataFrame, schema: StructType) -> tuple[DataFrame, DataFrame]:
+def validate(
+    lake: Lake, entity: str, rows: DataFrame, schema: StructType
+) -> tuple[DataFrame, DataFrame]:
     """The rows that fit the schema, and the quarantined ones with their errors."""
     return lake.publish_split(
         validation.validate_schema(rows, schema),
@@ -69,13 +79,17 @@ def gate(
     )
 
 
-def gate_batches(lake: Lake, entity: str, rows: DataFrame, expectations: Sequence[Rule]) -> DataFrame:
-    """Promote or quarantine each `batch_id` whole, with an alert if quarantined; return the verdicts."""
+def gate_batches(
+    lake: Lake, entity: str, rows: DataFrame, expectations: Sequence[Rule]
+) -> DataFrame:
+    """Each batch's verdict. A batch is promoted whole, or quarantined whole with an alert."""
     verdicts = lake.publish(
         quality.batch_verdicts(rows, expectations, "batch_id"), f"audit/{entity}_batch_verdicts"
     )
     lake.publish_split(
-        attach(rows, verdicts.select("batch_id", F.col("promoted").alias("_promoted")), ["batch_id"]),
+        attach(
+            rows, verdicts.select("batch_id", F.col("promoted").alias("_promoted")), ["batch_id"]
+        ),
         F.col("_promoted"),
         f"silver/{entity}_batches",
         f"quarantine/{entity}_batches",
@@ -135,12 +149,16 @@ def store_matches(lake: Lake, entity: str, matches: DataFrame) -> DataFrame:
     return lake.publish(matches, table_of(lake, entity, "match"), metrics)
 
 
-def cluster(lake: Lake, entity: str, records: DataFrame, links: DataFrame, confidence: str) -> DataFrame:
+def cluster(
+    lake: Lake, entity: str, records: DataFrame, links: DataFrame, confidence: str
+) -> DataFrame:
     """The records with their `_cluster_id`: the crosswalk from source ids to golden ids."""
     return lake.publish(assign_clusters(records, links, confidence), f"gold/{entity}_members")
 
 
-def merge(lake: Lake, entity: str, members: DataFrame, rules: Sequence[SurvivorshipRule]) -> DataFrame:
+def merge(
+    lake: Lake, entity: str, members: DataFrame, rules: Sequence[SurvivorshipRule]
+) -> DataFrame:
     """One golden record per cluster. A golden id keeps its `_created_at` from run to run."""
     table, now = table_of(lake, entity, "golden"), F.current_timestamp()
     golden, created_at = survivorship.golden_records(members, rules), now

@@ -118,7 +118,9 @@ class Lake:
         """
         with self._measuring(rows, table, metrics) as measured:
             kept, written = keep(measured), Observation()
-            folder = self.publish_files(table, kept.observe(written, F.count("*").alias("rows")).write.parquet)
+            folder = self.publish_files(
+                table, kept.observe(written, F.count("*").alias("rows")).write.parquet
+            )
         self._row_counts[folder] = written.get["rows"]
         return self.spark.read.schema(kept.schema).parquet(folder)
 
@@ -201,7 +203,9 @@ class Lake:
         return self.read_log(METRICS_LOG, METRICS_SCHEMA)
 
     @contextmanager
-    def _measuring(self, rows: DataFrame, table: str, metrics: Metrics | None) -> Iterator[DataFrame]:
+    def _measuring(
+        self, rows: DataFrame, table: str, metrics: Metrics | None
+    ) -> Iterator[DataFrame]:
         """Lend the rows out for one write, then record the metrics that the write gathered."""
         if metrics is None:
             yield rows

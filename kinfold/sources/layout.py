@@ -55,7 +55,7 @@ def compact(
 
 
 def _quantile(sample: DataFrame, name: str, steps: int) -> Column:
-    """Which of `steps` equally filled ranges of the sample holds a value; nulls are in the first."""
+    """Which of `steps` equally filled ranges of the sample holds a value; null is in the first."""
     values = sample.select(name).dropna().toArrow().column(0).sort()
     places = (len(values) * step // steps for step in range(1, steps)) if len(values) else ()
     borders = F.array(*(F.lit(values[place].as_py()) for place in places))

@@ -13,7 +13,11 @@ def watch_folder(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1000
 ) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with a declared schema."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return (
+        spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(folder)
+    )
 
 
 def restartable(stream: DataFrame, lake: Lake, name: str, every: str | None) -> DataStreamWriter:

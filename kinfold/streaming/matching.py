@@ -14,7 +14,9 @@ from kinfold.streaming.folders import restartable
 class ArrivalMatcher:
     """Names the best known match of every arrival, under one block key and match rule."""
 
-    def __init__(self, lake: Lake, entity: str, block: Column, rule: MatchRule, row_key: str = "row_no"):
+    def __init__(
+        self, lake: Lake, entity: str, block: Column, rule: MatchRule, row_key: str = "row_no"
+    ):
         self._lake, self._block, self._rule, self._row_key = lake, block, rule, row_key
         self.known_table = f"silver/{entity}_known"
         self.matches_table = f"gold/{entity}_arrival_matches"
@@ -25,7 +27,9 @@ class ArrivalMatcher:
 
     def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start appending one result per standardized arrival to `matches_table`."""
-        needed = arrivals.select(self._row_key, "id", *self._rule.fields, self._block.alias("_area"))
+        needed = arrivals.select(
+            self._row_key, "id", *self._rule.fields, self._block.alias("_area")
+        )
         writer = restartable(needed, self._lake, self.matches_table, every)
         return writer.foreachBatch(self._match_batch).start()
 

@@ -24,17 +24,47 @@ TIMES = [t + timedelta(microseconds=n) for t in BORDERS for n in (-1, 0, 3_600_0
 DATES = [
     *["2020-02-29", "2020-02-01", "2021-02-01", "2026-01-01", "0001-01-01", "1582-10-10", None] * 6,
     *["2026-01-02", "2021-02-29", "0000-01-01", "2021-1-1", " 2021-01-01", "2021-01-01\n", ""],
-    *["03/04/2021", "13/4/2021", "31/31/2020", "20210305", "mAr 5, 2021", "Mai 5, 2021", "２０２１0305"],
+    *[
+        "03/04/2021",
+        "13/4/2021",
+        "31/31/2020",
+        "20210305",
+        "mAr 5, 2021",
+        "Mai 5, 2021",
+        "２０２１0305",
+    ],
 ]
 PLACES = {
-    "address": ["4 Orna St.", "4 orna  St. Apt 2", "4 Orna Str", "12 Stéa Ave", "7 Rd_ Ln", "Fl. 3"],
+    "address": [
+        "4 Orna St.",
+        "4 orna  St. Apt 2",
+        "4 Orna Str",
+        "12 Stéa Ave",
+        "7 Rd_ Ln",
+        "Fl. 3",
+    ],
     "city": ["Ulmton", " ulmton", "Varn  Falls", "Éa"],
     "state": ["XM", " xm", "XM", "Xmar"],
     "postal_code": ["00123", "00123-4567", "XK 001234", "00124", "123", "99999"],
     "country": ["US", " us", "ZA", "Éa/Ü=1", "007"],
 }
-EMAILS = ["ann.lee@a.test", " Ann.Lee@A.test", "ann.lea@a.test", "änn.lee@a.test", "a@b.test\n", "n/a"]
-PHONES = ["(212) 555-0100", "1-212-555-0100", "+1 212 555 0101", "082 123 4567", "12+3", "+", "none"]
+EMAILS = [
+    "ann.lee@a.test",
+    " Ann.Lee@A.test",
+    "ann.lea@a.test",
+    "änn.lee@a.test",
+    "a@b.test\n",
+    "n/a",
+]
+PHONES = [
+    "(212) 555-0100",
+    "1-212-555-0100",
+    "+1 212 555 0101",
+    "082 123 4567",
+    "12+3",
+    "+",
+    "none",
+]
 VALUES = {
     "customer_raw": {
         "first_name": ["Ann", "ann", "Anne ", "A.", "Änn", "A", "Barb", "Ann" * 60],
@@ -48,7 +78,13 @@ VALUES = {
     "company_raw": {
         "company_name": [
             *["Varn Pty. Ltd.", "varn pty, inc ", "Varne Pty", "Co.", "Ashcraft & Hw Mills", "123"],
-            *["Pfister Mills", "Asrafd Mills S.A.", "Hwa b c d e f g h", "hwa b c d e f g i j", "b c d"],
+            *[
+                "Pfister Mills",
+                "Asrafd Mills S.A.",
+                "Hwa b c d e f g h",
+                "hwa b c d e f g i j",
+                "b c d",
+            ],
         ],
         "ticker": [None, None, " vrn", "VRN"],
         "duns_number": [f"{n:09d}" for n in range(40)] + [" 000000001", "000000001"] * 5,
@@ -61,7 +97,12 @@ VALUES = {
         **PLACES,
     },
     "product_raw": {
-        "product_name": ["Folding Rack XL", "folding  rack xl", "Folding Rack XS", "Földing Rack XL"],
+        "product_name": [
+            "Folding Rack XL",
+            "folding  rack xl",
+            "Folding Rack XS",
+            "Földing Rack XL",
+        ],
         "sku": [f"QU-8204{n:02d}-Y" for n in range(12)] + [" qu-820401-y"],
         "category": ["Storage", "storage"],
         "subcategory": ["Rack"],
@@ -81,7 +122,15 @@ ODD_JSON = [
     '{"id":5,"terms":{"id":"inner","id":"again"},"city":"a\\"b\\":\\u00e9","":[1,"2"]}',
 ]
 REPLIES = [
-    *[None, "", "no idea", "{unsure}", '{"match": true', '{"match": true} or {"match": false}', "{}"],
+    *[
+        None,
+        "",
+        "no idea",
+        "{unsure}",
+        '{"match": true',
+        '{"match": true} or {"match": false}',
+        "{}",
+    ],
     '{"match": true, "confidence": 0.9, "reasoning": " a \\"b\\" {c} "}',
     '```json\n{\n "match": false,\n "confidence": 0.9\n}\n```',
     'Well: {"match": "true", "confidence": "0.95", "reasoning": 7} Bye.',
@@ -131,12 +180,19 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
     def message() -> str:
         fields = {name: text(VALUES["company_raw"].get(name, DATES)) for name in MESSAGE_FIELDS}
         fields["id"] = text([some_id("S", 40)])
-        fields["updated_at"] = text(["2025-03-27T15:33:39Z", "2025-04-01T00:00:00Z", "2025-02-30T00:00:00Z"])
+        fields["updated_at"] = text(
+            ["2025-03-27T15:33:39Z", "2025-04-01T00:00:00Z", "2025-02-30T00:00:00Z"]
+        )
         return json.dumps({key: value for key, value in fields.items() if dice.random() < 0.95})
 
     def pair(number: int) -> dict:
         kind, prefix, ids = pick(
-            [*[("customer", "C", 110)] * 3, ("company", "O", 30), ("product", "P", 25), ("supplier", "S", 9)]
+            [
+                *[("customer", "C", 110)] * 3,
+                ("company", "O", 30),
+                ("product", "P", 25),
+                ("supplier", "S", 9),
+            ]
         )
         left = pick([HOT_ID, *(some_id(prefix, ids) for _ in range(9))])
         return {
@@ -159,13 +215,29 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
         "product_raw": deliveries("product_raw", "P", 100),
         "supplier_feed": with_copies(
             [
-                {"message_id": n, "source_system": pick(["erp", "crm"]), "received_at": pick(TIMES), "payload": p}
+                {
+                    "message_id": n,
+                    "source_system": pick(["erp", "crm"]),
+                    "received_at": pick(TIMES),
+                    "payload": p,
+                }
                 for n, p in enumerate(payloads)
             ]
         ),
         "postal_codes": [
-            {"zip_code": code, "city": "Ulmton", "state": "XM", "latitude": lat, "longitude": lon, "timezone": "UTC"}
-            for code, lat, lon in (("00123", 10.0, 20.0), ("00124", -10.5, -150.0), ("99999", None, 1.0))
+            {
+                "zip_code": code,
+                "city": "Ulmton",
+                "state": "XM",
+                "latitude": lat,
+                "longitude": lon,
+                "timezone": "UTC",
+            }
+            for code, lat, lon in (
+                ("00123", 10.0, 20.0),
+                ("00124", -10.5, -150.0),
+                ("99999", None, 1.0),
+            )
         ],
         "industry_codes": [
             {
@@ -198,7 +270,12 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
         ],
         "pair_scores": [pair(number) for number in range(-20, 680)],
         "pair_labels": [
-            {"pair_id": n, "is_match": pick([None, 0, 0, 1, 1]), "labeled_by": "s1", "labeled_at": TIMES[0]}
+            {
+                "pair_id": n,
+                "is_match": pick([None, 0, 0, 1, 1]),
+                "labeled_by": "s1",
+                "labeled_at": TIMES[0],
+            }
             for n in dice.sample(range(-20, 700), 400)
         ],
         "llm_replies": with_copies(

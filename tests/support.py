@@ -101,5 +101,9 @@ def _is_close(a: object, b: object) -> bool:
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [repr(v.timestamp() if isinstance(v, datetime) else v) for v in row if not isinstance(v, float)]
+    exact = [
+        repr(v.timestamp() if isinstance(v, datetime) else v)
+        for v in row
+        if not isinstance(v, float)
+    ]
     return exact, [round(v, 7) for v in row if isinstance(v, float)]
