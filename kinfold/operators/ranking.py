@@ -4,14 +4,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from kinfold.functions.text import ColumnOrName
 from kinfold.operators.staging import materialize, small_table
-from kinfold.session import shuffle_partitions
 
 SLICE = "_slice"
+_PLACE = "_place_in_slice"
 
 # The most rows of a top-k result that a single task may number.
 MAX_TOP_ROWS = 100_000
@@ -55,35 +55,38 @@ def with_position(rows: DataFrame, order: Sequence[ColumnOrName], name: str) ->
 
     Each range of the order is numbered by its own task. Only one count per range is collected.
     """
-    ranges = materialize(
-        rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order)
-        .sortWithinPartitions(*order)
-        .withColumns({SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()})
-    )
-    extents = sorted(ranges.groupBy(SLICE).agg(F.min(name), F.count("*")).collect())
-    starts = accumulate((size for _, _, size in extents), initial=1)
-    shifts = small_table(
+    ranges = materialize(_in_slices(rows, order))
+    sizes = sorted(ranges.groupBy(SLICE).count().collect())
+    starts = accumulate((size for _, size in sizes), initial=1)
+    offsets = small_table(
         rows.sparkSession,
-        [(number, start - first) for (number, first, _), start in zip(extents, starts)],
-        f"{SLICE} int, _shift bigint",
+        [(number, start) for (number, _), start in zip(sizes, starts)],
+        f"{SLICE} int, _start bigint",
     )
-    numbered = ranges.join(F.broadcast(shifts), SLICE)
-    return numbered.withColumn(name, F.col(name) + F.col("_shift")).drop(SLICE, "_shift")
+    numbered = ranges.join(F.broadcast(offsets), SLICE)
+    return numbered.select(*rows.columns, (F.col("_start") + F.col(_PLACE)).alias(name))
 
 
 @dataclass(frozen=True)
 class Ordered:
-    """Rows ordered within their keys and cut into slices of even size, so a hot key spans many."""
+    """Rows ordered within their keys and cut into slices of even size, so a hot key spans many.
+
+    `border_keys` are the hashes of the keys with which slices start. No other key spans slices.
+    """
 
     sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    border_keys: Sequence[int]
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Ordered":
-        """Slice the rows. They are stored, because sampled borders could move on a retry."""
-        ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
-        return cls(materialize(ranges.withColumn(SLICE, F.spark_partition_id())), keys, order)
+        """Slice and store the rows."""
+        on_border, seen = (F.col(SLICE) > 0) & (F.col(_PLACE) == 0), Observation()
+        sliced = _in_slices(rows, [F.xxhash64(*keys), *keys, *order]).observe(
+            seen, F.collect_set(F.when(on_border, F.xxhash64(*keys))).alias("hashes")
+        )
+        return cls(materialize(sliced.drop(_PLACE)), keys, order, seen.get["hashes"])
 
     @property
     def rows(self) -> DataFrame:
@@ -108,28 +111,46 @@ class Ordered:
         """
         aggregate, combine = _RUNNING[kind]
         direction = F.desc if backward else F.asc
+        earlier_rows = (
+            Window.partitionBy(F.xxhash64(*self.keys), SLICE, *self.keys)
+            .orderBy(*map(direction, self.order))
+            .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+        )
+        rows, carried = self.sliced, F.lit(None)
+        if self.border_keys:
+            continues = F.struct(SLICE, *self.keys) == F.col("_carried_to")
+            rows = rows.join(
+                F.broadcast(self._carried(aggregate, value, direction)), continues, "left"
+            )
+            carried = F.col("_carried")
+        result = rows.withColumn(name, combine(aggregate(value).over(earlier_rows), carried))
+        return replace(self, sliced=result.drop("_carried_to", "_carried"))
+
+    def _carried(self, aggregate: Callable, value: Column, direction: Callable) -> DataFrame:
+        """What a key brings into a slice. Only one key can, so this has a row per slice at most."""
         earlier_slices = (
             Window.partitionBy(*self.keys)
             .orderBy(direction(SLICE))
             .rowsBetween(Window.unboundedPreceding, -1)
         )
-        earlier_rows = (
-            Window.partitionBy(SLICE, *self.keys)
-            .orderBy(*map(direction, self.order))
-            .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-        )
-        carried = (
-            self.sliced.groupBy(SLICE, *self.keys)
-            .agg(aggregate(value).alias("_carried"))
+        return (
+            self.sliced.where(F.xxhash64(*self.keys).isin(*self.border_keys))
+            .groupBy(SLICE, *self.keys)
+            .agg(aggregate(value).alias("_gathered"))
             .select(
                 F.struct(SLICE, *self.keys).alias("_carried_to"),
-                aggregate(F.col("_carried")).over(earlier_slices).alias("_carried"),
+                aggregate(F.col("_gathered")).over(earlier_slices).alias("_carried"),
             )
             .where(F.isnotnull("_carried"))
         )
-        # Only one key can reach into a slice, so `carried` has at most one row per slice.
-        continues = F.struct(SLICE, *self.keys) == F.col("_carried_to")
-        result = self.sliced.join(F.broadcast(carried), continues, "left").withColumn(
-            name, combine(aggregate(value).over(earlier_rows), F.col("_carried"))
-        )
-        return replace(self, sliced=result.drop("_carried_to", "_carried"))
+
+
+def _in_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Rows in sorted ranges, with their slice and their place in it, counted from 0.
+
+    The result must be stored before use, because the sampled borders could move on a retry.
+    """
+    # The low 33 bits of this id are documented to count the rows of a partition.
+    place = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return ranges.withColumns({SLICE: F.spark_partition_id(), _PLACE: place})

@@ -3,16 +3,16 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.operators.staging import materialize
 from kinfold.sources.filesystem import FileSystem
 from kinfold.sources.lake import Lake
 
 TARGET_FILE_BYTES = 128 * 2**20
 
-_SAMPLE_ROWS = 20_000
+_SAMPLE_ROWS_PER_STEP = 50
 _MAX_BITS = 10
 
 
@@ -23,15 +23,17 @@ def z_ordered(rows: DataFrame, columns: Sequence[str], partitions: int) -> DataF
     type and any distribution weigh the same. Equal rows of the curve are spread by a hash.
     """
     bits = min(math.ceil(math.log2(partitions) / len(columns)) + 2, _MAX_BITS, 62 // len(columns))
-    sample = materialize(rows.select(*columns).orderBy(F.rand(seed=0)).limit(_SAMPLE_ROWS))
-    quantiles = {f"_quantile_{name}": _quantile(sample, name, 2**bits) for name in columns}
+    share = min(_SAMPLE_ROWS_PER_STEP * 2**bits / max(rows.count(), 1), 1.0)
+    sample = rows.select(*columns).sample(share, seed=0).toArrow()
+    placed = rows.withColumn("_spread", F.xxhash64(*rows.columns))
+    for name in columns:
+        placed = _with_quantile(placed, name, sample[name].drop_null().sort(), bits)
     interleaved = F.lit(0).cast("bigint")
     for bit in reversed(range(bits)):
-        for name in quantiles:
-            interleaved = interleaved * 2 + F.getbit(name, F.lit(bit))
+        for name in columns:
+            interleaved = interleaved * 2 + F.getbit(f"_quantile_{name}", F.lit(bit))
     return (
-        rows.withColumns({**quantiles, "_spread": F.xxhash64(*rows.columns)})
-        .withColumn("_z", interleaved)
+        placed.withColumn("_z", interleaved)
         .repartitionByRange(partitions, "_z", "_spread")
         .sortWithinPartitions("_z")
         .select(*rows.columns)
@@ -54,9 +56,15 @@ def compact(
     return lake.publish(arranged, compacted_table)
 
 
-def _quantile(sample: DataFrame, name: str, steps: int) -> Column:
-    """Which of `steps` equally filled ranges of the sample holds a value; null is in the first."""
-    values = sample.select(name).dropna().toArrow().column(0).sort()
-    places = (len(values) * step // steps for step in range(1, steps)) if len(values) else ()
-    borders = F.array(*(F.lit(values[place].as_py()) for place in places))
-    return F.size(F.filter(borders, lambda border: border <= F.col(name)))
+def _with_quantile(rows: DataFrame, name: str, sample: pa.ChunkedArray, bits: int) -> DataFrame:
+    """Add which of 2**bits equal ranges of a sorted sample holds the value, by binary search."""
+    steps, quantile = 2**bits, f"_quantile_{name}"
+    rows = rows.withColumn(quantile, F.lit(0))
+    if not len(sample):
+        return rows
+    starts = F.lit([sample[len(sample) * step // steps].as_py() for step in range(steps)])
+    for bit in reversed(range(bits)):
+        further = F.col(quantile) + 2**bit
+        reached = F.get(starts, further) <= F.col(name)
+        rows = rows.withColumn(quantile, F.when(reached, further).otherwise(F.col(quantile)))
+    return rows

@@ -13,6 +13,8 @@ from tests import awkward
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "3",
+        # Even tiny tables then span several tasks, as large ones do.
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
         # Tiny tables never repay the optimizing compiler.
