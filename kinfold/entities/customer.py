@@ -33,15 +33,28 @@ DEDUP_KEYS = (
 NAME_NEIGHBORS = Neighborhood("full_name_std", window=100)
 MATCH_RULE = MatchRule(("full_name_std", "email_std", "phone_std"), 0.85, (0.4, 0.35, 0.25))
 
+_PLACE_AND_DATE = (
+    Feature("categorical", "address_state", "state_"),
+    Feature("categorical", "address_zip5", "zip_"),
+    Feature("date", "created_date", "created_"),
+)
 FEATURES = (
     Feature("string", "full_name_std", "name_"),
     Feature("string", "email_std", "email_"),
     Feature("string", "address_street", "street_"),
-    Feature("categorical", "address_state", "state_"),
-    Feature("categorical", "address_zip5", "zip_"),
-    Feature("date", "created_date", "created_"),
+    *_PLACE_AND_DATE,
 )
-PHONE_FEATURES = (Feature("categorical", "phone_std", "phone_"),)
+
+# For a run that merges on its classifier's word, missing values must not count as agreement.
+CAUTIOUS_FEATURES = (
+    Feature("optional_string", "full_name_std", "name_"),
+    Feature("optional_string", "email_std", "email_"),
+    Feature("optional_string", "phone_std", "phone_"),
+    Feature("optional_string", "address_street", "street_"),
+    *_PLACE_AND_DATE,
+)
+
+CONTACT_FIELDS = ("email_std", "phone_std")
 
 # What a judge or a steward is shown, what is encoded as a vector, and what consumers watch.
 SHOWN_FIELDS = ("full_name_std", "email_std", "phone_std", "address_street")

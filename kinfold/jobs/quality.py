@@ -11,10 +11,11 @@ from kinfold.entities import customer, supplier
 from kinfold.functions.dates import any_date, iso_date
 from kinfold.functions.forms import EMAIL_PATTERN
 from kinfold.functions.text import matches_whole
-from kinfold.jobs.shared import NOW
+from kinfold.jobs.shared import NOW, customers
 from kinfold.operators import quality
 from kinfold.operators.messages import schema_drift
 from kinfold.operators.monitoring import load_alerts
+from kinfold.operators.placeholders import find_placeholders
 from kinfold.operators.quality import Rule
 from kinfold.operators.validation import validate_schema, with_first_failure
 from kinfold.plans import stages
@@ -121,6 +122,11 @@ def dead_letter_replay(
     )
 
 
+def placeholder_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The emails and phones that many unrelated customers share, which matching must not trust."""
+    return find_placeholders(customers(spark, data_dir), customer.CONTACT_FIELDS, "full_name_std")
+
+
 def batch_alerts(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Alerts for customer loads with a low pass rate, a long duration or a sharp drop in volume."""
     raw = load(spark, data_dir, "customer_raw")

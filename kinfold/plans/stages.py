@@ -13,6 +13,7 @@ from kinfold.operators import (
     dedup,
     enrichment,
     fuzzy,
+    placeholders,
     quality,
     standardization,
     survivorship,
@@ -116,6 +117,19 @@ def standardize(
     )
 
 
+def clear_placeholders(
+    lake: Lake, entity: str, records: DataFrame, identifiers: Sequence[str], name: str
+) -> DataFrame:
+    """The records without their placeholder identifiers, which are listed in an audit table."""
+    found = lake.publish(
+        placeholders.find_placeholders(records, identifiers, name),
+        f"audit/{entity}_placeholders",
+        Metrics("placeholders", {"placeholder_values": F.count("*")}),
+    )
+    cleared = placeholders.without_placeholders(records, found, identifiers)
+    return lake.publish(cleared, f"silver/{entity}_matchable")
+
+
 def enrich(lake: Lake, entity: str, records: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     """The records with their looked-up columns."""
     return lake.publish(
