@@ -8,19 +8,22 @@ One common word can make a large share of all names close to each other, so clos
 listed. Two names of a and b words are close exactly if they share a set of a certain number of
 words. Each name therefore joins one bucket per such subset and partner size, and watches the
 bucket in which its partners hold the same subset. The lowest lot in a bucket is an aggregate.
-Only a name with too many words for its subsets finds its partners one by one, by its rarest words.
+
+Names with too many words for their subsets come afterwards and meet others by their rarest words.
+Where many of them share such a word, only a few at a time compete to be centres.
 """
 
 import math
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.functions.similarity import jaccard
 from kinfold.functions.text import words
 from kinfold.operators.blocking import TILE_ROWS
-from kinfold.operators.joins import as_side, attach, both_sides, tiled_join
+from kinfold.operators.joins import SIDES, as_side, attach, both_sides, tiled_join
+from kinfold.operators.sampling import draw
 from kinfold.operators.staging import (
     Measured,
     materialize,
@@ -30,6 +33,7 @@ from kinfold.operators.staging import (
 )
 
 MAX_SUBSET_WORDS = 6
+FIRST_CONTENDERS_PER_WORD = 64
 
 _ROUNDING = 1e-9
 
@@ -45,23 +49,46 @@ def token_canopies(records: DataFrame, column: str, threshold: float = 0.3) -> D
     word_set = F.array_join(F.sort_array(words(column)), " ")
     named = materialize(records.select("id", word_set.alias("name")).where(F.col("name") != ""))
     names = materialize(named.groupBy("name").agg(F.min("id").alias("id")))
-    buckets = _subset_buckets(names, threshold).union(_long_name_buckets(names, threshold))
-    buckets = materialize(_shared_only(materialize(buckets)))
-    passed_over = _non_centres(buckets)
+    short = materialize(_among_short_names(names.where(~_is_long()), threshold))
+    long = _with_long_names(names, short.where("name = centre").select("name"), threshold)
+    close = short.union(long).withColumn("similarity", jaccard(words("name"), words("centre")))
+    labelled = attach(close, names.toDF("centre", "canopy_id"), ["centre"], "inner")
+    return attach(named, labelled, ["name"], "inner").select("canopy_id", "id", "similarity")
 
-    centres = names.join(passed_over, "name", "left_anti")
-    centre_buckets = buckets.join(passed_over, "name", "left_anti").select(
+
+def _is_long() -> Column:
+    return F.size(F.split("name", " ")) > MAX_SUBSET_WORDS
+
+
+def _among_short_names(names: DataFrame, threshold: float) -> DataFrame:
+    """Choose centres among short names, and pair each `name` with every `centre` close to it."""
+    buckets = materialize(_shared_only(materialize(_subset_buckets(names, threshold))))
+    passed_over = measure(_non_centres(buckets)).for_join
+    held_by_centres = buckets.join(passed_over, "name", "left_anti").select(
         F.col("joined").alias("watched"), F.col("name").alias("centre")
     )
-    close = (
-        attach(buckets, centre_buckets, ["watched"], "inner")
-        .select("name", "centre")
-        .union(centres.select("name", "name"))
-        .distinct()
-        .withColumn("similarity", jaccard(words("name"), words("centre")))
-    )
-    labelled = attach(close, centres.toDF("centre", "canopy_id"), ["centre"], "inner")
-    return attach(named, labelled, ["name"], "inner").select("canopy_id", "id", "similarity")
+    close = attach(buckets, held_by_centres, ["watched"], "inner").select("name", "centre")
+    centres = names.join(passed_over, "name", "left_anti")
+    return close.union(centres.select("name", "name")).distinct()
+
+
+def _with_long_names(names: DataFrame, centres: DataFrame, threshold: float) -> DataFrame:
+    """Add centres until the long names are covered, and pair up whatever involves a long name."""
+    indexed = materialize(_by_rarest_words(names, threshold))
+    uncovered = indexed.where(_is_long())
+    close = found = _close(uncovered, indexed.join(centres, "name", "left_semi"), threshold)
+    contenders_per_word = FIRST_CONTENDERS_PER_WORD
+    while True:
+        uncovered, remaining = materialize_counted(uncovered.join(found, "name", "left_anti"))
+        if not remaining:
+            return close
+        crowds = attach(uncovered, uncovered.groupBy("word").count(), ["word"])
+        waiting = crowds.where(draw(["name"]) * F.col("count") > contenders_per_word)
+        contenders = materialize(uncovered.join(waiting, "name", "left_anti"))
+        passed_over = _non_centres(_pair_buckets(_close(contenders, contenders, threshold)))
+        found = _close(indexed, contenders.join(passed_over, "name", "left_anti"), threshold)
+        close = close.union(found)
+        contenders_per_word *= 4
 
 
 def _words_to_share(a: int, b: int, threshold: float) -> int:
@@ -95,11 +122,8 @@ def _subset_buckets(names: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _long_name_buckets(names: DataFrame, threshold: float) -> DataFrame:
-    """A private pair of buckets for each two close names of which at least one is long.
-
-    Two close names share a word among the rarest of each: all but threshold × size - 1 words.
-    """
+def _by_rarest_words(names: DataFrame, threshold: float) -> DataFrame:
+    """Each name once per `word` among its rarest. Two close names always share such a word."""
     held = names.select("name", F.explode(F.split("name", " ")).alias("word"))
     by_rarity = (
         attach(held, held.groupBy("word").count(), ["word"])
@@ -108,25 +132,23 @@ def _long_name_buckets(names: DataFrame, threshold: float) -> DataFrame:
     )
     size = F.size("words")
     rarest = F.slice("words", 1, (size - F.ceil(size * threshold - _ROUNDING) + 1).cast("int"))
-    indexed = materialize(by_rarity).select(F.col("name").alias("id"), "words", F.explode(rarest))
-    pairs = tiled_join(
-        as_side(indexed.where(size > MAX_SUBSET_WORDS), "left", ["col"]),
-        as_side(indexed.where(size >= threshold * MAX_SUBSET_WORDS), "right", ["col"]),
-        "col",
-        (F.col("id_left") != F.col("id_right")) & (jaccard(*both_sides("words")) >= threshold),
-        TILE_ROWS,
-    )
-    left, right = both_sides("id")
-    # A name holds no two spaces in a row, so these bucket names are unlike any subset's.
-    directions = (
-        F.struct(
-            a.alias("name"),
-            F.concat_ws("  ", a, b).alias("joined"),
-            F.concat_ws("  ", b, a).alias("watched"),
-        )
-        for a, b in ((left, right), (right, left))
+    return by_rarity.withColumn("word", F.explode(rarest))
+
+
+def _close(members: DataFrame, centres: DataFrame, threshold: float) -> DataFrame:
+    """Each `name` and `centre` that are close, stored, from rows of `_by_rarest_words`."""
+    left, right = (
+        as_side(rows.withColumnRenamed("name", "id"), side, ["word"])
+        for rows, side in zip((members, centres), SIDES)
     )
-    return pairs.select(F.inline(F.array(*directions))).distinct()
+    pairs = tiled_join(left, right, "word", jaccard(*both_sides("words")) >= threshold, TILE_ROWS)
+    return materialize(pairs.select("id_left", "id_right").toDF("name", "centre").distinct())
+
+
+def _pair_buckets(close: DataFrame) -> DataFrame:
+    """Close pairs as buckets: each name has its own, which the names close to it watch."""
+    others = close.where("name != centre").select("name", "name", "centre")
+    return others.toDF("name", "joined", "watched")
 
 
 def _shared_only(buckets: DataFrame) -> DataFrame:

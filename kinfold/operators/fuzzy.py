@@ -5,25 +5,22 @@ edit distance over the longer length. Three exact filters keep the joins far fro
 
 1. Each field has a 64-bit sketch of its character pairs. An edit spoils at most two of them, so a
    few bit operations bound the loss and spare most edit distances.
-2. In a large block, a record is cut into chunks and looks only for its rarest ones. It takes so
-   many that spoiling them all would cost more than the allowance, so every match holds one intact
-   (Qin et al., "Efficient Exact Edit Similarity Query Processing with the Asymmetric Signature
-   Scheme", 2011).
+2. In a large block, a record meets only those that hold one of its rarest chunks (`chunks`).
 3. Where only clusters or best matches are wanted, records with equal values are compared once.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.functions.numbers import SCORE_DECIMALS, comparable, mean
 from kinfold.functions.similarity import field_similarity
 from kinfold.functions.text import or_null
 from kinfold.operators.blocking import TILE_ROWS, neighbor_pairs
-from kinfold.operators.joins import as_side, attach, both_sides, group_sizes, tiled_join
+from kinfold.operators.chunks import file_by_piece
+from kinfold.operators.joins import SIDES, as_side, attach, both_sides, group_sizes, tiled_join
 from kinfold.operators.ranking import top_per_key
 from kinfold.operators.staging import materialize, measure
 from kinfold.session import shuffle_partitions
@@ -54,16 +51,6 @@ class MatchRule:
         """The most that the fields of a match can lose together, with room for rounding."""
         return len(self.fields) * (1 - self.threshold + 10**-SCORE_DECIMALS)
 
-    @property
-    def chunk_width(self) -> int:
-        """The width of a chunk, or 0 if the threshold is too low for any to be sure to survive.
-
-        Spoiling all chunks of width w costs a field at least 1 / (w + 1). Staying a quarter below
-        the widest width that this permits lets a record pass over its commonest chunks.
-        """
-        widest = math.ceil(len(self.fields) / self.allowance) - 2
-        return min(math.ceil(0.75 * max(widest, 0)), 12)
-
     def similarities(self) -> dict[str, Column]:
         """Each field's similarity in a table with `<field>_left` and `<field>_right`."""
         return {f"sim_{name}": field_similarity(*both_sides(name)) for name in self.fields}
@@ -90,7 +77,9 @@ def match_neighbors(records: DataFrame, sort_key: str, window: int, rule: MatchR
     """The matches among records at most `window` places apart in the order of `sort_key`."""
     sortable = records.where(F.isnotnull(sort_key))
     sketched = _sketched(sortable, rule, F.col(sort_key).alias("_sort"))
-    return _scored(neighbor_pairs(sketched, ["_sort"], window).where(_matches(rule)), rule, True)
+    matches = _scored(neighbor_pairs(sketched, ["_sort"], window).where(_matches(rule)), rule)
+    ids = both_sides("id")
+    return matches.withColumns({"id_left": F.least(*ids), "id_right": F.greatest(*ids)})
 
 
 def match_in_blocks(
@@ -198,14 +187,12 @@ def _matches(rule: MatchRule) -> Column:
     return could_match & (comparable(similarity) >= rule.threshold)
 
 
-def _scored(pairs: DataFrame, rule: MatchRule, order_ids: bool = False) -> DataFrame:
-    ids = both_sides("id")
-    left, right = (F.least(*ids), F.greatest(*ids)) if order_ids else ids
+def _scored(pairs: DataFrame, rule: MatchRule) -> DataFrame:
     similarities = rule.similarities()
     weights = rule.weights or [1 / len(rule.fields)] * len(rule.fields)
     return pairs.select(
-        left.alias("id_left"),
-        right.alias("id_right"),
+        "id_left",
+        "id_right",
         *(value.alias(name) for name, value in similarities.items()),
     ).withColumns(
         {
@@ -223,7 +210,7 @@ def _similar_pairs(
     A block with at most `tile_rows` records per side is compared directly, a larger one through
     its chunks.
     """
-    columns = [f"{name}_{side}" for name in ("id", *rule.fields) for side in ("left", "right")]
+    columns = [f"{name}_{side}" for name in ("id", *rule.fields) for side in SIDES]
     condition = wanted & _matches(rule)
     sizes = group_sizes(left, right, "_block")
     large = measure(sizes.where(F.greatest("rows_left", "rows_right") > tile_rows).select("_block"))
@@ -233,7 +220,9 @@ def _similar_pairs(
     large_sides = (attach(rows, large.for_join, ["_block"], "left_semi") for rows in (left, right))
     direct = _compare_directly(*small_sides, condition)
     in_block = condition & (F.col("_block_left") == F.col("_block_right"))
-    through_chunks = tiled_join(*_by_piece(*large_sides, rule), "_piece", in_block, tile_rows)
+    filed = zip(file_by_piece(*large_sides, rule.fields, rule.allowance), SIDES)
+    by_piece = (as_side(rows, side, ["_piece"]) for rows, side in filed)
+    through_chunks = tiled_join(*by_piece, "_piece", in_block, tile_rows)
     return direct.select(columns).union(through_chunks.select(columns).distinct())
 
 
@@ -242,59 +231,3 @@ def _compare_directly(left: DataFrame, right: DataFrame, condition: Column) -> D
     left = as_side(left, "left", ["_block"]).repartition(tasks, "_block")
     right = as_side(right, "right", ["_block"]).repartition(tasks, "_block")
     return left.join(right.hint("merge"), "_block").where(condition)
-
-
-def _by_piece(probes: DataFrame, known: DataFrame, rule: MatchRule) -> tuple[DataFrame, DataFrame]:
-    """Probes once per chunk that they look for, and known records once per substring they hold."""
-    if rule.chunk_width:
-        held = F.concat(*(_pieces(name, rule.chunk_width, step=1) for name in rule.fields))
-        known = materialize(known.withColumn("_pieces", F.array_distinct(held)))
-        known = known.withColumn("_piece", F.explode("_pieces")).drop("_pieces")
-        # Spark's size estimates ignore how much an explode adds, so these must not be broadcast.
-        holders = known.groupBy("_piece").agg(F.count("*").alias("holders")).hint("merge")
-        probes = materialize(_rarest_chunks(probes, holders, rule).hint("merge").join(probes, "id"))
-    else:
-        probes, known = (
-            rows.withColumn("_piece", F.xxhash64("_block")) for rows in (probes, known)
-        )
-    return as_side(probes, "left", ["_piece"]), as_side(known, "right", ["_piece"])
-
-
-def _pieces(name: str, width: int, step: int) -> Column:
-    """Hashes of the field's substrings that start every `step` characters, within their block."""
-    starts = F.sequence(F.lit(1), F.length(name), F.lit(step))
-    pieces = F.transform(
-        starts, lambda start: F.xxhash64("_block", F.lit(name), F.substring(name, start, width))
-    )
-    return F.coalesce(pieces, F.array())
-
-
-def _rarest_chunks(probes: DataFrame, holders: DataFrame, rule: MatchRule) -> DataFrame:
-    """Per id, its rarest chunks, until spoiling them all would cost more than the allowance.
-
-    The cheapest way to spoil m chunks of a field of length n is by insertions: m / (n + m).
-    """
-    fields = (
-        F.struct(
-            F.lit(name).alias("field"),
-            F.col(f"_length_{name}").alias("length"),
-            _pieces(name, rule.chunk_width, step=rule.chunk_width).alias("chunks"),
-        )
-        for name in rule.fields
-    )
-    missing = sum(F.isnull(name).cast("int") for name in rule.fields).alias("missing")
-    chunks = probes.select("id", missing, F.inline(F.array(*fields))).select(
-        "id", "missing", "field", "length", F.posexplode("chunks").alias("place", "_piece")
-    )
-    rarest_first = Window.partitionBy("id").orderBy("holders", "field", "place")
-    in_field = Window.partitionBy("id", "field").orderBy("holders", "place")
-    m, n = F.row_number().over(in_field), F.col("length")
-    return (
-        attach(chunks, holders, ["_piece"])
-        .repartition("id")
-        .withColumn("cost", m / (n + m) - (m - 1) / (n + m - 1))
-        .withColumn("spent", F.sum("cost").over(rarest_first) - F.col("cost") + F.col("missing"))
-        .where((F.col("spent") <= rule.allowance) & F.isnotnull("holders"))
-        .select("id", "_piece")
-        .distinct()
-    )

@@ -26,7 +26,7 @@ from kinfold.operators.enrichment import Lookup
 from kinfold.operators.joins import attach
 from kinfold.operators.quality import Rule
 from kinfold.operators.survivorship import SurvivorshipRule
-from kinfold.sources.lake import Lake, Metrics
+from kinfold.sources.lake import Lake, Metrics, Split
 
 # Each stage and the table that holds its result.
 TABLES = {
@@ -54,9 +54,7 @@ def ingest(lake: Lake, entity: str, deliveries: DataFrame, row_key: str) -> Data
     return lake.append_new(deliveries, table, [row_key], ["_source_system"], metrics)
 
 
-def validate(
-    lake: Lake, entity: str, rows: DataFrame, schema: StructType
-) -> tuple[DataFrame, DataFrame]:
+def validate(lake: Lake, entity: str, rows: DataFrame, schema: StructType) -> Split:
     """The rows that fit the schema, and the quarantined ones with their errors."""
     return lake.publish_split(
         validation.validate_schema(rows, schema),
@@ -69,7 +67,7 @@ def validate(
 
 def gate(
     lake: Lake, entity: str, rows: DataFrame, rules: Sequence[Rule], min_score: float = 0.0
-) -> tuple[DataFrame, DataFrame]:
+) -> Split:
     """The rows that pass the quality gate, and the rejected ones with their failed rules."""
     return lake.publish_split(
         quality.score_rows(rows, rules, min_score),
@@ -141,7 +139,7 @@ def enrich(lake: Lake, entity: str, records: DataFrame, lookups: Sequence[Lookup
 
 def deduplicate(
     lake: Lake, entity: str, records: DataFrame, passes: Sequence[DedupKey], keep: str
-) -> tuple[DataFrame, DataFrame]:
+) -> Split:
     """The survivors among stored records, and the removals, which also go to an audit log."""
     removals = dedup.duplicates(records, passes, dedup.keep_strategy(keep))
     stamp = {"run_id": F.lit(lake.run_id), "removed_at": F.current_timestamp()}
@@ -154,7 +152,7 @@ def deduplicate(
         Metrics("dedup", dedup.dedup_metrics(F.count("*"), F.count_if(survives))),
         keep=lambda marked: marked.where(survives).select(*records.columns),
     )
-    return survivors, removals.rows
+    return Split(survivors, removals.rows)
 
 
 def store_matches(lake: Lake, entity: str, matches: DataFrame) -> DataFrame:

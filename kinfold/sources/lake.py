@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,13 @@ class Metrics:
     values: Mapping[str, Column]
 
 
+class Split(NamedTuple):
+    """The stored rows that a check let through, and those it set aside."""
+
+    kept: DataFrame
+    set_aside: DataFrame
+
+
 class Lake:
     """The tables under `root`, as one run sees them.
 
@@ -131,7 +139,7 @@ class Lake:
         accepted_table: str,
         rejected_table: str,
         metrics: Metrics | None = None,
-    ) -> tuple[DataFrame, DataFrame]:
+    ) -> Split:
         """Publish each row to exactly one of two tables. The metrics cover both."""
         accepted = accept.eqNullSafe(True)
         kept, rejected = in_parallel(
@@ -139,7 +147,7 @@ class Lake:
             lambda: self.publish(rows, accepted_table, metrics, lambda seen: seen.where(accepted)),
             lambda: self.publish(rows.where(~accepted), rejected_table),
         )
-        return kept, rejected
+        return Split(kept, rejected)
 
     def publish_files(self, table: str, write: Callable[[str], None]) -> str:
         """Let `write` fill the table's next snapshot folder, mark it complete and return it."""
