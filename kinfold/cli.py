@@ -5,6 +5,7 @@ import inspect
 import json
 import re
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from kinfold.jobs.catalog import all_jobs
 from kinfold.plans.automatic import plan_table, resolve_table
@@ -32,6 +33,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--data", required=True, help="the folder of input tables")
     job.add_argument("--lake", help="the root folder of the tables that the job stores")
     job.add_argument("--run-id", help="names the run, so that it can be resumed")
+    job.add_argument("--now", type=_utc_time, help="the UTC time that the job takes as the present")
     job.add_argument(
         "--output", help="a new folder for the result; without one, a preview is shown"
     )
@@ -53,6 +55,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _utc_time(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time.astimezone(UTC) if time.tzinfo else time.replace(tzinfo=UTC)
+
+
 def _list(_: argparse.Namespace) -> None:
     for name, job in all_jobs().items():
         print(f"{name:28}{job.__doc__.splitlines()[0]}")
@@ -60,7 +67,7 @@ def _list(_: argparse.Namespace) -> None:
 
 def _job(options: argparse.Namespace) -> None:
     job = all_jobs()[options.name]
-    given = {"lake_dir": options.lake, "run_id": options.run_id}
+    given = {"lake_dir": options.lake, "run_id": options.run_id, "now": options.now}
     settings = {name: value for name, value in given.items() if value is not None}
     if unused := settings.keys() - inspect.signature(job).parameters.keys():
         raise SystemExit(f"{options.name} takes no {' and no '.join(sorted(unused))}")

@@ -108,8 +108,10 @@ def display_street(street: ColumnOrName) -> Column:
     """A street line for showing to people: Unicode-normalized, with abbreviations spelled out."""
     word_character = r"[\p{L}\p{N}_]"
     line = tidy(nfkc(street))
-    for spellings, ending in ((STREET_TYPES, r"\z"), (UNIT_TYPES, "")):
+    for spellings, place in ((STREET_TYPES, r"\z"), (UNIT_TYPES, "")):
         for word, short_forms in spellings.items():
-            alone = rf"(?<!{word_character})(?:{'|'.join(short_forms)})(?!{word_character})"
-            line = F.regexp_replace(line, rf"{alone}\.?{ending}", word)
+            # Leading with the initial lets the search pass over most positions at a glance.
+            initial, endings = word[0], "|".join(form[1:] for form in short_forms)
+            alone = rf"{initial}(?<!{word_character}{initial})(?:{endings})(?!{word_character})"
+            line = F.regexp_replace(line, rf"{alone}\.?{place}", word)
     return or_null(line)

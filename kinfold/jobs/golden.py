@@ -15,7 +15,7 @@ from kinfold.operators.joins import attach
 from kinfold.operators.staging import materialize
 from kinfold.operators.survivorship import SurvivorshipRule
 from kinfold.plans import stages
-from kinfold.sources.inputs import load
+from kinfold.sources.inputs import load, load_spread
 from kinfold.sources.lake import Lake
 
 TRUSTED_SOURCES = ("crm", "erp", "support_system")
@@ -82,7 +82,8 @@ def recluster_with_decisions(
     """
     lake, ids = Lake(spark, lake_dir), _customer_ids(spark, data_dir)
     pairs = clustering.links_between(scored_pairs(spark, data_dir, "customer"), ids)
-    judged = judging.decide(pairs, judging.latest_verdicts(load(spark, data_dir, "llm_replies")))
+    verdicts = judging.latest_verdicts(load_spread(spark, data_dir, "llm_replies"))
+    judged = judging.decide(pairs, verdicts)
     ruled = stewardship.overrule(judged, load(spark, data_dir, "steward_decisions"))
     ruled = materialize(ruled.select("pair_id", "id_left", "id_right", "final_match", "refused"))
     clusters = materialize(

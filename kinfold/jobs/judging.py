@@ -7,7 +7,7 @@ from kinfold.jobs.shared import customers, scored_pairs
 from kinfold.operators import judging
 from kinfold.operators.judging import Judge, Pricing
 from kinfold.plans.adjudication import adjudicate
-from kinfold.sources.inputs import load
+from kinfold.sources.inputs import load, load_spread
 from kinfold.sources.lake import Lake, Metrics
 
 _VERDICT = ("llm_match", "llm_confidence", "llm_reasoning")
@@ -38,7 +38,7 @@ def llm_adjudicate_pairs(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, judge: Judge | None = None
 ) -> DataFrame:
     """Every scored pair's final decision. The default judge replays the recorded replies."""
-    judge = judge or judging.recorded_judge(load(spark, data_dir, "llm_replies"))
+    judge = judge or judging.recorded_judge(load_spread(spark, data_dir, "llm_replies"))
     return adjudicate(Lake(spark, lake_dir), "pairs", scored_pairs(spark, data_dir), judge).select(
         "pair_id",
         "match_probability",

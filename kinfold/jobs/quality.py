@@ -38,11 +38,12 @@ def quality_gate_customers(
     spark: SparkSession,
     data_dir: str,
     lake_dir: str | None = None,
+    now: datetime = NOW,
     rules: Sequence[Rule] | None = None,
     min_score: float = 0.0,
 ) -> DataFrame:
     """Every raw customer row's quality score. Only rows without errors reach the silver layer."""
-    raw, rules = load_spread(spark, data_dir, "customer_raw"), rules or customer.quality_rules(NOW)
+    raw, rules = load_spread(spark, data_dir, "customer_raw"), rules or customer.quality_rules(now)
     promoted, rejected = stages.gate(Lake(spark, lake_dir), "customer", raw, rules, min_score)
     return promoted.union(rejected).select(
         "row_no", "id", "_quality_score", "_quality_errors", "_quality_warnings", "_quality_passed"

@@ -14,7 +14,7 @@ from kinfold.functions.numbers import pairs_among, percent, ratio, total
 from kinfold.functions.text import ColumnOrName, as_column, as_condition
 from kinfold.operators.dedup import fingerprint
 from kinfold.operators.evaluation import distinct_labels
-from kinfold.operators.joins import as_side, attach_records, tiled_join
+from kinfold.operators.joins import as_sides, attach_records, tiled_join
 from kinfold.operators.ranking import with_position
 from kinfold.operators.staging import materialize
 from kinfold.session import shuffle_partitions
@@ -89,12 +89,8 @@ def neighbor_pairs(records: DataFrame, sort_keys: Sequence[str], window: int) ->
     stretch = F.expr(f"_place div {window}")
     earlier = ranked.withColumn("_stretch", stretch)
     later = ranked.withColumn("_stretch", F.explode(F.array(stretch, stretch - 1)))
-    left, right = (
-        as_side(rows, side, ["_stretch"]).repartition(
-            shuffle_partitions(records.sparkSession), "_stretch"
-        )
-        for rows, side in ((earlier, "left"), (later, "right"))
-    )
+    tasks = shuffle_partitions(records.sparkSession)
+    left, right = (s.repartition(tasks, "_stretch") for s in as_sides(earlier, later, "_stretch"))
     gap = F.col("_place_right") - F.col("_place_left")
     pairs = left.join(right.hint("merge"), "_stretch").where(gap.between(1, window))
     return pairs.drop("_stretch", "_place_left", "_place_right")
@@ -119,7 +115,7 @@ def multipass_pairs(
     shared = _shared_keys(names)
     first_shared = F.coalesce(*(F.when(same, n) for n, same in enumerate(shared.values())))
     wanted = (F.col("id_left") < F.col("id_right")) & (F.col("_pass_left") == first_shared)
-    left, right = (as_side(members, side, ["_key"]) for side in ("left", "right"))
+    left, right = as_sides(members, members, "_key")
     return tiled_join(left, right, "_key", wanted, tile_rows).select(
         "id_left", "id_right", *(same.alias(f"by_{name}") for name, same in shared.items())
     )

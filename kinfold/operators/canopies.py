@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from kinfold.functions.similarity import jaccard
 from kinfold.functions.text import words
 from kinfold.operators.blocking import TILE_ROWS
-from kinfold.operators.joins import SIDES, as_side, attach, both_sides, tiled_join
+from kinfold.operators.joins import as_sides, attach, both_sides, tiled_join
 from kinfold.operators.sampling import draw
 from kinfold.operators.staging import (
     Measured,
@@ -47,7 +47,7 @@ def token_canopies(records: DataFrame, column: str, threshold: float = 0.3) -> D
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     word_set = F.array_join(F.sort_array(words(column)), " ")
-    named = materialize(records.select("id", word_set.alias("name")).where(F.col("name") != ""))
+    named = materialize(records.select("id", word_set.alias("name"))).where(F.col("name") != "")
     names = materialize(named.groupBy("name").agg(F.min("id").alias("id")))
     short = materialize(_among_short_names(names.where(~_is_long()), threshold))
     long = _with_long_names(names, short.where("name = centre").select("name"), threshold)
@@ -137,10 +137,7 @@ def _by_rarest_words(names: DataFrame, threshold: float) -> DataFrame:
 
 def _close(members: DataFrame, centres: DataFrame, threshold: float) -> DataFrame:
     """Each `name` and `centre` that are close, stored, from rows of `_by_rarest_words`."""
-    left, right = (
-        as_side(rows.withColumnRenamed("name", "id"), side, ["word"])
-        for rows, side in zip((members, centres), SIDES)
-    )
+    left, right = as_sides(*(s.withColumnRenamed("name", "id") for s in (members, centres)), "word")
     pairs = tiled_join(left, right, "word", jaccard(*both_sides("words")) >= threshold, TILE_ROWS)
     return materialize(pairs.select("id_left", "id_right").toDF("name", "centre").distinct())
 

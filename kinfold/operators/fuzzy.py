@@ -20,9 +20,9 @@ from kinfold.functions.similarity import field_similarity
 from kinfold.functions.text import or_null
 from kinfold.operators.blocking import TILE_ROWS, neighbor_pairs
 from kinfold.operators.chunks import file_by_piece
-from kinfold.operators.joins import SIDES, as_side, attach, both_sides, group_sizes, tiled_join
+from kinfold.operators.joins import SIDES, as_sides, attach, both_sides, group_sizes, tiled_join
 from kinfold.operators.ranking import top_per_key
-from kinfold.operators.staging import materialize, measure
+from kinfold.operators.staging import computed_once, materialize, measure
 from kinfold.session import shuffle_partitions
 
 AUTO_MERGE_FROM = 0.95
@@ -86,7 +86,7 @@ def match_in_blocks(
     records: DataFrame, block: Column, rule: MatchRule, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
     """All matches between records with the same non-null `block`, with `id_left` < `id_right`."""
-    blocked = materialize(_blocked(records, block, rule))
+    blocked = _blocked(records, block, rule)
     in_order = F.col("id_left") < F.col("id_right")
     return _scored(_similar_pairs(blocked, blocked, rule, in_order, tile_rows), rule)
 
@@ -95,7 +95,7 @@ def match_across(
     probes: DataFrame, known: DataFrame, block: Column, rule: MatchRule, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
     """All matches of a probe (`id_left`) with a known record (`id_right`) of the same block."""
-    left, right = (materialize(_blocked(records, block, rule)) for records in (probes, known))
+    left, right = (_blocked(records, block, rule) for records in (probes, known))
     return _scored(_similar_pairs(left, right, rule, F.lit(True), tile_rows), rule)
 
 
@@ -121,18 +121,16 @@ def link_in_blocks(
     """
     keyed = materialize(keyed_by_values(records, block, rule))
     leaders = materialize(top_per_key(keyed, ["_values"], ["id"], 1, "_rank"))
-    copies = attach(
-        as_side(keyed, "right", ["_values"]), as_side(leaders, "left", ["_values"]), ["_values"]
-    ).where(F.col("id_left") < F.col("id_right"))
-    return match_in_blocks(leaders, F.col("_block"), rule, tile_rows).union(_scored(copies, rule))
+    copies = attach(*reversed(as_sides(leaders, keyed, "_values")), ["_values"])
+    links = _scored(copies.where(F.col("id_left") < F.col("id_right")), rule)
+    return match_in_blocks(leaders, F.col("_block"), rule, tile_rows).union(links)
 
 
 def keyed_by_values(records: DataFrame, block: Column, rule: MatchRule) -> DataFrame:
     """The records that can match: `id`, the rule's fields, `_block` and `_values` (`value_key`)."""
     values = (value.alias(name) for value, name in zip(_compared_values(rule), rule.fields))
-    keyed = records.select(
-        "id", *values, block.alias("_block"), value_key(block, rule).alias("_values")
-    )
+    seen = records.select("id", *values, block.alias("_block"))
+    keyed = computed_once(seen, "_values", value_key(F.col("_block"), rule))
     return keyed.where(F.isnotnull("_values"))
 
 
@@ -165,9 +163,9 @@ def _sketched(records: DataFrame, rule: MatchRule, extra: Column) -> DataFrame:
 
 
 def _blocked(records: DataFrame, block: Column, rule: MatchRule) -> DataFrame:
-    """Sketched records that have a block and don't use up the allowance by missing fields."""
+    """Stored, sketched records that have a block and miss too few fields to rule out a match."""
     missing = sum(F.isnull(name).cast("int") for name in rule.fields)
-    sketched = _sketched(records, rule, block.alias("_block"))
+    sketched = materialize(_sketched(records, rule, block.alias("_block")))
     return sketched.where(F.isnotnull("_block") & (missing <= rule.allowance))
 
 
@@ -207,27 +205,27 @@ def _similar_pairs(
 ) -> DataFrame:
     """The matching pairs of two stored, blocked tables, with both records' ids and fields.
 
-    A block with at most `tile_rows` records per side is compared directly, a larger one through
-    its chunks.
+    A block is searched through its chunks if both its sides have more than `tile_rows` records.
+    Below that, comparing directly is cheaper.
     """
     columns = [f"{name}_{side}" for name in ("id", *rule.fields) for side in SIDES]
     condition = wanted & _matches(rule)
     sizes = group_sizes(left, right, "_block")
-    large = measure(sizes.where(F.greatest("rows_left", "rows_right") > tile_rows).select("_block"))
+    sides = both_sides("rows")
+    large = measure(sizes.where(F.greatest(*sides) > tile_rows))
     if not large.count:
         return _compare_directly(left, right, condition).select(columns)
-    small_sides = (attach(rows, large.for_join, ["_block"], "left_anti") for rows in (left, right))
-    large_sides = (attach(rows, large.for_join, ["_block"], "left_semi") for rows in (left, right))
-    direct = _compare_directly(*small_sides, condition)
+    dense = large.for_join.where(F.least(*sides) > tile_rows).select("_block")
+    small_sides = (attach(rows, dense, ["_block"], "left_anti") for rows in (left, right))
+    large_sides = (attach(rows, dense, ["_block"], "left_semi") for rows in (left, right))
+    direct = tiled_join(*as_sides(*small_sides, "_block"), "_block", condition, tile_rows)
     in_block = condition & (F.col("_block_left") == F.col("_block_right"))
-    filed = zip(file_by_piece(*large_sides, rule.fields, rule.allowance), SIDES)
-    by_piece = (as_side(rows, side, ["_piece"]) for rows, side in filed)
+    by_piece = as_sides(*file_by_piece(*large_sides, rule.fields, rule.allowance), "_piece")
     through_chunks = tiled_join(*by_piece, "_piece", in_block, tile_rows)
     return direct.select(columns).union(through_chunks.select(columns).distinct())
 
 
 def _compare_directly(left: DataFrame, right: DataFrame, condition: Column) -> DataFrame:
     tasks = shuffle_partitions(left.sparkSession)
-    left = as_side(left, "left", ["_block"]).repartition(tasks, "_block")
-    right = as_side(right, "right", ["_block"]).repartition(tasks, "_block")
+    left, right = (rows.repartition(tasks, "_block") for rows in as_sides(left, right, "_block"))
     return left.join(right.hint("merge"), "_block").where(condition)

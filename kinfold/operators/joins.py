@@ -33,6 +33,11 @@ def as_side(rows: DataFrame, side: str, shared: Sequence[str] = ()) -> DataFrame
     return rows.toDF(*(name if name in shared else f"{name}_{side}" for name in rows.columns))
 
 
+def as_sides(left: DataFrame, right: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Two tables as the sides of a join on `key`."""
+    return as_side(left, "left", [key]), as_side(right, "right", [key])
+
+
 def both_sides(name: str) -> tuple[Column, Column]:
     """The columns `<name>_left` and `<name>_right` of a pair table."""
     return F.col(f"{name}_left"), F.col(f"{name}_right")

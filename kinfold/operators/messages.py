@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kinfold.functions.json_text import object_entries, object_fields, without_strings
 from kinfold.functions.numbers import total
 from kinfold.operators.joins import attach
-from kinfold.operators.staging import materialize
+from kinfold.operators.staging import computed_once, materialize
 
 
 def parse_messages(feed: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -16,9 +16,7 @@ def parse_messages(feed: DataFrame, fields: Sequence[str]) -> DataFrame:
 
     `_malformed` marks payloads that are not one complete JSON object. Their fields are null.
     """
-    # Exploding one item keeps later filters from being pushed down and parsing the payload again.
-    parsed = F.explode_outer(F.array(object_fields("payload", fields)))
-    return feed.withColumn("_record", parsed).select(
+    return computed_once(feed, "_record", object_fields("payload", fields)).select(
         "message_id",
         "payload",
         *(F.col("_record")[name].alias(name) for name in fields),
@@ -38,13 +36,13 @@ def schema_drift(messages: DataFrame, expected: Sequence[str]) -> DataFrame:
     # An entry with a null key stands for the message itself, so one pass also counts messages.
     whole = F.lit(None).cast("struct<key:string,value:string>")
     last_first = F.array_append(F.reverse(object_entries(without_strings("payload"))), whole)
+    is_last_of_its_key = F.array_position("keys", F.col("entry.key")) == F.col("place") + 1
     entries = (
-        well_formed.select("source_system", "received_at", F.explode(F.array(last_first)))
-        .select("*", F.posexplode("col").alias("place", "entry"))
-        .where(
-            F.isnull("entry")
-            | (F.array_position("col.key", F.col("entry.key")) == F.col("place") + 1)
+        computed_once(
+            computed_once(well_formed, "entries", last_first), "keys", F.col("entries.key")
         )
+        .select("*", F.posexplode("entries").alias("place", "entry"))
+        .where(F.isnull("entry") | is_last_of_its_key)
     )
     seen = materialize(
         entries.groupBy("source_system", F.col("entry.key").alias("field_name")).agg(

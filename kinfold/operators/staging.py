@@ -7,7 +7,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -65,6 +65,11 @@ def measure(narrow: DataFrame) -> Measured:
     return Measured(stored, seen.get["rows"], seen.get["bytes"] or 0)
 
 
+def computed_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
+    """Add a costly column. Spark would copy a plain expression into every filter that uses it."""
+    return rows.withColumn(name, F.explode_outer(F.array(costly)))
+
+
 def spread(stored: DataFrame, key: str) -> DataFrame:
     """Deal out a stored table that has far fewer file splits than there are cores to work on it.
 

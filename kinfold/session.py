@@ -21,6 +21,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Spark may drop a checkpoint of its own once no DataFrame uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Metrics measured during a write arrive as events, which a large stage must not crowd out.
+    "spark.scheduler.listenerbus.eventqueue.capacity": "200000",
     # A run compiles several hundred distinct stages and builds thousands of expressions.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
