@@ -18,7 +18,7 @@ from kinfold.operators.staging import materialize
 from kinfold.operators.survivorship import golden_records
 from kinfold.plans import stages
 from kinfold.plans.exports import Export, export_view
-from kinfold.plans.incremental import compare_runs
+from kinfold.plans.incremental import change_events
 from kinfold.sources.inputs import load
 from kinfold.sources.lake import Lake
 
@@ -54,12 +54,8 @@ def golden_change_events(
 ) -> DataFrame:
     """The golden customers that the deliveries from `border` on create, update, merge or split."""
     lake = Lake(spark, lake_dir)
-    runs = cluster_in_two_runs(lake, data_dir, border)
-    before, after = (
-        golden_records(members.withColumnRenamed("golden_id", "_cluster_id"), _KEY_FIELD_RULES)
-        for members in runs
-    )
-    changes = distribution.golden_changes(compare_runs(*runs), before, after, customer.KEY_FIELDS)
+    before, after = cluster_in_two_runs(lake, data_dir, border)
+    changes = change_events(before, after, _KEY_FIELD_RULES, customer.KEY_FIELDS)
     return lake.append(changes, f"{CHANGE_LOG}/_run_id={lake.run_id}")
 
 

@@ -6,7 +6,7 @@ only keys that it hasn't seen before, and clusters again only where a record or
 The outcome is that of a single run over all deliveries.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from kinfold.operators import fuzzy
 from kinfold.operators.clustering import connected_components, links_between
+from kinfold.operators.distribution import golden_changes
 from kinfold.operators.fuzzy import MatchRule
 from kinfold.operators.joins import attach
 from kinfold.operators.staging import materialize, materialize_counted, measure
 from kinfold.operators.standardization import standardize
+from kinfold.operators.survivorship import SurvivorshipRule, golden_records
 from kinfold.plans.spec import Blocks
 from kinfold.sources.lake import Lake
 
@@ -116,6 +118,25 @@ def compare_runs(before: DataFrame, after: DataFrame, row_key: str = "row_no") -
     )
 
 
+def change_events(
+    before: DataFrame,
+    after: DataFrame,
+    rules: Sequence[SurvivorshipRule],
+    fields: Mapping[str, str],
+    row_key: str = "row_no",
+) -> DataFrame:
+    """The `golden_changes` between two runs. Clusters in which nothing moved are not merged."""
+    membership = materialize(compare_runs(before, after, row_key))
+    moved = membership.where("record_state != 'unchanged' OR golden_id != previous_golden_id")
+    labels = F.explode(F.array("golden_id", "previous_golden_id")).alias("golden_id")
+    affected = measure(moved.select(labels).distinct()).for_join
+    membership, *runs = (
+        attach(rows, affected, ["golden_id"], "left_semi") for rows in (membership, before, after)
+    )
+    golden = (golden_records(r.withColumnRenamed("golden_id", "_cluster_id"), rules) for r in runs)
+    return golden_changes(membership, *golden, fields)
+
+
 def _apart(records: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The records without and with one of the keys. For a small change, no record is shuffled."""
     lookup = measure(keys.distinct()).for_join

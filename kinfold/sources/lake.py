@@ -94,7 +94,8 @@ class Lake:
         if schema is None:
             if folder is None:
                 raise FileNotFoundError(f"there is no table at {self.path(table)}")
-            return self.spark.read.option("mergeSchema", "true").parquet(folder)
+            is_appended = folder == self.path(table)
+            return self.spark.read.parquet(folder, mergeSchema=is_appended)
         return self.spark.read.schema(schema).parquet(*([folder] if folder else []))
 
     def row_count(self, table: str) -> int:
