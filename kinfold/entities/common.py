@@ -4,11 +4,11 @@ from datetime import datetime
 
 from pyspark.sql import Column
 
+from kinfold.entities.spec import Blocks
 from kinfold.functions import forms
 from kinfold.operators import quality
 from kinfold.operators.quality import Rule
 from kinfold.operators.survivorship import SurvivorshipRule
-from kinfold.plans.spec import Blocks
 
 ADDRESS_COLUMNS = (
     "address_street",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kinfold.entities import common
+from kinfold.entities.spec import EntitySpec, Neighborhood
 from kinfold.functions import forms
 from kinfold.functions.similarity import soundex
 from kinfold.operators.blocking import block_key
@@ -16,7 +17,6 @@ from kinfold.operators.enrichment import Lookup
 from kinfold.operators.features import Feature
 from kinfold.operators.fuzzy import MatchRule
 from kinfold.operators.survivorship import SurvivorshipRule
-from kinfold.plans.spec import EntitySpec, Neighborhood
 
 SCHEMA = "id string not null, company_name string not null, created_date date, updated_at timestamp"
 

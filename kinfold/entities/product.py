@@ -6,12 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql.types import StructType
 
 from kinfold.entities import common
+from kinfold.entities.spec import Blocks, EntitySpec
 from kinfold.functions import forms
 from kinfold.operators.dedup import DedupKey
 from kinfold.operators.features import Feature
 from kinfold.operators.fuzzy import MatchRule
 from kinfold.operators.survivorship import SurvivorshipRule
-from kinfold.plans.spec import Blocks, EntitySpec
 
 SCHEMA = (
     "id string not null, product_name string not null, sku string, price double, cost double, "

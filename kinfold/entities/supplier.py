@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kinfold.entities import common
+from kinfold.entities.spec import EntitySpec
 from kinfold.functions import forms
 from kinfold.functions.text import is_filled
 from kinfold.operators.fuzzy import MatchRule
 from kinfold.operators.survivorship import SurvivorshipRule
-from kinfold.plans.spec import EntitySpec
 
 # The keys that a supplier message should hold, all with text values.
 MESSAGE_FIELDS = (

@@ -1 +1 @@
-"""Steps that take and return DataFrames. None of them writes a table."""
+"""Steps that take and return DataFrames. They know nothing of the lake."""

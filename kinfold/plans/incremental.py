@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kinfold.entities.spec import Blocks
 from kinfold.operators import fuzzy
 from kinfold.operators.clustering import connected_components, links_between
 from kinfold.operators.distribution import golden_changes
@@ -20,7 +21,6 @@ from kinfold.operators.joins import attach
 from kinfold.operators.staging import materialize, materialize_counted, measure
 from kinfold.operators.standardization import standardize
 from kinfold.operators.survivorship import SurvivorshipRule, golden_records
-from kinfold.plans.spec import Blocks
 from kinfold.sources.lake import Lake
 
 _LINK = ("id_left", "id_right")
