@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 BATCH_BYTES = 2**19
@@ -49,6 +50,19 @@ def bounded(
             yield batch.slice(start, stop - start)
 
 
+def from_rows(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Gather rows into batches whose strings and bytes have a bounded size, plus one whole row."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += sum(len(value) if isinstance(value, (str, bytes)) else 8 for value in row)
+        if size >= BATCH_BYTES:
+            yield pa.record_batch(list(zip(*held)), schema=schema)
+            held, size = [], 0
+    if held:
+        yield pa.record_batch(list(zip(*held)), schema=schema)
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and the offsets between them. Null is empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")

@@ -1,26 +1,144 @@
 """Ready-made jobs: each applies one corpus operator to a whole table in `data_dir`."""
 
+import os
+from datetime import datetime
+from pathlib import Path
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinfold.jobs.shared import NOW
+from kinfold.llm import graph_search, quality, threshold_search, toxicity, warc, warc_writer
+from kinfold.llm.html_text import extract_text
 from kinfold.llm.jaccard_join import near_duplicates
+from kinfold.llm.labelled import is_held_out
+from kinfold.llm.mixing import plan_mix
+from kinfold.llm.piece_model import load_piece_model
+from kinfold.llm.pieces import PieceCodec
 from kinfold.llm.substring_dedup import remove_repeats
 from kinfold.llm.tables import load
+from kinfold.operators.staging import materialize
+from kinfold.session import shared_folder
+
+GOOD_FROM = 0.5
+TOXIC_FROM = 0.7
+REPEAT_BYTES = 100
+MIX = {"weights": (5, 2, 1), "budget": 1.5, "max_epochs": 2}
+PIECE_MODEL = "piece_bpe_32k.model"
+
+
+def archive_pages(
+    spark: SparkSession, data_dir: str, folder: str | None = None, now: datetime = NOW
+) -> DataFrame:
+    """Package the pages as web archives, and report on each page as it is read back from them.
+
+    The archives stay in `folder`, by default a new one inside the session's shared folder.
+    """
+    folder = folder or f"{shared_folder(spark)}/archives-{uuid4().hex}"
+    archives = warc_writer.write_archives(load(spark, data_dir, "pages"), folder, now)
+    records = warc.read_records(warc.read_index(archives)).select(
+        F.col("headers")[warc_writer.PAGE_ID_HEADER.lower()].cast("bigint").alias("page_id"),
+        F.length("payload").cast("bigint").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest"),
+        "record_type",
+        "record_id",
+        "refers_to",
+    )
+    of_payload = ("payload_bytes", "payload_digest")
+    return warc.resolve_revisits(materialize(records), "page_id", *of_payload).select(
+        "page_id",
+        *(F.coalesce(f"original.{name}", name).alias(name) for name in of_payload),
+        "record_type",
+        F.col("original.page_id").alias("refers_to"),
+    )
+
+
+def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visible text of each page, in its layout."""
+    return extract_text(load(spark, data_dir, "pages")).drop("html")
+
+
+def score_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good, learned from the labels that are not held out."""
+    docs = _texts(spark, data_dir)
+    forest = quality.fit_quality(docs, training_labels(spark, data_dir, "quality"))
+    return _verdicts(quality.score_quality(docs, forest), GOOD_FROM)
+
+
+def score_document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and toxic spans, learned from the labels that are not held out."""
+    docs = _texts(spark, data_dir)
+    model = toxicity.fit_toxicity(docs, training_labels(spark, data_dir, "toxic"))
+    return _verdicts(toxicity.tag_toxicity(docs, model), TOXIC_FROM, "toxic_spans")
+
+
+def search_embeddings_approximately(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all embeddings, and find the 5 nearest by cosine for every 50th id."""
+    vectors = load(spark, data_dir, "embeddings")
+    queries = vectors.where(F.col("vec_id") % 50 == 0)
+    return graph_search.search_index(graph_search.build_index(vectors), queries, k=5)
+
+
+def search_embeddings_exactly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every 100th id, the 10 greatest inner products among embeddings in steps of 1/1024."""
+    vectors = threshold_search.quantized(load(spark, data_dir, "embeddings"), scale=1024)
+    return threshold_search.exact_top_k(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
 
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, linked by a similarity of 0.9 on 3-word shingles."""
-    return near_duplicates(load(spark, data_dir, "documents"), shingle_words=3, threshold=0.9)
+    return near_duplicates(_texts(spark, data_dir), shingle_words=3, threshold=0.9)
 
 
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats 100 earlier bytes or more, and a digest of the rest."""
-    docs = load(spark, data_dir, "documents", "doc_id", "text")
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
-    return remove_repeats(docs, min_length=100).select(
+    return remove_repeats(_texts(spark, data_dir), REPEAT_BYTES).select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.length("kept")).alias("n_removed"),
         F.size("removed_spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words of each document in a mix of 1.5 times the corpus, with none more than twice."""
+    planned = plan_mix(load(spark, data_dir, "documents", "doc_id", "text", "source"), **MIX)
+    return planned.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def tokenize_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Each document's number of SentencePiece ids, with digests of them and of their decoding."""
+    return (
+        piece_codec(spark, model_path)
+        .round_trip(_texts(spark, data_dir))
+        .select(
+            "doc_id",
+            F.size("ids").cast("bigint").alias("n_tokens"),
+            F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+            F.sha2("decoded", 256).alias("decoded_sha256"),
+        )
+    )
+
+
+def training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    """One column of the labels as (doc_id, label), without the held-out fold."""
+    labels = load(spark, data_dir, "labels", "doc_id", column).toDF("doc_id", "label")
+    return labels.where(~is_held_out())
+
+
+def piece_codec(spark: SparkSession, model_path: str | None = None) -> PieceCodec:
+    """The codec of a model file, by default of `PIECE_MODEL` in the folder TOKENIZER_DIR."""
+    path = model_path or Path(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+    return PieceCodec(spark, load_piece_model(path))
+
+
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load(spark, data_dir, "documents", "doc_id", "text")
+
+
+def _verdicts(scored: DataFrame, threshold: float, *others: str) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted, *others)
