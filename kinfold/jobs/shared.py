@@ -1,5 +1,6 @@
 """The dates and record tables that many jobs start from."""
 
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,3 +79,11 @@ def split_at(rows: DataFrame, column: str, border: datetime) -> tuple[DataFrame,
     """The rows whose time is before the border, and those from the border on."""
     is_earlier = F.col(column) < F.lit(border)
     return rows.where(is_earlier), rows.where(~is_earlier)
+
+
+def loads_between(rows: DataFrame, column: str, borders: Sequence[datetime]) -> Iterator[DataFrame]:
+    """The rows before the first of some ascending borders, between each two, and after the last."""
+    for border in borders:
+        earlier, rows = split_at(rows, column, border)
+        yield earlier
+    yield rows
