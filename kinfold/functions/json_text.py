@@ -1,6 +1,6 @@
 """Strict reading and lossless writing of JSON held in text columns."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,12 +17,33 @@ _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 def object_fields(text: ColumnOrName, names: Sequence[str]) -> Column:
     """A struct of the named top-level keys as text; null unless the text is one JSON object.
 
-    A value that is not a string gives its JSON text. A repeated key's last value counts.
+    A value that is not a string gives JSON text, in which a fraction may be spelled anew. A
+    repeated key's last value counts.
     """
     schema = StructType([StructField(name, StringType()) for name in (*names, _END_MARK)])
     return _whole_object(text, schema)
 
 
+def verbatim_fields(text: ColumnOrName, names: Sequence[str]) -> Column:
+    """`object_fields`, in which a number keeps its very spelling, such as 1.50 or 1e3.
+
+    A valid text that may hold such a number is read once more, with its numbers in quotes.
+    """
+    up_to_number = rf'\G((?:"{_STRING_BODY}"|[^"\d-])*+)(-?\d[\d.eE+-]*+)'
+    quoted = object_fields(F.regexp_replace(text, up_to_number, '$1"$2"'), names)
+
+    def respelled(read: Column) -> Column:
+        def merged(spelled: Column) -> Column:
+            nested = {name: F.when(read[name].rlike(r"\A[\[{]"), read[name]) for name in names}
+            values = (F.coalesce(nested[name], spelled[name]).alias(name) for name in names)
+            return F.struct(*values, read[_END_MARK].alias(_END_MARK))
+
+        may_differ = F.isnotnull(read) & F.rlike(text, F.lit(r'"\s*+:\s*+(-0|-?\d++[.eE])'))
+        return F.when(may_differ, _bound(quoted, merged)).otherwise(read)
+
+    return _bound(object_fields(text, names), respelled)
+
+
 def object_entries(text: ColumnOrName) -> Column:
     """Every top-level (key, value) in order, as text; null unless the text is one JSON object."""
     return F.map_entries(_whole_object(text, MapType(StringType(), StringType())))
@@ -53,5 +74,9 @@ def _whole_object(text: ColumnOrName, schema: DataType) -> Column:
         is_whole = (F.size(parsed) == 2) & (F.get(parsed, 1)[_END_MARK] == digest)
         return F.when(is_whole, F.get(parsed, 0))
 
-    # Binding the parsed items to a lambda variable keeps Spark from parsing once per use.
-    return F.get(F.transform(F.array(items), first_of_two), 0)
+    return _bound(items, first_of_two)
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Binding a value to a lambda variable keeps Spark from computing it once per use."""
+    return F.get(F.transform(F.array(value), use), 0)

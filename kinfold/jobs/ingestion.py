@@ -32,7 +32,7 @@ def ingest_supplier_json(
     lake = Lake(spark, lake_dir)
     feed = load(spark, data_dir, "supplier_feed")
     records = accept_messages(lake, "supplier", feed, supplier.MESSAGE_FIELDS)
-    return append_bronze(lake, records, "bronze/supplier")
+    return append_bronze(lake, records, "bronze/supplier", key="message_id")
 
 
 def merge_customer_changes(

@@ -17,7 +17,7 @@ from kinfold.operators.messages import schema_drift
 from kinfold.operators.monitoring import load_alerts
 from kinfold.operators.placeholders import find_placeholders
 from kinfold.operators.quality import Rule
-from kinfold.operators.validation import validate_schema, with_first_failure
+from kinfold.operators.validation import with_first_failure
 from kinfold.plans import stages
 from kinfold.plans.dead_letters import DeadLetters, as_letters
 from kinfold.sources.inputs import load, load_spread
@@ -98,12 +98,11 @@ def dead_letter_replay(
     Rows that pass once the date is read in another layout join the validated table.
     """
     lake = Lake(spark, lake_dir)
-    phase, validated = "schema_validation", "bronze/customer_valid_rows"
+    phase, validated = "schema_validation", stages.table_of(lake, "customer", "validate")
     raw = load_spread(spark, data_dir, "customer_raw")
     declared = StructType.fromDDL(customer.SCHEMA)
-    checked, letters = validate_schema(raw, declared), DeadLetters(lake, "customer")
-    lake.append(checked.where("_schema_valid").select(*raw.columns), validated)
-    invalid = checked.where(~F.col("_schema_valid"))
+    _, invalid = stages.validate(lake, "customer", raw, declared)
+    letters = DeadLetters(lake, "customer")
     letters.send(as_letters(invalid, "row_no", phase, F.col("_schema_errors"), raw.columns))
 
     def reread_date(rows: DataFrame) -> DataFrame:

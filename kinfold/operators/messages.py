@@ -5,7 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.functions.json_text import object_entries, object_fields, without_strings
+from kinfold.functions.json_text import (
+    object_entries,
+    object_fields,
+    verbatim_fields,
+    without_strings,
+)
 from kinfold.functions.numbers import total
 from kinfold.operators.joins import attach
 from kinfold.operators.staging import computed_once, materialize
@@ -16,7 +21,7 @@ def parse_messages(feed: DataFrame, fields: Sequence[str]) -> DataFrame:
 
     `_malformed` marks payloads that are not one complete JSON object. Their fields are null.
     """
-    return computed_once(feed, "_record", object_fields("payload", fields)).select(
+    return computed_once(feed, "_record", verbatim_fields("payload", fields)).select(
         "message_id",
         "payload",
         *(F.col("_record")[name].alias(name) for name in fields),

@@ -11,6 +11,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kinfold.functions.json_text import to_json
 from kinfold.functions.numbers import percent, ratio, total
 from kinfold.functions.preferences import Preference, as_sort_key, latest, listed_first
 from kinfold.functions.text import as_condition
@@ -127,6 +128,21 @@ def golden_records(
     )
 
 
+def state_digest(rules: Sequence[SurvivorshipRule]) -> Column:
+    """A digest that changes exactly if a golden record's attributes or number of members do."""
+    state = F.struct(*(rule.attribute for rule in rules), "_source_record_count")
+    return F.sha2(to_json(state), 256)
+
+
+def for_merging(records: DataFrame, rules: Sequence[SurvivorshipRule]) -> DataFrame:
+    """The records with only the columns that the rules read. A custom rule may read any."""
+    if any(rule.strategy == "custom" for rule in rules):
+        return records
+    read = {name for rule in rules for name in (rule.attribute, *rule.completeness_of)}
+    read |= {"id", "updated_at", "source_system"}
+    return records.select(*(name for name in records.columns if name in read))
+
+
 def conflict_flag(rule: SurvivorshipRule) -> str:
     """The column of `golden_records` that says whether members disagree on the attribute."""
     return f"_{rule.attribute}_conflict"

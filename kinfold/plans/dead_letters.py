@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kinfold.functions.json_text import to_json
+from kinfold.operators.joins import attach
 from kinfold.operators.ranking import latest_per_key
 from kinfold.operators.staging import materialize
 from kinfold.operators.validation import validate_schema
@@ -64,16 +65,15 @@ class DeadLetters:
         target: str,
         row_key: str,
     ) -> None:
-        """Restore the pending rows, repair them, and append those that now fit to `target`.
+        """Restore the pending rows, repair them, and publish `target` with all that are resolved.
 
-        `repair` gets the rows with one extra column, `_letter`, which it must keep.
+        `repair` gets the rows with one extra column, `_letter`, which it must keep. `target` is a
+        table of rows that passed `validate_schema`, and gets none whose `row_key` it has.
         """
         restored = self.pending(phase).select(
             F.inline(F.array(F.from_json("record_data", stored_as))), F.struct("*").alias("_letter")
         )
         checked = materialize(validate_schema(repair(restored), declared))
-        repaired = checked.where("_schema_valid").select(*stored_as.names)
-        self._lake.append_new(repaired, target, [row_key])
         letter = (
             F.col("_letter")
             .withField("retry_count", F.col("_letter.retry_count") + 1)
@@ -81,3 +81,10 @@ class DeadLetters:
             .withField("repaired_data", to_json(F.struct(*stored_as.names)))
         )
         self.send(checked.select(letter.alias("letter")).select("letter.*"))
+
+        resolved = self.current().where((F.col("phase") == phase) & F.col("resolved"))
+        rows = resolved.select(F.inline(F.array(F.from_json("repaired_data", stored_as))))
+        repaired = validate_schema(rows, declared)
+        valid = self._lake.read(target, repaired.schema)
+        missing = attach(repaired, valid.select(row_key), [row_key], "left_anti")
+        self._lake.publish(valid.union(missing), target)

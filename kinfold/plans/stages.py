@@ -171,13 +171,20 @@ def cluster(
 def merge(
     lake: Lake, entity: str, members: DataFrame, rules: Sequence[SurvivorshipRule]
 ) -> DataFrame:
-    """One golden record per cluster. A golden id keeps its `_created_at` from run to run."""
+    """One golden record per cluster, with `_created_at` and the `_updated_at` of its last change."""
     table, now = table_of(lake, entity, "golden"), F.current_timestamp()
-    golden, created_at = survivorship.golden_records(members, rules), now
+    golden = survivorship.golden_records(members, rules)
+    dated = golden.withColumns({"_created_at": now, "_updated_at": now})
     if lake.exists(table):
-        golden = attach(golden, lake.read(table).select("golden_id", "_created_at"), ["golden_id"])
-        created_at = F.coalesce("_created_at", now)
-    dated = golden.withColumns({"_created_at": created_at, "_updated_at": now})
+        state = survivorship.state_digest(rules)
+        before = F.struct(state.alias("state"), "_created_at", "_updated_at").alias("_before")
+        stored = lake.read(table, dated.schema).select("golden_id", before)
+        unchanged_since = F.when(F.col("_before.state") == state, F.col("_before._updated_at"))
+        dated = attach(golden, stored, ["golden_id"]).select(
+            *golden.columns,
+            F.coalesce("_before._created_at", now).alias("_created_at"),
+            F.coalesce(unchanged_since, now).alias("_updated_at"),
+        )
     return lake.publish(dated, table, Metrics("golden", survivorship.compression_metrics()))
 
 

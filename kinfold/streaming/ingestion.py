@@ -34,17 +34,19 @@ def ingest_messages(
 ) -> list[StreamingQuery]:
     """Start storing each distinct message with its `verdict`: the first check it fails, or "ok".
 
-    Failed messages also become dead letters. A message may be delivered again however late, so
-    there is no watermark: the state keeps every message id, and nothing else.
+    A message may be delivered again however late, so there is no watermark: the state keeps every
+    message id, and nothing else. A second query, which has no state, follows the stored messages
+    and turns the failed ones into dead letters; without `every`, it starts once the first is done.
     """
-    checked = with_first_failure(parse_messages(feed, fields), checks)
-    judged = checked.withColumn("verdict", F.coalesce("failure_reason", F.lit("ok"))).drop(
-        "failure_reason", "_malformed"
+    checked = with_first_failure(parse_messages(feed.dropDuplicates(["message_id"]), fields), checks)
+    verdict = F.coalesce("failure_reason", F.lit("ok")).alias("verdict")
+    messages = checked.select(
+        "message_id", "payload", *fields, "_ingested_at", verdict, "_source_system"
     )
-    messages = judged.dropDuplicates(["message_id"])
-    failed = judged.where(F.col("verdict") != "ok").dropDuplicates(["message_id"])
+    storing = append_stream(messages, lake, messages_table(entity), every, ["_source_system"])
+    if every is None:
+        storing.awaitTermination()
+    stored = lake.spark.readStream.schema(messages.schema).parquet(lake.path(messages_table(entity)))
+    failed = stored.where(F.col("verdict") != "ok")
     letters = as_letters(failed, "message_id", "ingestion", F.col("verdict"), RAW_MESSAGE)
-    return [
-        append_stream(messages, lake, messages_table(entity), every, ["_source_system"]),
-        append_stream(letters, lake, letters_table(entity), every),
-    ]
+    return [storing, append_stream(letters, lake, letters_table(entity), every)]

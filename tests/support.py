@@ -4,10 +4,14 @@ import math
 from collections.abc import Iterable
 from contextlib import contextmanager
 from datetime import datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from kinfold.jobs import statements
 from kinfold.sources.inputs import SCHEMAS
@@ -28,6 +32,14 @@ def stated(name: str, data_dir: str) -> pa.Table:
     return run_sql(STATEMENTS[name], data_dir)
 
 
+def input_folder(folder: Path, **tables: list[dict]) -> str:
+    """Write rows as input tables, with null in the columns that they leave out."""
+    for name, rows in tables.items():
+        schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
+        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def rows_of(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, in a fixed order."""
     arrow = table.toArrow() if isinstance(table, DataFrame) else table
