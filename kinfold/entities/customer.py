@@ -1,6 +1,7 @@
 """Customers: people, matched on name, email and phone."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -8,9 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kinfold.entities import common
-from kinfold.entities.spec import EntitySpec, Neighborhood
+from kinfold.entities.spec import Blocks, EntitySpec, Neighborhood, Passes
 from kinfold.functions import forms
+from kinfold.functions.similarity import soundex
 from kinfold.operators import quality
+from kinfold.operators.comparisons import Comparison, WeightedRule
 from kinfold.operators.dedup import DedupKey
 from kinfold.operators.enrichment import Lookup
 from kinfold.operators.features import Feature
@@ -32,6 +35,16 @@ DEDUP_KEYS = (
 
 NAME_NEIGHBORS = Neighborhood("full_name_std", window=100)
 MATCH_RULE = MatchRule(("full_name_std", "email_std", "phone_std"), 0.85, (0.4, 0.35, 0.25))
+WEIGHTED_RULE = WeightedRule(
+    (
+        Comparison("full_name_std", "jaro_winkler", 0.4, ignore_case=True),
+        Comparison("email_std", "levenshtein", 0.35),
+        Comparison("phone_std", "equal", 0.125),
+        Comparison("address_street", "word_overlap", 0.125),
+    ),
+    threshold=0.80,
+    min_fields=3,
+)
 
 _PLACE_AND_DATE = (
     Feature("categorical", "address_state", "state_"),
@@ -131,3 +144,20 @@ def spec(now: datetime, lookups: Sequence[Lookup] = ()) -> EntitySpec:
         match_rule=MATCH_RULE,
         survivorship=SURVIVORSHIP,
     )
+
+
+def multipass_spec(now: datetime) -> EntitySpec:
+    """How customers are resolved where missed duplicates cost more than comparisons."""
+    name = F.upper(canonical_forms()["full_name_std"])
+    sound = soundex(F.substring_index(name, " ", -1))
+    passes = (
+        common.SAME_POSTAL_AREA,
+        Blocks(("address_state", "surname_sound")),
+        Neighborhood("sort_name", window=100),
+    )
+    return replace(
+        spec(now),
+        forms={**canonical_forms(), "sort_name": name, "surname_sound": sound},
+        blocking=Passes(passes),
+        match_rule=WEIGHTED_RULE,
+    )

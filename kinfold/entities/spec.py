@@ -5,10 +5,12 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kinfold.functions.text import ColumnOrName
 from kinfold.operators.blocking import block_key
+from kinfold.operators.comparisons import WeightedRule, link_in_passes
 from kinfold.operators.dedup import DedupKey
 from kinfold.operators.enrichment import Lookup
 from kinfold.operators.fuzzy import MatchRule, link_in_blocks, match_neighbors
@@ -19,7 +21,7 @@ from kinfold.operators.survivorship import SurvivorshipRule
 class Blocking(Protocol):
     """A way of choosing which records are compared."""
 
-    def links(self, records: DataFrame, rule: MatchRule) -> DataFrame:
+    def links(self, records: DataFrame, rule: MatchRule | WeightedRule) -> DataFrame:
         """Matched pairs: `id_left`, `id_right`, `_match_confidence` and any details."""
 
 
@@ -50,12 +52,26 @@ class Blocks:
         return link_in_blocks(records, self.key(), rule)
 
 
+@dataclass(frozen=True)
+class Passes:
+    """Compare the records that any of several blockings would, under a `WeightedRule`."""
+
+    passes: Sequence[Neighborhood | Blocks]
+
+    def links(self, records: DataFrame, rule: WeightedRule) -> DataFrame:
+        """The matches of all passes, each once; copies in a block link only to the first one."""
+        blocks = [one.key() for one in self.passes if isinstance(one, Blocks)]
+        windows = [one for one in self.passes if isinstance(one, Neighborhood)]
+        return link_in_passes(records, blocks, [(F.col(w.sort_key), w.window) for w in windows], rule)
+
+
 @dataclass(frozen=True)
 class EntitySpec:
     """How deliveries of one kind of entity become golden records.
 
     Deliveries need `id`, `updated_at`, `source_system`, lineage columns, and a unique `row_key`
-    whose greater value wins between two versions of equal age.
+    whose greater value wins between two versions of equal age. Matching ignores those values of
+    the `placeholder_fields` that many records with unlike values of the rule's first field share.
     """
 
     name: str
@@ -63,10 +79,11 @@ class EntitySpec:
     quality_rules: Sequence[Rule]
     forms: Mapping[str, Column]
     blocking: Blocking
-    match_rule: MatchRule
+    match_rule: MatchRule | WeightedRule
     survivorship: Sequence[SurvivorshipRule]
     lookups: Sequence[Lookup] = ()
     dedup_keys: Sequence[DedupKey] = ()
     dedup_keep: str = "best_quality"
     min_quality_score: float = 0.0
     row_key: str = "row_no"
+    placeholder_fields: Sequence[str] = ()

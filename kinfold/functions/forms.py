@@ -88,6 +88,11 @@ def code(text: ColumnOrName) -> Column:
     return or_null(F.upper(trim(text)))
 
 
+def bare_code(text: ColumnOrName) -> Column:
+    """Only the letters and digits, in upper case: for codes whose separators vary."""
+    return or_null(F.upper(F.regexp_replace(text, r"[^\p{L}\p{N}]", "")))
+
+
 def identifier(text: ColumnOrName) -> Column:
     """Only trimmed, so that case and leading zeros stay."""
     return or_null(trim(text))

@@ -1,15 +1,18 @@
 """Measures of how alike two values are."""
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from kinfold.functions.numbers import SCORE_DECIMALS, ratio
 from kinfold.functions.text import ColumnOrName, or_empty, or_null
 
 EARTH_RADIUS_KM = 6371.0
 
+_MATRIX_CHARACTERS = 2**20
+
 
 def edit_distance(left: ColumnOrName, right: ColumnOrName) -> Column:
     """Levenshtein distance in code points, with null read as empty."""
@@ -58,34 +61,47 @@ def great_circle_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column)
 
 
 def jaro_winkler(left: ColumnOrName, right: ColumnOrName) -> Column:
-    """Jaro-Winkler similarity, 0 if either text is null or empty. Spark has no such function."""
-
-    @F.pandas_udf(DoubleType())
-    def score(lefts: pd.Series, rights: pd.Series) -> pd.Series:
-        return pd.Series(map(_jaro_winkler, lefts, rights), dtype="float64")
-
-    return score(or_empty(left), or_empty(right))
-
-
-def _jaro_winkler(a: str, b: str) -> float:
-    jaro = _jaro(a, b)
-    if round(jaro, SCORE_DECIMALS) <= 0.7:
-        return jaro
-    prefix = max(n for n in range(min(4, len(a), len(b)) + 1) if a[:n] == b[:n])
-    return jaro + 0.1 * prefix * (1 - jaro)
-
-
-def _jaro(a: str, b: str) -> float:
-    reach = max(max(len(a), len(b)) // 2 - 1, 0)
-    partners: dict[int, str] = {}
-    for place, character in enumerate(a):
-        found = b.find(character, max(place - reach, 0), place + reach + 1)
-        while found in partners:
-            found = b.find(character, found + 1, place + reach + 1)
-        if found >= 0:
-            partners[found] = character
-    common = len(partners)
-    if not common:
-        return 0.0
-    out_of_order = sum(c != b[place] for c, place in zip(partners.values(), sorted(partners)))
-    return (common / len(a) + common / len(b) + (common - out_of_order // 2) / common) / 3
+    """Jaro-Winkler similarity, 0 if either text is null or empty.
+
+    Spark has no such function. It settles equal and empty texts, and sends Python only the others.
+    """
+
+    @F.arrow_udf("double")
+    def score(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+        return pa.array(_jaro_winkler(lefts.fill_null(""), rights.fill_null("")))
+
+    a, b = or_empty(left), or_empty(right)
+    settled = F.when((a == "") | (b == ""), 0.0).when(a == b, 1.0)
+    return F.coalesce(settled, score(*(F.when(F.isnull(settled), text) for text in (a, b))))
+
+
+def _jaro_winkler(lefts: pa.Array, rights: pa.Array) -> np.ndarray:
+    """Pairs of about equal length are scored together, as matrices of code points."""
+    lengths = np.array([pc.utf8_length(texts).to_numpy() for texts in (lefts, rights)])
+    scores, classes = np.zeros(len(lefts)), np.frexp(lengths.max(axis=0))[1]
+    for bits in np.unique(classes[classes > 0]).tolist():
+        alike, width = np.flatnonzero(classes == bits), 2**bits
+        for rows in np.array_split(alike, min(len(alike) * width // _MATRIX_CHARACTERS + 1, len(alike))):
+            a, b = (
+                np.array(texts.take(rows).to_pylist(), f"U{width}").view(np.int32).reshape(-1, width)
+                for texts in (lefts, rights)
+            )
+            scores[rows] = _score_rows(a, b, *lengths[:, rows])
+    return scores
+
+
+def _score_rows(a: np.ndarray, b: np.ndarray, in_a: np.ndarray, in_b: np.ndarray) -> np.ndarray:
+    places, rows = np.arange(a.shape[1]), np.arange(len(a))
+    a[places >= in_a[:, None]], b[places >= in_b[:, None]] = -1, -2
+    reach = np.maximum(np.maximum(in_a, in_b) // 2 - 1, 0)[:, None]
+    paired_a, paired_b = np.zeros(a.shape, bool), np.zeros(b.shape, bool)
+    for place in range(in_a.max()):
+        offers = (b == a[:, [place]]) & ~paired_b & (np.abs(places - place) <= reach)
+        first = offers.argmax(axis=1)
+        paired_a[:, place] = offers[rows, first]
+        paired_b[rows, first] |= paired_a[:, place]
+    common = paired_a.sum(axis=1)
+    out_of_order = np.bincount(np.repeat(rows, common), a[paired_a] != b[paired_b], len(a))
+    jaro = (common / in_a + common / in_b + (common - out_of_order // 2) / common.clip(1)) / 3
+    prefix = (a[:, :4] == b[:, :4]).cumprod(axis=1).sum(axis=1)
+    return np.where(jaro.round(SCORE_DECIMALS) > 0.7, jaro + 0.1 * prefix * (1 - jaro), jaro)

@@ -14,7 +14,7 @@ from kinfold.functions.numbers import pairs_among, percent, ratio, total
 from kinfold.functions.text import ColumnOrName, as_column, as_condition
 from kinfold.operators.dedup import fingerprint
 from kinfold.operators.evaluation import distinct_labels
-from kinfold.operators.joins import as_sides, attach_records, tiled_join
+from kinfold.operators.joins import as_sides, attach_records, in_id_order, tiled_self_join
 from kinfold.operators.ranking import with_position
 from kinfold.operators.staging import materialize
 from kinfold.session import shuffle_partitions
@@ -79,13 +79,16 @@ def block_statistics(memberships: DataFrame, by: str) -> DataFrame:
     )
 
 
-def neighbor_pairs(records: DataFrame, sort_keys: Sequence[str], window: int) -> DataFrame:
+def neighbor_pairs(
+    records: DataFrame, sort_keys: Sequence[str], window: int, **costly: Column
+) -> DataFrame:
     """Records at most `window` places apart in sort order, the earlier one on the left.
 
     The order is cut into stretches of `window` records, and each meets only itself and the next.
-    So the work is linear and even, however many records share a sort key.
+    So the work is linear and even, however many records share a sort key. The `costly` columns are
+    added as by `with_position`.
     """
-    ranked = with_position(records, [*sort_keys, "id"], "_place")
+    ranked = with_position(records, [*sort_keys, "id"], "_place", **costly)
     stretch = F.expr(f"_place div {window}")
     earlier = ranked.withColumn("_stretch", stretch)
     later = ranked.withColumn("_stretch", F.explode(F.array(stretch, stretch - 1)))
@@ -106,19 +109,27 @@ def multipass_pairs(
     are the product, `pass_quality` to count them, and `fuzzy.match_in_blocks` to find matches.
     """
     names = list(passes)
-    keyed = materialize(_pass_keys(records, passes))
+    pairs = sharing_a_key(materialize(_pass_keys(records, passes)), names, F.lit(True), tile_rows)
+    flags = (same.alias(f"by_{name}") for name, same in shared_keys(names).items())
+    return in_id_order(pairs.select("id_left", "id_right", *flags))
+
+
+def sharing_a_key(
+    keyed: DataFrame, names: Sequence[str], condition: Column, tile_rows: int
+) -> DataFrame:
+    """Every two stored records that agree in one of the key columns and meet `condition`, once."""
     members = (
         keyed.select("*", F.posexplode(F.array(*names)).alias("_pass", "_key"))
         .where(F.isnotnull("_key"))
         .withColumn("_key", F.concat_ws(":", "_pass", "_key"))
     )
-    shared = _shared_keys(names)
-    first_shared = F.coalesce(*(F.when(same, n) for n, same in enumerate(shared.values())))
-    wanted = (F.col("id_left") < F.col("id_right")) & (F.col("_pass_left") == first_shared)
-    left, right = as_sides(members, members, "_key")
-    return tiled_join(left, right, "_key", wanted, tile_rows).select(
-        "id_left", "id_right", *(same.alias(f"by_{name}") for name, same in shared.items())
-    )
+    first = F.coalesce(*(F.when(same, n) for n, same in enumerate(shared_keys(names).values())))
+    return tiled_self_join(members, "_key", (F.col("_pass_left") == first) & condition, tile_rows)
+
+
+def shared_keys(names: Sequence[str]) -> dict[str, Column]:
+    """For each key column, whether the two records of a pair agree in it."""
+    return {name: as_condition(F.col(f"{name}_left") == F.col(f"{name}_right")) for name in names}
 
 
 def pass_quality(
@@ -131,7 +142,7 @@ def pass_quality(
     """
     names = list(passes)
     keyed = materialize(_pass_keys(records, passes))
-    shared = _shared_keys(names)
+    shared = shared_keys(names)
     shared[ANY_PASS] = reduce(or_, shared.values())
     outcomes = (
         F.struct(
@@ -162,10 +173,6 @@ def _pass_keys(records: DataFrame, passes: Mapping[str, Column]) -> DataFrame:
     return records.select("id", *(key.alias(name) for name, key in passes.items()))
 
 
-def _shared_keys(names: Sequence[str]) -> dict[str, Column]:
-    return {name: as_condition(F.col(f"{name}_left") == F.col(f"{name}_right")) for name in names}
-
-
 def _candidate_counts(keyed: DataFrame, names: Sequence[str]) -> DataFrame:
     """Pairs per pass, and in all passes together by inclusion and exclusion over sets of passes."""
     keys_held = sum(F.isnotnull(name).cast("int") for name in names)

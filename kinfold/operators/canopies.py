@@ -163,7 +163,7 @@ def _non_centres(buckets: DataFrame) -> DataFrame:
     while remaining:
         lowest = undecided.groupBy(as_watched).agg(F.min(lot).alias("rival"))
         beaten = _names(attach(undecided, lowest, ["watched"]).where(F.col("rival") < lot))
-        taken = undecided.join(beaten.for_join, "name", "left_anti").select(as_watched)
+        taken = undecided.join(beaten.for_join, "name", "left_anti").select(as_watched).distinct()
         waiting = undecided.join(beaten.for_join, "name", "left_semi")
         covered = _names(attach(waiting, taken, ["watched"], "left_semi"))
         still_open = waiting.join(covered.for_join, "name", "left_anti")

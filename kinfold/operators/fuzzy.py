@@ -6,7 +6,8 @@ edit distance over the longer length. Three exact filters keep the joins far fro
 1. Each field has a 64-bit sketch of its character pairs. An edit spoils at most two of them, so a
    few bit operations bound the loss and spare most edit distances.
 2. In a large block, a record meets only those that hold one of its rarest chunks (`chunks`).
-3. Where only clusters or best matches are wanted, records with equal values are compared once.
+3. Records with equal values are compared once (`value_groups`), except in small blocks whose every
+   pair is to be listed anyway.
 """
 
 from collections.abc import Sequence
@@ -15,14 +16,22 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.functions.numbers import SCORE_DECIMALS, comparable, mean
+from kinfold.functions.numbers import SCORE_DECIMALS, comparable, ratio, total
 from kinfold.functions.similarity import field_similarity
 from kinfold.functions.text import or_null
 from kinfold.operators.blocking import TILE_ROWS, neighbor_pairs
 from kinfold.operators.chunks import file_by_piece
-from kinfold.operators.joins import SIDES, as_sides, attach, both_sides, group_sizes, tiled_join
-from kinfold.operators.ranking import top_per_key
+from kinfold.operators.joins import (
+    SIDES,
+    as_sides,
+    attach,
+    both_sides,
+    group_sizes,
+    in_id_order,
+    tiled_join,
+)
 from kinfold.operators.staging import computed_once, materialize, measure
+from kinfold.operators.value_groups import all_pairs, link_groups
 from kinfold.session import shuffle_partitions
 
 AUTO_MERGE_FROM = 0.95
@@ -65,30 +74,33 @@ def tier(score: Column, auto_merge: float = AUTO_MERGE_FROM, review: float = REV
     )
 
 
-def match_metrics() -> dict[str, Column]:
-    """Aggregates over a table of matches."""
+def match_metrics(pairs: Column) -> dict[str, Column]:
+    """Aggregates over a table of matches, in which a row stands for so many `pairs`."""
     return {
-        "fuzzy_candidate_pairs": F.count("*"),
-        "fuzzy_avg_confidence": mean("_match_confidence"),
+        "fuzzy_candidate_pairs": total(pairs),
+        "fuzzy_avg_confidence": ratio(F.sum(pairs * F.col("_match_confidence")), F.sum(pairs)),
     }
 
 
 def match_neighbors(records: DataFrame, sort_key: str, window: int, rule: MatchRule) -> DataFrame:
     """The matches among records at most `window` places apart in the order of `sort_key`."""
-    sortable = records.where(F.isnotnull(sort_key))
-    sketched = _sketched(sortable, rule, F.col(sort_key).alias("_sort"))
-    matches = _scored(neighbor_pairs(sketched, ["_sort"], window).where(_matches(rule)), rule)
-    ids = both_sides("id")
-    return matches.withColumns({"id_left": F.least(*ids), "id_right": F.greatest(*ids)})
+    sortable = _seen(records.where(F.isnotnull(sort_key)), rule, F.col(sort_key).alias("_sort"))
+    pairs = neighbor_pairs(sortable, ["_sort"], window, **_sketches(rule))
+    return in_id_order(_scored(pairs.where(_matches(rule)), rule))
 
 
 def match_in_blocks(
     records: DataFrame, block: Column, rule: MatchRule, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
     """All matches between records with the same non-null `block`, with `id_left` < `id_right`."""
-    blocked = _blocked(records, block, rule)
-    in_order = F.col("id_left") < F.col("id_right")
-    return _scored(_similar_pairs(blocked, blocked, rule, in_order, tile_rows), rule)
+    blocked, wanted = _blocked(records, block, rule), _in_order() & _matches(rule)
+    sizes = blocked.groupBy("_block").count()
+    large = measure(sizes.where(F.col("count") > tile_rows).select("_block"))
+    if not large.count:
+        return _scored(_compare_directly(blocked, blocked, wanted), rule)
+    small, crowded = (attach(blocked, large.for_join, ["_block"], how) for how in ("anti", "semi"))
+    links = materialize(link_in_blocks(crowded, F.col("_block"), rule, tile_rows))
+    return _scored(_compare_directly(small, small, wanted), rule).union(all_pairs(links, tile_rows))
 
 
 def match_across(
@@ -114,22 +126,22 @@ def value_key(block: Column, rule: MatchRule) -> Column:
 def link_in_blocks(
     records: DataFrame, block: Column, rule: MatchRule, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
-    """Enough of `match_in_blocks` to give the same clusters and the same weakest links.
+    """The matches of `match_in_blocks` as the links of `value_groups`.
 
-    Records with equal values link to the least id among them, and only that one is compared with
-    others. A group of n copies thus costs n - 1 links, not n(n - 1) / 2.
+    A group of n copies thus costs n - 1 links, not n(n - 1) / 2.
     """
+
+    def match(leaders: DataFrame) -> DataFrame:
+        blocked = _blocked(leaders, F.col("_block"), rule)
+        return _scored(_similar_pairs(blocked, blocked, rule, _in_order(), tile_rows), rule)
+
     keyed = materialize(keyed_by_values(records, block, rule))
-    leaders = materialize(top_per_key(keyed, ["_values"], ["id"], 1, "_rank"))
-    copies = attach(*reversed(as_sides(leaders, keyed, "_values")), ["_values"])
-    links = _scored(copies.where(F.col("id_left") < F.col("id_right")), rule)
-    return match_in_blocks(leaders, F.col("_block"), rule, tile_rows).union(links)
+    return link_groups(keyed, match, lambda pairs: _with_scores(pairs, rule))
 
 
 def keyed_by_values(records: DataFrame, block: Column, rule: MatchRule) -> DataFrame:
     """The records that can match: `id`, the rule's fields, `_block` and `_values` (`value_key`)."""
-    values = (value.alias(name) for value, name in zip(_compared_values(rule), rule.fields))
-    seen = records.select("id", *values, block.alias("_block"))
+    seen = _seen(records, rule, block.alias("_block"))
     keyed = computed_once(seen, "_values", value_key(F.col("_block"), rule))
     return keyed.where(F.isnotnull("_values"))
 
@@ -145,54 +157,64 @@ def in_blocks_of(keyed: DataFrame, probes: DataFrame) -> DataFrame:
     return attach(keyed, visited.for_join, ["_block"], "left_semi")
 
 
+def sketch_columns(name: str) -> dict[str, Column]:
+    """A text column's length and bit sketch, under the names that `least_loss` reads."""
+    bits = (
+        f"coalesce(aggregate(sequence(1, length(`{name}`)), 0L, "
+        f"(bits, i) -> bits | shiftleft(1L, hash(substr(`{name}`, i, 2)))), 0L)"
+    )
+    return {f"_length_{name}": F.coalesce(F.length(name), F.lit(0)), f"_sketch_{name}": F.expr(bits)}
+
+
+def least_loss(name: str) -> Column:
+    """A lower bound on what a field loses, from the two lengths and sketches."""
+    (bits_a, bits_b), lengths = both_sides(f"_sketch_{name}"), both_sides(f"_length_{name}")
+    shared = F.bit_count(bits_a.bitwiseAND(bits_b))
+    spoiled = F.greatest(F.bit_count(bits_a), F.bit_count(bits_b)) - shared
+    edits = F.greatest(F.shiftright(spoiled + 1, 1), F.abs(lengths[0] - lengths[1]))
+    return edits / F.greatest(*lengths, F.lit(1))
+
+
+def _in_order() -> Column:
+    return F.col("id_left") < F.col("id_right")
+
+
 def _compared_values(rule: MatchRule) -> list[Column]:
     return [or_null(F.col(name).cast("string")) for name in rule.fields]
 
 
-def _sketched(records: DataFrame, rule: MatchRule, extra: Column) -> DataFrame:
-    """The id, the `extra` column, and each field with its length and bit sketch."""
+def _seen(records: DataFrame, rule: MatchRule, extra: Column) -> DataFrame:
     values = (value.alias(name) for value, name in zip(_compared_values(rule), rule.fields))
-    sketches = {}
-    for name in rule.fields:
-        sketches[f"_length_{name}"] = F.coalesce(F.length(name), F.lit(0))
-        sketches[f"_sketch_{name}"] = F.expr(
-            f"coalesce(aggregate(sequence(1, length(`{name}`)), 0L, "
-            f"(bits, i) -> bits | shiftleft(1L, hash(substr(`{name}`, i, 2)))), 0L)"
-        )
-    return records.select("id", extra, *values).withColumns(sketches)
+    return records.select("id", *values, extra)
+
+
+def _sketches(rule: MatchRule) -> dict[str, Column]:
+    return {key: value for name in rule.fields for key, value in sketch_columns(name).items()}
 
 
 def _blocked(records: DataFrame, block: Column, rule: MatchRule) -> DataFrame:
     """Stored, sketched records that have a block and miss too few fields to rule out a match."""
     missing = sum(F.isnull(name).cast("int") for name in rule.fields)
-    sketched = materialize(_sketched(records, rule, block.alias("_block")))
+    sketched = materialize(_seen(records, rule, block.alias("_block")).withColumns(_sketches(rule)))
     return sketched.where(F.isnotnull("_block") & (missing <= rule.allowance))
 
 
-def _least_loss(name: str) -> Column:
-    """A lower bound on what a field loses, from the two lengths and sketches."""
-    (bits_a, bits_b), lengths = both_sides(f"_sketch_{name}"), both_sides(f"_length_{name}")
-    shared = F.bit_count(bits_a.bitwiseAND(bits_b))
-    spoiled = F.greatest(F.bit_count(bits_a), F.bit_count(bits_b)) - shared
-    edits = F.greatest(F.shiftright(spoiled + 1, 1), F.abs(lengths[0] - lengths[1]))
-    return edits / F.greatest(*lengths, F.lit(1))
-
-
 def _matches(rule: MatchRule) -> Column:
     """Whether a pair of sketched records matches, with the cheap bound tried first."""
-    could_match = sum(map(_least_loss, rule.fields)) <= rule.allowance
+    could_match = sum(map(least_loss, rule.fields)) <= rule.allowance
     similarity = sum(rule.similarities().values()) / len(rule.fields)
     return could_match & (comparable(similarity) >= rule.threshold)
 
 
 def _scored(pairs: DataFrame, rule: MatchRule) -> DataFrame:
+    details = set(pairs.columns) - {"id_left", "id_right"}
+    return _with_scores(pairs, rule).drop(*details)
+
+
+def _with_scores(pairs: DataFrame, rule: MatchRule) -> DataFrame:
     similarities = rule.similarities()
     weights = rule.weights or [1 / len(rule.fields)] * len(rule.fields)
-    return pairs.select(
-        "id_left",
-        "id_right",
-        *(value.alias(name) for name, value in similarities.items()),
-    ).withColumns(
+    return pairs.withColumns(similarities).withColumns(
         {
             "_aggregate_similarity": sum(map(F.col, similarities)) / len(rule.fields),
             "_match_confidence": sum(w * F.col(name) for w, name in zip(weights, similarities)),

@@ -43,6 +43,12 @@ def both_sides(name: str) -> tuple[Column, Column]:
     return F.col(f"{name}_left"), F.col(f"{name}_right")
 
 
+def in_id_order(pairs: DataFrame) -> DataFrame:
+    """Put each pair's lesser id on the left. All other columns stay where they are."""
+    ids = both_sides("id")
+    return pairs.withColumns({"id_left": F.least(*ids), "id_right": F.greatest(*ids)})
+
+
 def attach_records(pairs: DataFrame, records: DataFrame, how: str = "inner") -> DataFrame:
     """Give each pair the columns of its two records, as `<column>_left` and `<column>_right`."""
     for side in SIDES:
@@ -65,14 +71,15 @@ def group_sizes(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
 
 def tile(
-    left: DataFrame, right: DataFrame, key: str, tile_rows: int
+    left: DataFrame, right: DataFrame, key: str, tile_rows: int, triangle: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """Cut the many-to-many meeting of two sides into tiles of about `tile_rows` rows per side.
 
     Each side of a large key is salted by the hash of its id (`id_left`, `id_right`) and repeated
     for each salt of the other side, so every two rows of a key meet in exactly one tile. Both
     results are partitioned by the key and `TILE_COLUMNS`. The partition count is fixed, because
-    adaptive execution sizes tasks by their input and this work grows with the output.
+    adaptive execution sizes tasks by their input and this work grows with the output. With
+    `triangle`, tiles below the diagonal are left out; in a self-join they mirror the others.
     """
     salts = {
         side: F.greatest(F.ceil(F.col(f"rows_{side}") / tile_rows), F.lit(1)) for side in SIDES
@@ -92,6 +99,7 @@ def tile(
         return (
             rows.withColumn(own_tile, F.pmod(F.hash(f"id_{side}"), own_salts))
             .withColumn(other_tile, F.explode(F.sequence(F.lit(0), other_salts - 1)))
+            .where(F.lit(not triangle) | (F.col("_tile_row") <= F.col("_tile_column")))
             .drop("_salts_left", "_salts_right")
             .repartition(shuffle_partitions(rows.sparkSession), key, *TILE_COLUMNS)
         )
@@ -106,3 +114,11 @@ def tiled_join(
     left, right = tile(left, right, key, tile_rows)
     joined = left.join(right.hint("merge"), [key, *TILE_COLUMNS])
     return joined.where(condition).drop(*TILE_COLUMNS)
+
+
+def tiled_self_join(rows: DataFrame, key: str, condition: Column, tile_rows: int) -> DataFrame:
+    """Every two different ids that share `key` and meet `condition`, once, in either order."""
+    left, right = tile(*as_sides(rows, rows, key), key, tile_rows, triangle=True)
+    is_first = (F.col("_tile_row") < F.col("_tile_column")) | (F.col("id_left") < F.col("id_right"))
+    joined = left.join(right.hint("merge"), [key, *TILE_COLUMNS])
+    return joined.where(is_first & condition).drop(*TILE_COLUMNS)

@@ -50,12 +50,15 @@ def top_rows(rows: DataFrame, order: Sequence[ColumnOrName], count: int, rank: s
     return best.withColumn(rank, F.row_number().over(Window.orderBy(*order)))
 
 
-def with_position(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
+def with_position(
+    rows: DataFrame, order: Sequence[ColumnOrName], name: str, **costly: Column
+) -> DataFrame:
     """Number all rows from 1 in the given order, which should end in a unique column.
 
     Each range of the order is numbered by its own task. Only one count per range is collected.
+    Finding the ranges reads the rows twice, so any `costly` columns are added after that.
     """
-    ranges = materialize(_in_slices(rows, order))
+    ranges = materialize(_in_slices(rows, order).withColumns(costly))
     sizes = sorted(ranges.groupBy(SLICE).count().collect())
     starts = accumulate((size for _, size in sizes), initial=1)
     offsets = small_table(
@@ -64,7 +67,7 @@ def with_position(rows: DataFrame, order: Sequence[ColumnOrName], name: str) ->
         f"{SLICE} int, _start bigint",
     )
     numbered = ranges.join(F.broadcast(offsets), SLICE)
-    return numbered.select(*rows.columns, (F.col("_start") + F.col(_PLACE)).alias(name))
+    return numbered.select(*rows.columns, *costly, (F.col("_start") + F.col(_PLACE)).alias(name))
 
 
 @dataclass(frozen=True)

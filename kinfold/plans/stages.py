@@ -156,8 +156,9 @@ def deduplicate(
 
 
 def store_matches(lake: Lake, entity: str, matches: DataFrame) -> DataFrame:
-    """The matched pairs, stored."""
-    metrics = Metrics("match", fuzzy.match_metrics())
+    """The matches, stored. If they are links, `value_groups.all_pairs` lists the pairs counted."""
+    pairs = F.col("_pairs") if "_pairs" in matches.columns else F.lit(1)
+    metrics = Metrics("match", fuzzy.match_metrics(pairs))
     return lake.publish(matches, table_of(lake, entity, "match"), metrics)
 
 

@@ -53,6 +53,7 @@ SCHEMAS = {
         "notes string, assigned_at timestamp, decided_at timestamp"
     ),
 }
+SCHEMAS["signup_raw"] = SCHEMAS["customer_raw"]
 
 RECORD_TABLES = ("customer_raw", "company_raw", "product_raw")
 
