@@ -7,19 +7,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinfold.entities import customer
-from kinfold.functions.dates import iso_date
+from kinfold.entities.common import SAME_POSTAL_AREA
+from kinfold.functions.dates import iso_date, utc
 from kinfold.functions.text import is_filled
-from kinfold.jobs.shared import NOW, accepted_customer_pairs, customer_members, scored_pairs
+from kinfold.jobs.shared import (
+    NOW,
+    accepted_customer_pairs,
+    customer_members,
+    customers,
+    loads_between,
+    scored_pairs,
+)
 from kinfold.operators import clustering, judging, stewardship, survivorship
-from kinfold.operators.joins import attach
-from kinfold.operators.staging import materialize
+from kinfold.operators.joins import attach, attach_records
+from kinfold.operators.splitting import split_clusters
+from kinfold.operators.staging import materialize, measure
 from kinfold.operators.survivorship import SurvivorshipRule
 from kinfold.plans import stages
+from kinfold.plans.identities import GoldenRegistry
+from kinfold.plans.incremental import ClusterStore
 from kinfold.sources.inputs import load, load_spread
 from kinfold.sources.lake import Lake
 
 TRUSTED_SOURCES = ("crm", "erp", "support_system")
 
+# Deliveries that land before the first of these times make up run 1, and so on.
+RUN_BORDERS = (utc(2025, 5, 1), utc(2025, 9, 1))
+
 
 def cluster_customers(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Every customer id's cluster: all ids that a chain of accepted pairs leads to."""
@@ -81,11 +95,7 @@ def recluster_with_decisions(
     cluster, and they are stored for review.
     """
     lake, ids = Lake(spark, lake_dir), _customer_ids(spark, data_dir)
-    pairs = clustering.links_between(scored_pairs(spark, data_dir, "customer"), ids)
-    verdicts = judging.latest_verdicts(load_spread(spark, data_dir, "llm_replies"))
-    judged = judging.decide(pairs, verdicts)
-    ruled = stewardship.overrule(judged, load(spark, data_dir, "steward_decisions"))
-    ruled = materialize(ruled.select("pair_id", "id_left", "id_right", "final_match", "refused"))
+    ruled = _ruled_pairs(spark, data_dir, ids)
     clusters = materialize(
         clustering.with_cluster_size(clustering.assign_clusters(ids, ruled.where("final_match")))
     )
@@ -97,6 +107,84 @@ def recluster_with_decisions(
     return attach(clusters, counts, ["_cluster_id"]).fillna(0, ["refused_inside"])
 
 
+def split_wrong_merges(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """The clusters of `recluster_with_decisions`, divided until no refused pair shares one.
+
+    Weak links are cut before strong ones, and approved ones last. The links that were cut are
+    stored for audit, beside the clusters and their golden records.
+    """
+    lake, records = Lake(spark, lake_dir), customers(spark, data_dir)
+    records = materialize(survivorship.for_merging(records, customer.SURVIVORSHIP))
+    ruled = _ruled_pairs(spark, data_dir, records).where(F.col("final_match") | F.col("refused"))
+    links = ruled.where("final_match")
+    previous = materialize(clustering.assign_clusters(records.select("id"), links))
+    inside = materialize(clustering.pairs_inside(ruled, previous))
+    torn = measure(inside.where("refused").select("_cluster_id").distinct()).for_join
+    parts = split_clusters(*(attach(rows, torn, ["_cluster_id"], "semi") for rows in (previous, inside)))
+    divided = previous.toDF("id", "previous_cluster_id").join(parts, "id", "left").select(
+        "id",
+        "previous_cluster_id",
+        F.isnotnull("_cluster_id").alias("was_split"),
+        F.coalesce("_cluster_id", "previous_cluster_id").alias("_cluster_id"),
+    )
+    clusters = lake.publish(clustering.with_cluster_size(divided), "gold/customer_clusters")
+    placed = attach_records(links, clusters.where("was_split").select("id", "_cluster_id"))
+    lake.publish(placed.where("_cluster_id_left != _cluster_id_right"), "audit/customer_cut_links")
+    stages.merge(lake, "customer", records.join(clusters, "id"), customer.SURVIVORSHIP)
+    return clusters
+
+
+def stable_golden_ids(
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    borders: Sequence[datetime] = RUN_BORDERS,
+) -> DataFrame:
+    """The live golden id of every customer and of every retired golden id, after several runs."""
+    return _registry_after_runs(Lake(spark, lake_dir), data_dir, borders, rules=()).crosswalk()
+
+
+def golden_record_versions(
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    borders: Sequence[datetime] = RUN_BORDERS,
+) -> DataFrame:
+    """Every version that a golden customer had over the runs of `stable_golden_ids`."""
+    registry = _registry_after_runs(Lake(spark, lake_dir), data_dir, borders, customer.SURVIVORSHIP)
+    return registry.versions().select(
+        "golden_id",
+        "version",
+        "from_run",
+        "to_run",
+        F.isnull("to_run").alias("is_current"),
+        *customer.ATTRIBUTES,
+        "_source_record_count",
+    )
+
+
+def _registry_after_runs(
+    lake: Lake, data_dir: str, borders: Sequence[datetime], rules: Sequence[SurvivorshipRule]
+) -> GoldenRegistry:
+    forms, raw = customer.canonical_forms(), load(lake.spark, data_dir, "customer_raw")
+    clusters = ClusterStore(lake, "customer", forms, SAME_POSTAL_AREA, customer.MATCH_RULE)
+    registry = GoldenRegistry(clusters, rules)
+    for number, deliveries in enumerate(loads_between(raw, "landed_at", borders), start=1):
+        registry.run(number, deliveries)
+    return registry
+
+
+def _ruled_pairs(spark: SparkSession, data_dir: str, ids: DataFrame) -> DataFrame:
+    """The customer pairs with `final_match`, `refused`, and a `strength` that approval makes 1."""
+    pairs = clustering.links_between(scored_pairs(spark, data_dir, "customer"), ids)
+    verdicts = judging.latest_verdicts(load_spread(spark, data_dir, "llm_replies"))
+    judged = judging.decide(pairs, verdicts)
+    ruled = stewardship.overrule(judged, load(spark, data_dir, "steward_decisions"))
+    strength = F.when(F.col("action") == "approve", 1.0).otherwise(F.col("match_probability"))
+    kept = ("pair_id", "id_left", "id_right", "final_match", "refused")
+    return materialize(ruled.select(*kept, strength.alias("strength")))
+
+
 def _customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = load(spark, data_dir, "customer_raw")
     return materialize(raw.where(is_filled("id")).select("id").distinct())
