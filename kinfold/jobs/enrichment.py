@@ -1,13 +1,15 @@
 """Jobs that add looked-up and historical data to records."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kinfold.entities import company, customer
+from kinfold.entities import company, customer, product
 from kinfold.jobs.shared import MID_YEAR, companies, customers, split_at
 from kinfold.operators.history import join_as_of
 from kinfold.operators.ranking import latest_per_key
+from kinfold.operators.standardization import with_forms
 from kinfold.plans import stages
 from kinfold.plans.upkeep import merge_into_dimension
 from kinfold.sources.inputs import load
@@ -57,6 +59,27 @@ def firmographics_history(
     )
 
 
+def product_price_history(
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    border: datetime = MID_YEAR,
+    key: Sequence[str] = ("manufacturer_std", "sku_std"),
+) -> DataFrame:
+    """The type 2 history of prices by manufacturer and stock code, built and then merged into.
+
+    Every delivery with a stock code and an update time is a version, whatever its record id.
+    """
+    lake, table = Lake(spark, lake_dir), "silver/product_price_history"
+    rows = with_forms(load(spark, data_dir, "product_raw"), product.canonical_forms())
+    prices = rows.dropna(subset="sku_std").select(
+        *key, rows["updated_at"].alias("effective_date"), "landed_at", "row_no", "price", "cost"
+    )
+    for reports in split_at(prices, "landed_at", border):
+        history = merge_into_dimension(lake, table, reports, key, ("landed_at", "row_no"))
+    return history.select(*key, "effective_date", "end_date", "is_current", "row_no", "price", "cost")
+
+
 def join_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw company row with the figures that were in effect when it landed."""
     raw = load(spark, data_dir, "company_raw").select("row_no", "id", "duns_number", "landed_at")

@@ -10,6 +10,8 @@ from kinfold.functions.text import as_condition
 from kinfold.operators.joins import attach
 from kinfold.operators.ranking import Ordered, latest_per_key
 
+BusinessKey = str | Sequence[str]
+
 
 def versions(rows: DataFrame, key: str, at: str, tracked: Sequence[str], row_key: str) -> DataFrame:
     """Each key's runs of equal `tracked` values, as `version`, `valid_from` and `valid_to`.
@@ -32,27 +34,30 @@ def versions(rows: DataFrame, key: str, at: str, tracked: Sequence[str], row_key
     return numbered.rows.select(key, "version", "valid_from", "valid_to", "state.*")
 
 
-def type2_dimension(reports: DataFrame, key: str, precedence: Sequence[str]) -> DataFrame:
+def type2_dimension(reports: DataFrame, key: BusinessKey, precedence: Sequence[str]) -> DataFrame:
     """A type 2 dimension: each report holds from its `effective_date` until the key's next one.
 
-    Of several reports for one date, the one with the greatest `precedence` columns is kept.
+    Of several reports for one date, the one with the greatest `precedence` columns is kept. In a
+    key of several columns, null equals only null. Reports without any key or date are ignored.
     """
-    dated = reports.where(F.isnotnull(key) & F.isnotnull("effective_date"))
-    kept = latest_per_key(dated, [key, "effective_date"], precedence)
-    closed = Ordered.of(kept, [key], ["effective_date"]).running(
+    columns = _key_columns(key)
+    dated = reports.dropna("all", subset=columns).where(F.isnotnull("effective_date"))
+    kept = latest_per_key(dated, [*columns, "effective_date"], precedence)
+    closed = Ordered.of(kept, columns, ["effective_date"]).running(
         "end_date", "min", F.col("effective_date"), inclusive=False, backward=True
     )
     return closed.rows.withColumn("is_current", F.isnull("end_date"))
 
 
 def merge_type2(
-    dimension: DataFrame, reports: DataFrame, key: str, precedence: Sequence[str]
+    dimension: DataFrame, reports: DataFrame, key: BusinessKey, precedence: Sequence[str]
 ) -> DataFrame:
     """Slot new, late and corrected reports into a dimension. Only their keys are sorted again."""
-    touched = reports.select(key).distinct()
-    reopened = attach(dimension, touched, [key], "left_semi").select(*reports.columns)
+    whole_key = F.struct(*_key_columns(key)).alias("_key")
+    keyed, touched = dimension.select("*", whole_key), reports.select(whole_key).distinct()
+    reopened = attach(keyed, touched, ["_key"], "left_semi").select(*reports.columns)
     rebuilt = type2_dimension(reopened.union(reports), key, precedence)
-    return attach(dimension, touched, [key], "left_anti").unionByName(rebuilt)
+    return attach(keyed, touched, ["_key"], "left_anti").drop("_key").unionByName(rebuilt)
 
 
 def join_as_of(
@@ -105,3 +110,7 @@ def snapshots(
         writes.select("*", F.inline(F.array(*points))).where(F.col(order[0]) <= F.col("as_of"))
     )
     return latest_per_key(visible, [key, "version", "as_of"], order).where(~as_condition(is_delete))
+
+
+def _key_columns(key: BusinessKey) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
