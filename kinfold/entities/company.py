@@ -46,6 +46,21 @@ FEATURES = (
     Feature("categorical", "duns_number", "duns_"),
 )
 
+# For a run that merges on its classifier's word, missing values must not count as agreement.
+CAUTIOUS_FEATURES = (
+    Feature("optional_string", "company_name_std", "name_"),
+    Feature("optional_string", "address_street", "street_"),
+    Feature("digits", "address_street", "house_"),
+    *(
+        Feature("optional_code", name, f"{name}_")
+        for name in (*IDENTIFIERS, "ticker_std", "address_zip5", "address_state")
+    ),
+)
+
+# What a judge is shown, and what is encoded as a vector.
+SHOWN_FIELDS = ("company_name_std", "address_street", "address_zip5", "duns_number")
+EMBEDDED_FIELDS = ("company_name_std", "address_street")
+
 SURVIVORSHIP = (
     SurvivorshipRule("company_name_std", "longest"),
     SurvivorshipRule("ticker_std", "most_recent"),
@@ -67,6 +82,12 @@ def canonical_forms() -> dict[str, Column]:
     }
 
 
+def sort_keys() -> list[Column]:
+    """Several orders of standardized companies, in one of which duplicates likely lie close."""
+    address = F.concat("address_zip5", F.lit(" "), "address_street")
+    return [F.col("company_name_std"), F.col("duns_number"), F.lower("website"), address]
+
+
 def blocking_passes() -> dict[str, Column]:
     """Three block keys, so that a match which one misses is caught by another."""
     return {

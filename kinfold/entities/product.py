@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kinfold.entities import common
@@ -26,6 +27,20 @@ FEATURES = (
     Feature("numeric", "price", "price_"),
 )
 
+# For a run that merges on its classifier's word, missing values must not count as agreement.
+CAUTIOUS_FEATURES = (
+    Feature("optional_string", "product_name_std", "name_"),
+    Feature("digits", "product_name_std", "size_"),
+    Feature("optional_code", "sku_std", "sku_"),
+    Feature("optional_string", "manufacturer_std", "maker_"),
+    Feature("optional_code", "category", "category_"),
+    Feature("numeric", "price", "price_"),
+    Feature("numeric", "cost", "cost_"),
+)
+
+# What a judge is shown, and what is encoded as a vector.
+SHOWN_FIELDS = EMBEDDED_FIELDS = ("product_name_std", "sku_std")
+
 SURVIVORSHIP = (
     SurvivorshipRule("product_name_std", "longest"),
     SurvivorshipRule("sku_std", "most_recent"),
@@ -43,6 +58,12 @@ def canonical_forms() -> dict[str, Column]:
     }
 
 
+def sort_keys() -> list[Column]:
+    """Several orders of standardized products, in one of which duplicates likely lie close."""
+    code = forms.bare_code("sku_std")
+    return [F.col("product_name_std"), code, F.reverse(code)]
+
+
 def spec(now: datetime) -> EntitySpec:
     """How products are resolved."""
     return EntitySpec(
