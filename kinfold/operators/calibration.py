@@ -1,38 +1,42 @@
 """Turning a matcher's scores into the match rates observed on labelled pairs."""
 
-from functools import partial
+import math
+from collections.abc import Iterator
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import IsotonicRegression
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinfold.operators.joins import attach
-from kinfold.operators.staging import distinct_values, in_parallel, materialize, small_table
+from kinfold.operators.staging import materialize_counted
+
+TASK_POOLS = 200_000
 
 _GRID_CELLS = 1024
 
 
-def fit_curves(labelled: DataFrame, by: str) -> DataFrame:
+def fit_curves(labelled: DataFrame, by: str, task_pools: int = TASK_POOLS) -> DataFrame:
     """Per value of `by`, the corners (`score`, `rate`) of the isotonic curve through its labels.
 
-    Pairs are first reduced to one weighted point per distinct `match_probability`.
+    Every distinct `match_probability` starts as a pool, and a pool absorbs the next one unless that
+    has a higher rate. The order of such steps doesn't matter, so they are taken in ranges of about
+    `task_pools`, again and again, until a single range is left. Curves too fine for that fail.
     """
-    points = materialize(
+    score = F.col("match_probability")
+    pools, count = materialize_counted(
         labelled.dropna(subset=[by, "match_probability", "is_match"])
-        .groupBy(by, "match_probability")
-        .agg(F.avg("is_match").alias("label"), F.count("*").alias("weight"))
-        .withColumn("features", array_to_vector(F.array("match_probability")))
+        .groupBy(by, score.alias("low"), score.alias("high"))
+        .agg(F.sum("is_match").alias("matches"), F.count("*").alias("pairs"))
     )
-
-    def corners(group: str) -> list[tuple[str, float, float]]:
-        curve = IsotonicRegression(weightCol="weight").fit(points.where(F.col(by) == group))
-        return [(group, float(x), float(y)) for x, y in zip(curve.boundaries, curve.predictions)]
-
-    spark = labelled.sparkSession
-    curves = in_parallel(spark, *(partial(corners, group) for group in distinct_values(points, by)))
-    rows = [corner for curve in curves for corner in curve]
-    return small_table(spark, rows, f"{by} string, score double, rate double")
+    while True:
+        before, ranges = count, max(math.ceil(count / task_pools), 1)
+        in_order = pools.repartitionByRange(ranges, by, "low").sortWithinPartitions(by, "low")
+        pools, count = materialize_counted(in_order.mapInArrow(_pooled, pools.schema))
+        if ranges == 1:
+            ends = F.explode(F.array_distinct(F.array("low", "high"))).alias("score")
+            return pools.select(by, ends, (F.col("matches") / F.col("pairs")).alias("rate"))
+        if count == before:
+            raise ValueError(f"the curves have more than {task_pools} steps; round the scores")
 
 
 def apply_curves(scored: DataFrame, curves: DataFrame, by: str) -> DataFrame:
@@ -66,3 +70,18 @@ def apply_curves(scored: DataFrame, curves: DataFrame, by: str) -> DataFrame:
 
 def _cell(score: Column) -> Column:
     return F.floor(F.least(F.greatest(score, F.lit(0.0)), F.lit(1.0)) * _GRID_CELLS)
+
+
+def _pooled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rising = []
+    for batch in batches:
+        for group, low, high, matches, pairs in zip(*batch.to_pydict().values()):
+            while rising:
+                last_group, last_low, _, last_matches, last_pairs = rising[-1]
+                if last_group != group or last_matches * pairs < matches * last_pairs:
+                    break
+                low, matches, pairs = last_low, matches + last_matches, pairs + last_pairs
+                rising.pop()
+            rising.append((group, low, high, matches, pairs))
+    if rising:
+        yield pa.record_batch(list(zip(*rising)), schema=batch.schema)
