@@ -180,7 +180,7 @@ def _ruled_pairs(spark: SparkSession, data_dir: str, ids: DataFrame) -> DataFram
     verdicts = judging.latest_verdicts(load_spread(spark, data_dir, "llm_replies"))
     judged = judging.decide(pairs, verdicts)
     ruled = stewardship.overrule(judged, load(spark, data_dir, "steward_decisions"))
-    strength = F.when(F.col("action") == "approve", 1.0).otherwise(F.col("match_probability"))
+    strength = F.when(F.col("approved"), 1.0).otherwise(F.col("match_probability"))
     kept = ("pair_id", "id_left", "id_right", "final_match", "refused")
     return materialize(ruled.select(*kept, strength.alias("strength")))
 

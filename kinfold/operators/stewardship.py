@@ -130,10 +130,11 @@ def rulings(decisions: DataFrame) -> DataFrame:
 
 
 def overrule(pairs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Let rulings replace each pair's `final_match`, and add whether a steward `refused` it."""
+    """Let rulings replace each pair's `final_match`, and add whether it was `approved` or `refused`."""
     ruled = rulings(decisions).select("pair_id", (label_of("action") == 1).alias("_approved"))
     outcome = {
         "final_match": F.coalesce("_approved", "final_match"),
+        "approved": as_condition(F.col("_approved")),
         "refused": as_condition(~F.col("_approved")),
     }
     return attach(pairs, ruled, ["pair_id"]).withColumns(outcome).drop("_approved")
