@@ -20,6 +20,8 @@ MAX_TRAINING_BYTES = 8 * 2**20
 # A word's features are itself, its beginnings of these lengths and its ending of this length.
 _BEGINNINGS, _ENDING = (3, 4, 5, 6), 3
 _TAGGED_FROM = 0.5
+# Words that are less suspect than this are not added up, so that length alone makes nothing toxic.
+_COUNTED_FROM = 0.05
 # A feature marks toxic words only if it is so many times likelier in toxic documents.
 _MARKER_RATIO = 20
 _NEWTON_STEPS, _RIDGE = 25, 0.1
@@ -140,7 +142,8 @@ def _marginals(texts: pa.Array, tagger: Tagger) -> tuple[_Words, np.ndarray]:
 def _summaries(words: _Words, chances: np.ndarray) -> np.ndarray:
     """For each text: 1, its greatest marginal, and its expected toxic words in all and per cent."""
     counts = np.diff(words.text.word_offsets())
-    peaks, expected = np.zeros(len(counts)), np.bincount(words.documents, chances, len(counts))
+    expected = np.bincount(words.documents, chances * (chances >= _COUNTED_FROM), len(counts))
+    peaks = np.zeros(len(counts))
     np.maximum.at(peaks, words.documents, chances)
     amounts = np.log1p([expected, 100 * expected / np.maximum(counts, 1)])
     return np.column_stack([np.ones(len(counts)), peaks, *amounts])
