@@ -26,11 +26,11 @@ from kinfold.llm import batches
 from kinfold.llm.scratch import Scratch
 from kinfold.llm.shared_keys import with_shared_key
 from kinfold.llm.shingles import shingle_sets
-from kinfold.llm.tables import one_row_per_id
+from kinfold.llm.tables import as_lookup, one_row_per_id
 from kinfold.llm.voronoi import REGION_LOAD, join_regions
 from kinfold.operators.clustering import connected_components
 from kinfold.operators.joins import attach
-from kinfold.operators.staging import materialize, measure
+from kinfold.operators.staging import materialize
 
 
 def near_duplicates(
@@ -60,8 +60,8 @@ def drop_near_duplicates(
     """The rows of `docs`, less all but the least doc_id of each component of `near_duplicates`."""
     docs = one_row_per_id(docs, "doc_id", "text")
     grouped = _components(docs.select("doc_id", "text"), shingle_words, threshold, REGION_LOAD)
-    later = measure(grouped.where(F.col("component_id") < F.col("doc_id")).select("doc_id"))
-    return docs.join(later.for_join.hint("shuffle_hash"), "doc_id", "left_anti").to(docs.schema)
+    later = as_lookup(grouped.where(F.col("component_id") < F.col("doc_id")).select("doc_id"))
+    return docs.join(later, "doc_id", "left_anti").to(docs.schema)
 
 
 def _components(

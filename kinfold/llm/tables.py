@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from kinfold.operators.joins import attach
 from kinfold.operators.ranking import latest_per_key
 from kinfold.operators.staging import measure
+from kinfold.session import broadcast_limit
 
 COLUMNS = {
     "documents": ("doc_id", "text", "lang", "source", "n_chars"),
@@ -39,3 +40,13 @@ def with_columns_of(rows: DataFrame, results: DataFrame, key: str) -> DataFrame:
     """Add to wide rows the columns of their narrow result, replacing any of the same name."""
     added = [name for name in results.columns if name != key]
     return rows.drop(*added).join(results.hint("shuffle_hash"), key, "left")
+
+
+def as_lookup(keys: DataFrame) -> DataFrame:
+    """Store a narrow table for a join that must not sort the wide rows on its other side.
+
+    It is broadcast if it is measured to be within the session's limit, and hashed otherwise.
+    """
+    stored = measure(keys)
+    is_small = stored.size <= broadcast_limit(keys.sparkSession)
+    return stored.rows.hint("broadcast" if is_small else "shuffle_hash")

@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.llm.batches import bounded
+from kinfold.llm.tables import as_lookup
 from kinfold.llm.warc import GZIP, storage_of
 from kinfold.operators.joins import attach
-from kinfold.operators.staging import materialize, measure
+from kinfold.operators.staging import materialize
 
 PAGE_ID_HEADER = "Page-ID"
 MIN_REVISIT_BYTES = 1000
@@ -62,13 +63,13 @@ def write_archives(
     keyed = rows.withColumn("capture", F.concat_ws(" ", "page_id", "digest"))
     large = materialize(keyed.where(F.length("payload") >= min_revisit_bytes).drop("url", "payload"))
     originals = large.groupBy("digest").agg(F.max("page_id").alias("original"))
-    revisits = measure(
+    revisits = as_lookup(
         attach(large, originals, ["digest"], "inner")
         .where(~F.col("page_id").eqNullSafe(F.col("original")))
         .select("capture", "original")
         .distinct()
     )
-    planned = attach(keyed, revisits.for_join.hint("shuffle_hash"), ["capture"])
+    planned = attach(keyed, revisits, ["capture"])
     write = partial(_write_packages, folder, captured_at.astimezone(UTC), archive_bytes)
     written = planned.select(*_Page._fields).mapInArrow(write, "archive string, records bigint")
     written.write.parquet(f"{folder}/archives.parquet")
