@@ -60,7 +60,8 @@ def fit_chain(
         )
         follows = np.flatnonzero(~starts)
         before, after = forward[follows - 1], backward[follows]
-        pairs = np.exp(transitions)[:, None] * [np.ones(len(follows)), after, before, before * after]
+        pairs = np.array([np.ones(len(follows)), after, before, before * after])
+        pairs *= np.exp(transitions)[:, None]
         seen_pairs = np.bincount(2 * truth[follows - 1] + truth[follows], minlength=4)
         gradient = np.concatenate(
             [

@@ -39,7 +39,9 @@ def build_index(
     )
 
 
-def search_index(index: DataFrame, queries: DataFrame, k: int, beam: int = SEARCH_BEAM) -> DataFrame:
+def search_index(
+    index: DataFrame, queries: DataFrame, k: int, beam: int = SEARCH_BEAM
+) -> DataFrame:
     """For each query, the `k` nearest vectors found in all shards: query_id, rank, vec_id, score.
 
     Queries take part as in `build_index`, and never find their own id. The score is the cosine of
@@ -49,7 +51,8 @@ def search_index(index: DataFrame, queries: DataFrame, k: int, beam: int = SEARC
     queries = vector_blocks.usable(queries, _has_direction())
     shards = (index.agg(F.max("block")).first()[0] or 0) + 1
     search = partial(_search_shard, k, max(beam, 2 * k + 2))
-    return vector_blocks.best_hits(vector_blocks.meet(index, shards, queries, search, pa.float64()), k)
+    hits = vector_blocks.meet(index, shards, queries, search, pa.float64())
+    return vector_blocks.best_hits(hits, k)
 
 
 def _has_direction() -> Column:
@@ -68,7 +71,9 @@ def _build_shard(shard: pa.Table, settings: GraphSettings) -> pa.Table:
     return shard.append_column("node", pa.array(nodes)).append_column("edges", listed)
 
 
-def _search_shard(k: int, beam: int, shard: pa.Table, queries: pa.Table) -> Iterator[pa.RecordBatch]:
+def _search_shard(
+    k: int, beam: int, shard: pa.Table, queries: pa.Table
+) -> Iterator[pa.RecordBatch]:
     shard = shard.sort_by([("node", "ascending"), ("vec_id", "ascending")])
     stored, asked = map(_scaled, vector_blocks.matrices(shard, queries))
     ids, query_ids = shard["vec_id"].to_numpy(), queries["vec_id"].to_numpy()

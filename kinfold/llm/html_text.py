@@ -26,7 +26,10 @@ _UNSEEN = frozenset(
 _LISTS = frozenset(("dir", "menu", "ol", "ul"))
 _PREFORMATTED = frozenset(("listing", "plaintext", "pre", "textarea", "xmp"))
 _PARAGRAPHS = HEADINGS | _LISTS | {"blockquote", "dl", "figure", "hr", "p", "pre", "table"}
-_LINE_BREAKS = dict.fromkeys(BLOCKS | {"caption", "legend", "option"}, 1) | dict.fromkeys(_PARAGRAPHS, 2)
+_LINE_BREAKS = {
+    **dict.fromkeys(BLOCKS | {"caption", "legend", "option"}, 1),
+    **dict.fromkeys(_PARAGRAPHS, 2),
+}
 _INDENTS = {"blockquote": "  ", "dd": "  "}
 
 _DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|white-space)\s*+:\s*+([a-z-]+)")
@@ -171,7 +174,8 @@ def _table_lines(table: Element, is_visible: bool) -> list[str]:
     lines = [line for part in parts if part[0].tag != "tr" for line in _lines_of(*part)]
     rows = _grid([part for part in parts if part[0].tag == "tr"])
     widths = [0] * MAX_ALIGNED_COLUMNS
-    for first, end, text in sorted((cell for row in rows for cell in row), key=lambda c: c[1] - c[0]):
+    cells = (cell for row in rows for cell in row)
+    for first, end, text in sorted(cells, key=lambda cell: cell[1] - cell[0]):
         needed = min(max(map(_width, text)), MAX_COLUMN_WIDTH) + _COLUMN_GAP
         if first < end:
             widths[end - 1] += max(needed - sum(widths[first:end]), 0)

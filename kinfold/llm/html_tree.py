@@ -1,4 +1,4 @@
-"""Building an element tree from HTML as it is found on the web, with its tags left out or astray."""
+"""Building an element tree from HTML as it is found on the web, with tags left out or astray."""
 
 import re
 from collections.abc import Collection
@@ -14,8 +14,8 @@ CELLS = frozenset(("td", "th"))
 ROW_GROUPS = frozenset(("thead", "tbody", "tfoot"))
 BLOCKS = HEADINGS | frozenset(
     "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption "
-    "figure footer form header hgroup hr li listing main menu nav ol p plaintext pre search section "
-    "summary table ul xmp".split()
+    "figure footer form header hgroup hr li listing main menu nav ol p plaintext pre search "
+    "section summary table ul xmp".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = "iframe noembed noframes noscript script style textarea title xmp".split()
@@ -62,7 +62,8 @@ class Element(NamedTuple):
 
 def parse_html(html: str) -> Element:
     """The body of a page. The html, head and body tags are always implied; no input is an error."""
-    html = html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "").removeprefix("﻿")
+    html = html.replace("\r\n", "\n").replace("\r", "\n")
+    html = html.replace("\0", "").removeprefix("\ufeff")
     builder, place = _TreeBuilder(), 0
     while markup := _MARKUP.search(html, place):
         if markup.start() > place:
@@ -131,7 +132,8 @@ class _TreeBuilder:
         elif tag == "template":
             self._close({tag}, ())
         elif tag in BLOCKS or tag == "br":
-            if not self._close(HEADINGS if tag in HEADINGS else {tag}, _SCOPE) and tag in ("p", "br"):
+            was_open = self._close(HEADINGS if tag in HEADINGS else {tag}, _SCOPE)
+            if not was_open and tag in ("p", "br"):
                 self.add(Element(tag, {}, []))
         elif not self._close({tag}, _INLINE_SCOPE) and (depth := self._find({tag}, _SCOPE)):
             # An inline element ends inside blocks that it opened. They go on after it.
@@ -157,4 +159,4 @@ class _TreeBuilder:
 
 
 def _decoded(text: str) -> str:
-    return unescape(_ENDLESS_NUMBER.sub("�", text)) if "&" in text else text
+    return unescape(_ENDLESS_NUMBER.sub("\ufffd", text)) if "&" in text else text

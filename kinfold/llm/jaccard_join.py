@@ -148,7 +148,8 @@ def _parts(
 
     for batch in batches.bounded(texts, "text"):
         keys, details = [], []
-        for doc_id, own in zip(batch["doc_id"].tolist(), shingle_sets(batch["text"], shingle_words)):
+        sets = shingle_sets(batch["text"], shingle_words)
+        for doc_id, own in zip(batch["doc_id"].tolist(), sets):
             differing = most_differing(len(own))
             lowest = most_differing(len(own) * common // united).bit_length()
             for level in range(lowest, differing.bit_length() + 1) if len(own) else ():

@@ -109,7 +109,9 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return planned.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
-def tokenize_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def tokenize_documents(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
     """Each document's number of SentencePiece ids, with digests of them and of their decoding."""
     return (
         piece_codec(spark, model_path)

@@ -48,10 +48,12 @@ def plan_mix(
         "*", _line(F.col("source")), size, F.pmod(lot, F.lit(_CELLS)), F.xxhash64(lot, "text")
     ).toDF(*own, *cell, "place")
     cells = materialize(lined.groupBy(*cell).agg(F.count("*").alias("documents")))
-    sources = cells.groupBy("line").agg(F.sum(F.col("size") * F.col("documents")).alias("source_size"))
+    words = F.col("size") * F.col("documents")
+    sources = cells.groupBy("line").agg(F.sum(words).alias("source_size"))
     targets = _with_targets(_with_weights(sources, weights), budget, max_epochs)
 
-    before = F.col("cell_start") + _sum_before(F.col("expected"), Window.partitionBy(*cell), "place")
+    in_cell = _sum_before(F.col("expected"), Window.partitionBy(*cell), "place")
+    before = F.col("cell_start") + in_cell
     copies = F.floor(before + F.col("expected")) - F.floor(before)
     return (
         lined.join(_cell_starts(cells, targets, seed), cell)

@@ -104,7 +104,7 @@ def _history(piece: bytes, scores: dict[bytes, float]) -> list[tuple[float, byte
 
 
 def _automaton(pieces: dict[int, bytes], count: int) -> tuple[np.ndarray, ...]:
-    """The last four tables of a `PieceModel`. States are prefixes, and are linked level by level."""
+    """The last four tables of a `PieceModel`. States are prefixes, linked level by level."""
     prefixes = {piece[:end] for piece in pieces.values() for end in range(len(piece) + 1)}
     states = {prefix: state for state, prefix in enumerate(sorted(prefixes))}
     depths, parents, labels = np.array(

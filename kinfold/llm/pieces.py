@@ -46,7 +46,8 @@ class PieceCodec:
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Add the text `decoded` from each row's `ids`. An id outside the model is an error."""
-        return batches.with_computed(encoded, "ids", lambda ids: [self._texts(ids)], "decoded string")
+        schema = "decoded string"
+        return batches.with_computed(encoded, "ids", lambda ids: [self._texts(ids)], schema)
 
     def round_trip(self, docs: DataFrame) -> DataFrame:
         """`encode` and then `decode`, in one pass."""
@@ -83,7 +84,8 @@ class PrefixEncoder:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        in_order = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+        chunks = in_order.dictionary_encode()
         distinct, bounds = batches.flat_bytes(chunks.dictionary)
         encoded = self._read_backwards(self._last_pieces(distinct, bounds), bounds)
         ids = encoded.take(chunks.indices)
@@ -147,7 +149,7 @@ class PrefixEncoder:
         return answers & 1
 
     def _read_backwards(self, last: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
-        """The ids of each chunk: its last piece, the last piece of what precedes that, and so on."""
+        """The ids of each chunk: its last piece, the last piece of what precedes it, and so on."""
         is_end, lengths = np.zeros(len(last), bool), self._model.lengths[last]
         starts, ends = bounds[:-1], bounds[1:] - 1
         for _ in range(_SHORT_CHUNK):

@@ -47,7 +47,9 @@ def build_graph(vectors: np.ndarray, settings: GraphSettings = GraphSettings())
     return edges[:count, :degree]
 
 
-def beam_search(vectors: np.ndarray, edges: np.ndarray, queries: np.ndarray, beam: int) -> np.ndarray:
+def beam_search(
+    vectors: np.ndarray, edges: np.ndarray, queries: np.ndarray, beam: int
+) -> np.ndarray:
     """For each of a batch of queries, the nodes that its search expands, nearest first."""
     edges = np.pad(edges, ((0, 1), (0, 0)), constant_values=len(vectors))
     return _search(vectors, edges, queries, _start_count(len(vectors)), beam)
@@ -133,7 +135,8 @@ def _link_back(
     """Add the reverse of the new nodes' edges, and prune the nodes that have no room for them."""
     count, room = len(vectors), edges.shape[1]
     row, slot = (edges[nodes] < count).nonzero()
-    ends, sources = np.divmod(np.sort(edges[nodes[row], slot] * np.int64(count) + nodes[row]), count)
+    by_end = np.sort(edges[nodes[row], slot] * np.int64(count) + nodes[row])
+    ends, sources = np.divmod(by_end, count)
     targets, firsts, row, arrivals = np.unique(ends, True, True, True)
     filled = (edges[targets] < count).sum(axis=1)
     lists = np.pad(edges[targets], ((0, 0), (0, arrivals.max())), constant_values=count)

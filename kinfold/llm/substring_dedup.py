@@ -150,7 +150,8 @@ def _anchored_windows(
         keys, passage = hashes[least[starts] & place_bits], batches.owners_at(starts, offsets)
         # In periodic text an anchor follows itself again and again. Two ranges show that it does.
         is_first = batches.is_new(keys) | batches.is_new(passage)
-        starts, keys, passage = (a[is_first | np.roll(is_first, 1)] for a in (starts, keys, passage))
+        stays = is_first | np.roll(is_first, 1)
+        starts, keys, passage = starts[stays], keys[stays], passage[stays]
         stops = np.minimum(np.append(starts[1:], len(least)), offsets[passage + 1] - min_length + 1)
         columns = {
             "key": keys.view(np.int64),

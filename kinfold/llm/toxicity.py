@@ -197,7 +197,8 @@ def _telling_words(words: _Words, features: np.ndarray, is_toxic: np.ndarray) ->
         for chosen in (in_toxic, ~in_toxic)
     )
     share, evidence = in_toxic.mean(), np.zeros(count)
-    for seen, expected in ((toxic, share * (toxic + clean)), (clean, (1 - share) * (toxic + clean))):
+    for seen, by_chance in ((toxic, share), (clean, 1 - share)):
+        expected = by_chance * (toxic + clean)
         evidence[seen > 0] += seen[seen > 0] * np.log(seen[seen > 0] / expected[seen > 0])
     holdings = np.repeat(documents[in_toxic], width) * count + features[used[in_toxic]].ravel()
     is_marker = (

@@ -23,7 +23,8 @@ def usable(vectors: DataFrame, condition: Column | None = None) -> DataFrame:
     """
     rows = vectors.select(F.col("vec_id").cast("bigint"), "embedding").where(F.isnotnull("vec_id"))
     rows = rows.where(F.forall("embedding", lambda x: F.abs(x) < math.inf))
-    return one_row_per_id(rows if condition is None else rows.where(condition), "vec_id", "embedding")
+    wanted = rows if condition is None else rows.where(condition)
+    return one_row_per_id(wanted, "vec_id", "embedding")
 
 
 def dealt(key: str, groups: int, purpose: str) -> Column:
@@ -56,7 +57,9 @@ def meet(
 
     stored = blocked.withColumn("group", every(groups))
     asking = queries.withColumn("group", dealt("vec_id", groups, "group"))
-    asking = asking.select(*(F.col(c).alias(c) for c in asking.columns), every(blocks).alias("block"))
+    # Fresh aliases let Spark tell the two sides apart where both come from one table.
+    asking = asking.select(*(F.col(name).alias(name) for name in asking.columns))
+    asking = asking.withColumn("block", every(blocks))
     tiles = stored.groupBy("block", "group").cogroup(asking.groupBy("block", "group"))
     return tiles.applyInArrow(search_tile, from_arrow_schema(hits))
 

@@ -136,9 +136,9 @@ def _tiles(members: DataFrame, region_load: int) -> DataFrame:
     last_partner = hosts - 1 + F.when(F.col("is_resident"), guests).otherwise(0)
     partner = F.col("partner")
     tile = F.concat_ws(":", "region", F.least(strip, partner), F.greatest(strip, partner))
-    return members.withColumn("partner", F.explode(F.sequence(F.lit(0), last_partner))).select(
-        tile.alias("region"), F.when(strip >= partner, strip == partner).alias("is_resident"), *_MEMBER
-    )
+    role = F.when(strip >= partner, strip == partner).alias("is_resident")
+    paired = members.withColumn("partner", F.explode(F.sequence(F.lit(0), last_partner)))
+    return paired.select(tile.alias("region"), role, *_MEMBER)
 
 
 def _join_in_task(region: pa.Table, threshold: Fraction) -> pa.Table:

@@ -142,7 +142,8 @@ def _located(line: str, extents: dict[str, tuple[int, int]]) -> tuple:
     start, size = extents.get(name, (0, 0))
     if not 0 <= offset < offset + length <= size:
         raise ValueError(f"{name} is not a stored member with bytes {offset} to {offset + length}")
-    return start + offset, length, entry.get("url"), timestamp, entry.get("mime"), entry.get("digest")
+    described = (entry.get("url"), timestamp, entry.get("mime"), entry.get("digest"))
+    return start + offset, length, *described
 
 
 def _lines(chunks: Iterable[bytes]) -> Iterator[bytes]:
@@ -179,7 +180,7 @@ def _parsed(record: bytes) -> tuple:
             status = int(answer[1])
         if "chunked" in http_headers.get("transfer-encoding", "").lower():
             payload = _unchunked(payload)
-    named = (headers.get(f"warc-{name}") for name in ("record-id", "type", "target-uri", "refers-to"))
+    named = map(headers.get, ("warc-record-id", "warc-type", "warc-target-uri", "warc-refers-to"))
     return *named, headers, http_headers, status, payload
 
 
@@ -189,7 +190,8 @@ def _message(data: bytes) -> tuple[str, dict[str, str], bytes]:
     head = re.sub(r"\r?\n[ \t]+", " ", data[: blank.start()].decode(errors="replace"))
     first_line, *lines = head.split("\n")
     fields = (line.partition(":") for line in lines)
-    return first_line, {name.lower(): value.strip() for name, _, value in fields}, data[blank.end() :]
+    values = {name.lower(): value.strip() for name, _, value in fields}
+    return first_line, values, data[blank.end() :]
 
 
 def _unchunked(body: bytes) -> bytes:

@@ -61,7 +61,8 @@ def write_archives(
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     rows = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("digest"))
     keyed = rows.withColumn("capture", F.concat_ws(" ", "page_id", "digest"))
-    large = materialize(keyed.where(F.length("payload") >= min_revisit_bytes).drop("url", "payload"))
+    is_large = F.length("payload") >= min_revisit_bytes
+    large = materialize(keyed.where(is_large).drop("url", "payload"))
     originals = large.groupBy("digest").agg(F.max("page_id").alias("original"))
     revisits = as_lookup(
         attach(large, originals, ["digest"], "inner")

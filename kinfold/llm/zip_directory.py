@@ -59,7 +59,8 @@ def read_directory(file: pa.NativeFile) -> list[Member]:
         if flags & _ENCRYPTED:
             raise ValueError(f"member {name} is encrypted")
         wide = _zip64_values(directory[extra_start : extra_start + lengths[1]])
-        _, stored, header = (next(wide, n) if n == _SEE_ZIP64 else n for n in (full, stored, header))
+        narrow = (full, stored, header)
+        _, stored, header = (next(wide, n) if n == _SEE_ZIP64 else n for n in narrow)
         members.append(Member(name, method, crc, stored, header))
     return members
 
@@ -77,7 +78,8 @@ def member_chunks(file: pa.NativeFile, member: Member) -> Iterator[bytes]:
         raise ValueError(f"member {member.name} uses compression method {member.method}")
     start = data_offset(file, member)
     end, crc = start + member.stored_size, 0
-    chunks = (file.read_at(min(_CHUNK_BYTES, end - at), at) for at in range(start, end, _CHUNK_BYTES))
+    places = range(start, end, _CHUNK_BYTES)
+    chunks = (file.read_at(min(_CHUNK_BYTES, end - place), place) for place in places)
     for chunk in inflated(chunks, -zlib.MAX_WBITS) if member.method == DEFLATED else chunks:
         crc = zlib.crc32(chunk, crc)
         yield chunk
