@@ -62,7 +62,8 @@ class Passes:
         """The matches of all passes, each once; copies in a block link only to the first one."""
         blocks = [one.key() for one in self.passes if isinstance(one, Blocks)]
         windows = [one for one in self.passes if isinstance(one, Neighborhood)]
-        return link_in_passes(records, blocks, [(F.col(w.sort_key), w.window) for w in windows], rule)
+        orders = [(F.col(one.sort_key), one.window) for one in windows]
+        return link_in_passes(records, blocks, orders, rule)
 
 
 @dataclass(frozen=True)

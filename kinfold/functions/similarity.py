@@ -81,11 +81,10 @@ def _jaro_winkler(lefts: pa.Array, rights: pa.Array) -> np.ndarray:
     scores, classes = np.zeros(len(lefts)), np.frexp(lengths.max(axis=0))[1]
     for bits in np.unique(classes[classes > 0]).tolist():
         alike, width = np.flatnonzero(classes == bits), 2**bits
-        for rows in np.array_split(alike, min(len(alike) * width // _MATRIX_CHARACTERS + 1, len(alike))):
-            a, b = (
-                np.array(texts.take(rows).to_pylist(), f"U{width}").view(np.int32).reshape(-1, width)
-                for texts in (lefts, rights)
-            )
+        step = max(_MATRIX_CHARACTERS // width, 1)
+        for rows in np.split(alike, range(step, len(alike), step)):
+            padded = np.array([texts.take(rows).tolist() for texts in (lefts, rights)], f"U{width}")
+            a, b = padded.view(np.int32).reshape(2, len(rows), width)
             scores[rows] = _score_rows(a, b, *lengths[:, rows])
     return scores
 

@@ -77,7 +77,8 @@ def product_price_history(
     )
     for reports in split_at(prices, "landed_at", border):
         history = merge_into_dimension(lake, table, reports, key, ("landed_at", "row_no"))
-    return history.select(*key, "effective_date", "end_date", "is_current", "row_no", "price", "cost")
+    period = ("effective_date", "end_date", "is_current")
+    return history.select(*key, *period, "row_no", "price", "cost")
 
 
 def join_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,7 +107,9 @@ def recluster_with_decisions(
     return attach(clusters, counts, ["_cluster_id"]).fillna(0, ["refused_inside"])
 
 
-def split_wrong_merges(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def split_wrong_merges(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """The clusters of `recluster_with_decisions`, divided until no refused pair shares one.
 
     Weak links are cut before strong ones, and approved ones last. The links that were cut are
@@ -120,7 +122,8 @@ def split_wrong_merges(spark: SparkSession, data_dir: str, lake_dir: str | None
     previous = materialize(clustering.assign_clusters(records.select("id"), links))
     inside = materialize(clustering.pairs_inside(ruled, previous))
     torn = measure(inside.where("refused").select("_cluster_id").distinct()).for_join
-    parts = split_clusters(*(attach(rows, torn, ["_cluster_id"], "semi") for rows in (previous, inside)))
+    members, pairs = (attach(rows, torn, ["_cluster_id"], "semi") for rows in (previous, inside))
+    parts = split_clusters(members, pairs)
     divided = previous.toDF("id", "previous_cluster_id").join(parts, "id", "left").select(
         "id",
         "previous_cluster_id",

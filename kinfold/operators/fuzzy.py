@@ -163,7 +163,8 @@ def sketch_columns(name: str) -> dict[str, Column]:
         f"coalesce(aggregate(sequence(1, length(`{name}`)), 0L, "
         f"(bits, i) -> bits | shiftleft(1L, hash(substr(`{name}`, i, 2)))), 0L)"
     )
-    return {f"_length_{name}": F.coalesce(F.length(name), F.lit(0)), f"_sketch_{name}": F.expr(bits)}
+    length = F.coalesce(F.length(name), F.lit(0))
+    return {f"_length_{name}": length, f"_sketch_{name}": F.expr(bits)}
 
 
 def least_loss(name: str) -> Column:

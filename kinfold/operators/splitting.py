@@ -24,14 +24,18 @@ def split_clusters(members: DataFrame, pairs: DataFrame, task_edges: int = TASK_
     `pairs` are the links and refusals inside those clusters: `id_left`, `id_right`, `_cluster_id`,
     `strength`, and `refused`, which overrules any link between the same two ids.
     """
-    edges, parts, seed = materialize(_united(pairs)), members.select("id", F.col("id").alias("part")), 0
+    edges, seed = materialize(_united(pairs)), 0
+    parts = members.select("id", F.col("id").alias("part"))
     while True:
-        sizes = edges.groupBy("_cluster_id").agg(F.count("*").alias("size"), F.bool_and("refused").alias("done"))
+        sizes = edges.groupBy("_cluster_id").agg(
+            F.count("*").alias("size"), F.bool_and("refused").alias("done")
+        )
         unfinished = sizes.where(~F.col("done"))
         large = measure(unfinished.where(F.col("size") > task_edges).select("_cluster_id"))
         if not large.count:
             break
-        moves = materialize(_one_round(attach(edges, large.for_join, ["_cluster_id"], "semi"), seed))
+        crowded = attach(edges, large.for_join, ["_cluster_id"], "semi")
+        moves = materialize(_one_round(crowded, seed))
         ends = zip(("id_left", "id_right"), both_sides("into"))
         moved = attach_records(edges, moves, "left").withColumns(
             {name: F.coalesce(into, name) for name, into in ends}
@@ -70,7 +74,8 @@ def _one_round(edges: DataFrame, seed: int) -> DataFrame:
     is_move = ~F.col("refused") & (lot("id_left")["hash"] < 0) & (lot("id_right")["hash"] >= 0)
     best = F.max(F.struct("strength", "id_right"))["id_right"].alias("into")
     wishes = materialize(directed.where(is_move).groupBy(F.col("id_left").alias("id")).agg(best))
-    rivals = attach_records(directed.where(F.col("refused") & (lot("id_left") > lot("id_right"))), wishes)
+    yielding = directed.where(F.col("refused") & (lot("id_left") > lot("id_right")))
+    rivals = attach_records(yielding, wishes)
     waiting = rivals.where(F.col("into_left") == F.col("into_right")).select("id_left").distinct()
     return wishes.join(waiting.toDF("id"), "id", "left_anti")
 

@@ -130,7 +130,7 @@ def rulings(decisions: DataFrame) -> DataFrame:
 
 
 def overrule(pairs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Let rulings replace each pair's `final_match`, and add whether it was `approved` or `refused`."""
+    """Let rulings replace each pair's `final_match`, and add `approved` and `refused`."""
     ruled = rulings(decisions).select("pair_id", (label_of("action") == 1).alias("_approved"))
     outcome = {
         "final_match": F.coalesce("_approved", "final_match"),

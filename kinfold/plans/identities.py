@@ -72,7 +72,8 @@ class GoldenRegistry:
         named = materialize(
             clustered.where(F.col("id") == F.col("label"))
             .join(live.groupBy("label").agg(earliest), "label", "left")
-            .select("label", "kept", F.coalesce("kept", F.concat_ws(":", run, "label")).alias("heir"))
+            .select("label", "kept")
+            .withColumn("heir", F.coalesce("kept", F.concat_ws(":", run, "label")))
         )
         heirs = attach(live, named, ["label"]).select(F.col("golden_id").alias("successor"), "heir")
         retires_now = F.when(F.col("heir") != F.col("golden_id"), run)
@@ -84,8 +85,9 @@ class GoldenRegistry:
         )
         ids = lake.publish(followed.drop("heir").union(issued), self._table("golden_ids"))
 
-        members = attach(clustered, named.select("label", F.col("heir").alias("golden_id")), ["label"])
-        records = members.select(F.lit("record"), F.col("id").cast("string"), "golden_id", F.lit(None))
+        members = attach(clustered, named.drop("kept").toDF("label", "golden_id"), ["label"])
+        record_id = F.col("id").cast("string")
+        records = members.select(F.lit("record"), record_id, "golden_id", F.lit(None))
         retired = ids.dropna().select(F.lit("retired"), "golden_id", "successor", "retired_run")
         crosswalk = records.union(retired).toDF("id_kind", "id", "golden_id", "retired_run")
         lake.publish(crosswalk, self._table("crosswalk"))
@@ -109,9 +111,11 @@ class GoldenRegistry:
         )
         history = lake.read(table, states.schema)
         current, state = history.where(F.isnull("to_run")), F.col("_state")
-        compared = current.join(states.select("golden_id", state.alias("_new")), "golden_id", "left")
+        newest = states.select("golden_id", state.alias("_new"))
+        compared = current.join(newest, "golden_id", "left")
         carried = compared.withColumn("to_run", F.when(~state.eqNullSafe(F.col("_new")), number))
-        before = current.select("golden_id", F.struct("version", state, "_created_at").alias("_old"))
+        old = F.struct("version", state, "_created_at").alias("_old")
+        before = current.select("golden_id", old)
         opened = (
             states.join(before, "golden_id", "left")
             .where(~state.eqNullSafe(F.col("_old._state")))

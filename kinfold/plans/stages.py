@@ -172,7 +172,7 @@ def cluster(
 def merge(
     lake: Lake, entity: str, members: DataFrame, rules: Sequence[SurvivorshipRule]
 ) -> DataFrame:
-    """One golden record per cluster, with `_created_at` and the `_updated_at` of its last change."""
+    """One golden record per cluster, with `_created_at` and, of its last change, `_updated_at`."""
     table, now = table_of(lake, entity, "golden"), F.current_timestamp()
     golden = survivorship.golden_records(members, rules)
     dated = golden.withColumns({"_created_at": now, "_updated_at": now})

@@ -11,7 +11,7 @@ from kinfold.operators.validation import with_first_failure
 from kinfold.plans.dead_letters import as_letters
 from kinfold.plans.feeds import RAW_MESSAGE
 from kinfold.sources.lake import Lake
-from kinfold.streaming.folders import append_stream
+from kinfold.streaming.folders import append_stream, watch_folder
 
 
 def messages_table(entity: str) -> str:
@@ -38,7 +38,8 @@ def ingest_messages(
     message id, and nothing else. A second query, which has no state, follows the stored messages
     and turns the failed ones into dead letters; without `every`, it starts once the first is done.
     """
-    checked = with_first_failure(parse_messages(feed.dropDuplicates(["message_id"]), fields), checks)
+    parsed = parse_messages(feed.dropDuplicates(["message_id"]), fields)
+    checked = with_first_failure(parsed, checks)
     verdict = F.coalesce("failure_reason", F.lit("ok")).alias("verdict")
     messages = checked.select(
         "message_id", "payload", *fields, "_ingested_at", verdict, "_source_system"
@@ -46,7 +47,7 @@ def ingest_messages(
     storing = append_stream(messages, lake, messages_table(entity), every, ["_source_system"])
     if every is None:
         storing.awaitTermination()
-    stored = lake.spark.readStream.schema(messages.schema).parquet(lake.path(messages_table(entity)))
+    stored = watch_folder(lake.spark, lake.path(messages_table(entity)), messages.schema)
     failed = stored.where(F.col("verdict") != "ok")
     letters = as_letters(failed, "message_id", "ingestion", F.col("verdict"), RAW_MESSAGE)
     return [storing, append_stream(letters, lake, letters_table(entity), every)]
