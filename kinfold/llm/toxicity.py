@@ -210,7 +210,8 @@ def _telling_words(words: _Words, features: np.ndarray, is_toxic: np.ndarray) ->
 
 
 def _is_original(words: _Words, count: int) -> np.ndarray:
-    """Whether most of each document's word triples are the first of their kind."""
-    triples = pd.Series(sequence_hashes(words.features[words.numbers, 0], 3))
-    novel = np.bincount(words.documents[: len(triples)], ~triples.duplicated(), count)
+    """Whether most of each document's word triples occur in no earlier document."""
+    triples = sequence_hashes(words.features[words.numbers, 0], 3)
+    documents = pd.Series(words.documents[: len(triples)])
+    novel = np.bincount(documents, documents.groupby(triples).transform("min") == documents, count)
     return 2 * novel > np.bincount(words.documents, minlength=count)
