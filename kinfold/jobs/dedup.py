@@ -11,7 +11,6 @@ from kinfold.functions.preferences import least
 from kinfold.jobs.shared import NOW, customers
 from kinfold.operators import dedup
 from kinfold.operators.quality import score_rows
-from kinfold.operators.staging import materialize
 from kinfold.plans import stages
 from kinfold.sources.inputs import business_columns, load
 from kinfold.sources.lake import Lake, Metrics
@@ -21,10 +20,9 @@ def dedup_customers(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, now: datetime = NOW
 ) -> DataFrame:
     """Every customer's fate in three passes from strict to loose keys; the best record survives."""
-    scored = materialize(score_rows(customers(spark, data_dir), customer.quality_rules(now)))
-    _, removals = stages.deduplicate(
-        Lake(spark, lake_dir), "customer", scored, customer.DEDUP_KEYS, "best_quality"
-    )
+    lake, rules = Lake(spark, lake_dir), customer.quality_rules(now)
+    scored = lake.publish(score_rows(customers(spark, data_dir), rules), "silver/customer_scored")
+    _, removals = stages.deduplicate(lake, "customer", scored, customer.DEDUP_KEYS, "best_quality")
     return scored.select("id", "_quality_score").join(removals, "id", "left")
 
 

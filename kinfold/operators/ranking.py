@@ -8,13 +8,15 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from kinfold.functions.text import ColumnOrName
-from kinfold.operators.staging import materialize, small_table
+from kinfold.operators.staging import materialize, measure, small_table
 
 SLICE = "_slice"
 _PLACE = "_place_in_slice"
 
 # The most rows of a top-k result that a single task may number.
 MAX_TOP_ROWS = 100_000
+# A key with more rows than this is hot, and is not left to one task.
+HOT_ROWS = 200_000
 
 # Aggregates that can run across slices, each with the way to combine two partial results.
 _RUNNING: dict[str, tuple[Callable[[Column], Column], Callable[[Column, Column], Column]]] = {
@@ -72,9 +74,10 @@ def with_position(
 
 @dataclass(frozen=True)
 class Ordered:
-    """Rows ordered within their keys and cut into slices of even size, so a hot key spans many.
+    """Rows ordered within their keys. Those of hot keys are cut into slices of even size.
 
     `border_keys` are the hashes of the keys with which slices start. No other key spans slices.
+    Ordinary keys all have the slice -1, and cost no more than a plain window.
     """
 
     sliced: DataFrame
@@ -83,13 +86,24 @@ class Ordered:
     border_keys: Sequence[int]
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Ordered":
-        """Slice and store the rows."""
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot_rows: int = HOT_ROWS
+    ) -> "Ordered":
+        """Store the rows, and slice the keys that are counted to have more than `hot_rows`."""
+        rows, key_hash = materialize(rows), F.xxhash64(*keys)
+        counts = rows.groupBy(key_hash.alias("_hot")).count()
+        hot = measure(counts.where(F.col("count") > hot_rows).select("_hot"))
+        if not hot.count:
+            return cls(rows.withColumn(SLICE, F.lit(-1)), keys, order, [])
+        crowded, ordinary = (
+            rows.join(hot.for_join, key_hash == F.col("_hot"), how) for how in ("semi", "anti")
+        )
         on_border, seen = (F.col(SLICE) > 0) & (F.col(_PLACE) == 0), Observation()
-        sliced = _in_slices(rows, [F.xxhash64(*keys), *keys, *order]).observe(
-            seen, F.collect_set(F.when(on_border, F.xxhash64(*keys))).alias("hashes")
+        sliced = _in_slices(crowded, [key_hash, *keys, *order]).observe(
+            seen, F.collect_set(F.when(on_border, key_hash)).alias("hashes")
         )
-        return cls(materialize(sliced.drop(_PLACE)), keys, order, seen.get["hashes"])
+        united = materialize(sliced.drop(_PLACE)).union(ordinary.withColumn(SLICE, F.lit(-1)))
+        return cls(united, keys, order, seen.get["hashes"])
 
     @property
     def rows(self) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kinfold.entities.spec import EntitySpec
 from kinfold.operators import (
     dedup,
     enrichment,
@@ -25,12 +26,14 @@ from kinfold.operators.distribution import consumer_view, upsert_events
 from kinfold.operators.enrichment import Lookup
 from kinfold.operators.joins import attach
 from kinfold.operators.quality import Rule
+from kinfold.operators.staging import in_parallel
 from kinfold.operators.survivorship import SurvivorshipRule
 from kinfold.sources.lake import Lake, Metrics, Split
 
 # Each stage and the table that holds its result.
 TABLES = {
     "ingest": "bronze/{entity}_deliveries/_run_id={run_id}",
+    "prepare": "silver/{entity}_standardized",
     "validate": "bronze/{entity}_validated",
     "quality": "silver/{entity}_promoted",
     "standardize": "silver/{entity}_standardized",
@@ -115,6 +118,27 @@ def standardize(
     )
 
 
+def screen_and_standardize(lake: Lake, rows: DataFrame, spec: EntitySpec) -> DataFrame:
+    """`validate`, `gate` and `standardize` at once, without copies of the rows that pass."""
+    checked = validation.validate_schema(rows, spec.schema)
+    valid = checked.where("_schema_valid")
+    scored = quality.score_rows(valid, spec.quality_rules, spec.min_quality_score)
+    promoted = scored.where("_quality_passed")
+
+    def quarantine(judged: DataFrame, check: str, passed: str, metrics: Metrics) -> None:
+        table = f"quarantine/{spec.name}_{check}"
+        lake.publish(judged, table, metrics, keep=lambda seen: seen.where(~F.col(passed)))
+
+    of_schema = Metrics("validate", validation.schema_metrics())
+    of_quality = Metrics("quality", quality.gate_metrics())
+    return in_parallel(
+        lake.spark,
+        lambda: standardize(lake, spec.name, promoted, spec.forms, spec.row_key),
+        lambda: quarantine(checked, "schema", "_schema_valid", of_schema),
+        lambda: quarantine(scored, "quality", "_quality_passed", of_quality),
+    )[0]
+
+
 def clear_placeholders(
     lake: Lake, entity: str, records: DataFrame, identifiers: Sequence[str], name: str
 ) -> DataFrame:
