@@ -3,7 +3,7 @@
 Each record starts alone, and two parts are joined along a link unless a refusal lies between them.
 What is left when no such link remains is connected, keeps every refusal, and cannot be joined
 further. A cluster with few links is done by one task, strongest links first. A larger one is first
-shrunk in rounds, in which parts join a neighbour independently, so a hub never sits in one task.
+shrunk in steps, in which parts join a neighbour independently, so a hub never sits in one task.
 """
 
 from collections import defaultdict
@@ -35,7 +35,7 @@ def split_clusters(members: DataFrame, pairs: DataFrame, task_edges: int = TASK_
         if not large.count:
             break
         crowded = attach(edges, large.for_join, ["_cluster_id"], "semi")
-        moves = materialize(_one_round(crowded, seed))
+        moves = materialize(_one_step(crowded, seed))
         ends = zip(("id_left", "id_right"), both_sides("into"))
         moved = attach_records(edges, moves, "left").withColumns(
             {name: F.coalesce(into, name) for name, into in ends}
@@ -60,7 +60,7 @@ def _followed(parts: DataFrame, moves: DataFrame) -> DataFrame:
     return materialize(moved.select("id", F.coalesce("into", "part").alias("part")))
 
 
-def _one_round(edges: DataFrame, seed: int) -> DataFrame:
+def _one_step(edges: DataFrame, seed: int) -> DataFrame:
     """Half the parts stay put. Each other `id` moves `into` its best linked one of those.
 
     Of two that refuse each other and choose the same part, the one with the greater lot waits.
