@@ -5,6 +5,7 @@ of input tables. All but the last return the columns of the documents table, and
 No documents give no rows, and texts of any length are processed whole.
 """
 
+from argparse import ArgumentParser
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from kinfold.llm import jobs, mixing, toxicity
 from kinfold.llm.jaccard_join import drop_near_duplicates
 from kinfold.llm.substring_dedup import remove_repeats
 from kinfold.llm.tables import COLUMNS, load
-from kinfold.session import shared_folder
+from kinfold.session import build_session, shared_folder
 
 DOCUMENT = COLUMNS["documents"]
 
@@ -100,3 +101,11 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Prepare the token ids of a training mix.")
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the result of each stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data, arguments.output)
