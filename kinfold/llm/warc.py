@@ -96,7 +96,8 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     originals = records.where(F.col("record_type") != "revisit").select(
         F.col("record_id").alias("refers_to"), F.struct(*columns).alias("original")
     )
-    once_each = latest_per_key(originals, ["refers_to"], ["original"])
+    # Spark estimates records by the short list of their archives, and would broadcast them all.
+    once_each = latest_per_key(originals, ["refers_to"], ["original"]).hint("merge")
     return attach(records.drop("original"), once_each, ["refers_to"])
 
 
