@@ -15,6 +15,23 @@ BATCH_BYTES = 2**19
 
 SPANS = "array<struct<start: bigint, stop: bigint>>"
 
+_TRANSFER_SIZE, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**22
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def map_batches(
+    rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
+    """`mapInArrow` for rows with texts.
+
+    By default, Spark sends Python up to 64 MB at once, and both sides hold several copies of that.
+    Unless the session sets a size of its own, it gets a smaller one.
+    """
+    if rows.sparkSession.conf.get(_TRANSFER_SIZE, None) is None:
+        rows.sparkSession.conf.set(_TRANSFER_SIZE, str(_TRANSFER_BYTES))
+    return rows.mapInArrow(function, schema)
+
 
 def with_computed(
     rows: DataFrame,
@@ -35,7 +52,7 @@ def with_computed(
         for batch in bounded(batches, source, batch_size):
             yield pa.record_batch([*batch.columns[:-1], *compute(batch[source])], result.names)
 
-    return given.mapInArrow(extend, result)
+    return map_batches(given, extend, result)
 
 
 def bounded(

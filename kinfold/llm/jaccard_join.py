@@ -72,11 +72,9 @@ def _components(
     similarity = Fraction(threshold).limit_denominator()
     texts = texts.withColumn("doc_id", F.col("doc_id").cast("bigint"))
     with Scratch(texts.sparkSession) as scratch:
-        described = scratch.store(
-            texts.mapInArrow(
-                partial(_describe, shingle_words), "doc_id bigint, n_shingles bigint, digest binary"
-            )
-        )
+        columns = "doc_id bigint, n_shingles bigint, digest binary"
+        describe = partial(_describe, shingle_words)
+        described = scratch.store(batches.map_batches(texts, describe, columns))
         linkable = described.where(F.isnotnull("doc_id") & (F.col("n_shingles") > 0))
         distinct = scratch.store(
             linkable.groupBy("digest").agg(
@@ -85,7 +83,8 @@ def _components(
         )
         regions = _regions(texts, distinct, shingle_words, similarity, scratch)
         members = texts.join(distinct.join(regions, "doc_id").hint("shuffle_hash"), "doc_id")
-        sets = members.mapInArrow(
+        sets = batches.map_batches(
+            members,
             partial(_with_sets, shingle_words),
             "region string, doc_id bigint, copies bigint, shingles array<bigint>",
         )

@@ -1,13 +1,13 @@
 """Sifting a very long list of hashed keys for the few that occur more than once."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-Batches = Iterator[pa.RecordBatch]
+from kinfold.llm.batches import Batches, map_batches
 
 _BUFFER_ROWS = 2**19
 
@@ -18,7 +18,7 @@ def with_shared_key(rows: DataFrame, emit: Callable[[Batches], Batches], schema:
     This takes one shuffle. Two rows prove that a key is shared, so each task sends only two of
     every buffer to the key's partition and scatters the rest: a hot key never meets in one place.
     """
-    salted = rows.mapInArrow(lambda batches: _salted(emit(batches)), f"{schema}, salt int")
+    salted = map_batches(rows, lambda batches: _salted(emit(batches)), f"{schema}, salt int")
     meeting = F.count("*").over(Window.partitionBy("key", "salt"))
     judged = salted.withColumn("is_shared", (F.col("salt") > 0) | (meeting > 1))
     return judged.where("is_shared").drop("salt", "is_shared")

@@ -65,7 +65,7 @@ def remove_repeats(
     marked = with_columns_of(docs.drop("kept"), listed, "doc_id")
     added = StructType.fromDDL(f"removed_spans {batches.SPANS}, kept binary")
     schema = StructType([*marked.schema.fields[:-1], *added.fields])
-    return marked.mapInArrow(partial(_cut, whole_characters), schema)
+    return batches.map_batches(marked, partial(_cut, whole_characters), schema)
 
 
 def repeated_stretches(

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.llm.batches import bounded
+from kinfold.llm.batches import bounded, map_batches
 from kinfold.llm.tables import as_lookup
 from kinfold.llm.warc import GZIP, storage_of
 from kinfold.operators.joins import attach
@@ -72,7 +72,7 @@ def write_archives(
     )
     planned = attach(keyed, revisits, ["capture"])
     write = partial(_write_packages, folder, captured_at.astimezone(UTC), archive_bytes)
-    written = planned.select(*_Page._fields).mapInArrow(write, "archive string, records bigint")
+    written = map_batches(planned.select(*_Page._fields), write, "archive string, records bigint")
     written.write.parquet(f"{folder}/archives.parquet")
     return pages.sparkSession.read.schema(written.schema).parquet(f"{folder}/archives.parquet")
 
