@@ -24,7 +24,7 @@ _TAGGED_FROM = 0.5
 _COUNTED_FROM = 0.05
 # A feature marks toxic words only if it is so many times likelier in toxic documents.
 _MARKER_RATIO = 20
-_NEWTON_STEPS, _RIDGE = 25, 0.1
+_SUMMARIES, _NEWTON_STEPS, _RIDGE = 4, 25, 0.1
 
 
 class Tagger(NamedTuple):
@@ -44,7 +44,6 @@ class ToxicityModel(NamedTuple):
 class _Words(NamedTuple):
     """The words of some texts, as numbers of distinct words, and the features of those."""
 
-    text: Characters
     numbers: np.ndarray
     features: np.ndarray
     documents: np.ndarray
@@ -86,10 +85,12 @@ def fit_examples(examples: pa.Table, toxic_share: float) -> ToxicityModel:
     is tagged by a tagger that has only seen the other half.
     """
     halves = [examples.take(np.arange(first, len(examples), 2)) for first in (0, 1)]
-    summaries = [
-        _summaries(*_marginals(half["text"].combine_chunks(), _fit_tagger(other)))
-        for half, other in zip(halves, halves[::-1])
-    ]
+    summaries = [np.zeros((0, _SUMMARIES))]
+    for half, other in zip(halves, halves[::-1]):
+        tagger = _fit_tagger(other)
+        for part in batches.bounded(half.to_batches(), "text"):
+            text = characters_of(part["text"])
+            summaries.append(_summaries(text, _marginals(text, tagger)))
     labels = pa.concat_tables(halves)["label"].to_numpy().astype(np.intp)
     importance = np.array([1 - toxic_share, toxic_share])[labels] / np.bincount(labels)[labels]
     weights = _logistic_fit(np.vstack(summaries), labels, importance * len(labels))
@@ -109,42 +110,41 @@ def tag_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def tag_texts(texts: pa.Array, model: ToxicityModel) -> tuple[np.ndarray, pa.Array]:
     """The scores and spans of `tag_toxicity` for one batch of texts."""
-    words, chances = _marginals(texts, model.tagger)
-    text = words.text
+    text = characters_of(texts)
+    chances = _marginals(text, model.tagger)
     first, end = batches.runs(chances >= _TAGGED_FROM, text.word_offsets())
     spans = batches.as_spans(text.starts[first], text.stops[end - 1], text.offsets)
-    return sigmoid(_summaries(words, chances) @ model.weights), spans
+    return sigmoid(_summaries(text, chances) @ model.weights), spans
 
 
 def _fit_tagger(examples: pa.Table) -> Tagger:
-    words = _words(examples["text"].combine_chunks())
-    features, numbers = np.unique(words.features, return_inverse=True)
-    if "spans" in examples.column_names:
-        tags = _in_spans(words.text, examples["spans"].to_pylist())
-    else:
+    words, tags = _example_words(examples)
+    numbers, features = pd.factorize(words.features.ravel(), sort=True, size_hint=1)
+    numbers = numbers.astype(np.int32).reshape(words.features.shape)
+    if "spans" not in examples.column_names:
         tags = _telling_words(words, numbers, examples["label"].to_numpy() == 1)
     if not tags.any():
         return Tagger(np.zeros(1, np.uint64), crf.Chain(-np.inf, np.zeros(1), np.zeros((2, 2))))
     opens = batches.is_new(words.documents)
-    return Tagger(features, crf.fit_chain(numbers.astype(np.int32)[words.numbers], tags, opens))
+    return Tagger(features, crf.fit_chain(numbers[words.numbers], tags, opens))
 
 
-def _marginals(texts: pa.Array, tagger: Tagger) -> tuple[_Words, np.ndarray]:
-    """The words of the texts, and for each the probability that it is toxic."""
-    words, chain = _words(texts), tagger.chain
+def _marginals(text: Characters, tagger: Tagger) -> np.ndarray:
+    """For each word, the probability that it is toxic."""
+    words, chain = _words(text), tagger.chain
     features, numbers = np.unique(words.features, return_inverse=True)
     places = np.searchsorted(tagger.features, features).clip(max=len(tagger.features) - 1)
     weights = chain.weights[places] * (tagger.features[places] == features)
     log_odds = (chain.bias + weights[numbers].sum(axis=1))[words.numbers]
-    return words, crf.marginals(log_odds, batches.is_new(words.documents), chain.transitions)
+    return crf.marginals(log_odds, batches.is_new(words.documents), chain.transitions)
 
 
-def _summaries(words: _Words, chances: np.ndarray) -> np.ndarray:
+def _summaries(text: Characters, chances: np.ndarray) -> np.ndarray:
     """For each text: 1, its greatest marginal, and its expected toxic words in all and per cent."""
-    counts = np.diff(words.text.word_offsets())
-    expected = np.bincount(words.documents, chances * (chances >= _COUNTED_FROM), len(counts))
+    counts, documents = np.diff(text.word_offsets()), batches.owners(text.word_offsets())
+    expected = np.bincount(documents, chances * (chances >= _COUNTED_FROM), len(counts))
     peaks = np.zeros(len(counts))
-    np.maximum.at(peaks, words.documents, chances)
+    np.maximum.at(peaks, documents, chances)
     amounts = np.log1p([expected, 100 * expected / np.maximum(counts, 1)])
     return np.column_stack([np.ones(len(counts)), peaks, *amounts])
 
@@ -159,8 +159,7 @@ def _logistic_fit(rows: np.ndarray, labels: np.ndarray, importance: np.ndarray)
     return weights
 
 
-def _words(texts: pa.Array) -> _Words:
-    text = characters_of(texts)
+def _words(text: Characters) -> _Words:
     numbers, hashes = pd.factorize(span_hashes(text.folded, text.starts, text.stops))
     firsts = np.flatnonzero(batches.is_new(np.maximum.accumulate(numbers)))
     starts, stops = text.starts[firsts], text.stops[firsts]
@@ -168,7 +167,25 @@ def _words(texts: pa.Array) -> _Words:
     parts.append((np.maximum(stops - _ENDING, starts), stops))
     features = np.column_stack([hashes, *(span_hashes(text.folded, *part) for part in parts)])
     features += np.arange(features.shape[1], dtype=np.uint64)
-    return _Words(text, numbers, features, batches.owners(text.word_offsets()))
+    return _Words(numbers, features, batches.owners(text.word_offsets()))
+
+
+def _example_words(examples: pa.Table) -> tuple[_Words, np.ndarray]:
+    """The words of all examples, read a slice at a time, and whether each is in a given span."""
+    words, tags, done = _words(characters_of(pa.array([], pa.string()))), np.zeros(0, bool), 0
+    for part in batches.bounded(examples.to_batches(), "text"):
+        text = characters_of(part["text"])
+        more = _words(text)
+        features = np.vstack([words.features, more.features])
+        numbers, _ = pd.factorize(features[:, 0])
+        words = _Words(
+            np.append(words.numbers, numbers[len(words.features) + more.numbers]),
+            features[batches.is_new(np.maximum.accumulate(numbers))],
+            np.append(words.documents, done + more.documents),
+        )
+        spans = part["spans"].to_pylist() if "spans" in part.column_names else []
+        tags, done = np.append(tags, _in_spans(text, spans)), done + len(part)
+    return words, tags
 
 
 def _in_spans(text: Characters, spans: list) -> np.ndarray:
@@ -183,35 +200,33 @@ def _telling_words(words: _Words, features: np.ndarray, is_toxic: np.ndarray) ->
     """Tag the words of toxic documents that have a feature which goes with toxicity beyond chance.
 
     Evidence is a likelihood ratio, corrected for the number of features. A word counts once in a
-    document, and a document not at all if it mostly copies earlier ones.
+    document, and a document not at all if it mostly copies earlier ones. It takes two documents.
     """
     count, width = features.max(initial=-1) + 1, features.shape[1]
     counted = _is_original(words, len(is_toxic))[words.documents]
-    uses = pd.unique((words.documents * len(features) + words.numbers)[counted])
-    documents, used = np.divmod(uses, max(len(features), 1))
+    uses = np.sort((words.documents * len(features) + words.numbers)[counted])
+    documents, used = np.divmod(uses[batches.is_new(uses)], max(len(features), 1))
     in_toxic = is_toxic[documents]
     if in_toxic.all() or not in_toxic.any():
         return np.zeros(len(words.numbers), bool)
-    toxic, clean = (
-        np.bincount(features[used[chosen]].ravel(), minlength=count)
-        for chosen in (in_toxic, ~in_toxic)
-    )
+    by_word = (np.bincount(used[side], minlength=len(features)) for side in (in_toxic, ~in_toxic))
+    toxic, clean = (np.bincount(features.ravel(), np.repeat(own, width), count) for own in by_word)
     share, evidence = in_toxic.mean(), np.zeros(count)
     for seen, by_chance in ((toxic, share), (clean, 1 - share)):
         expected = by_chance * (toxic + clean)
         evidence[seen > 0] += seen[seen > 0] * np.log(seen[seen > 0] / expected[seen > 0])
-    holdings = np.repeat(documents[in_toxic], width) * count + features[used[in_toxic]].ravel()
-    is_marker = (
-        (toxic / share > _MARKER_RATIO * clean / (1 - share))
-        & (evidence > np.log(count))
-        & (np.bincount(pd.unique(holdings) % count, minlength=count) > 1)
-    )
+    is_marker = (toxic / share > _MARKER_RATIO * clean / (1 - share)) & (evidence > np.log(count))
+    use, kind = (is_marker[features][used] & in_toxic[:, None]).nonzero()
+    holdings = np.unique(documents[use] * count + features[used[use], kind])
+    is_marker &= np.bincount(holdings % count, minlength=count) > 1
     return is_marker[features].any(axis=1)[words.numbers] & is_toxic[words.documents]
 
 
 def _is_original(words: _Words, count: int) -> np.ndarray:
     """Whether most of each document's word triples occur in no earlier document."""
     triples = sequence_hashes(words.features[words.numbers, 0], 3)
-    documents = pd.Series(words.documents[: len(triples)])
-    novel = np.bincount(documents, documents.groupby(triples).transform("min") == documents, count)
+    order = np.argsort(triples, kind="stable")
+    documents, is_first = words.documents[order], batches.is_new(triples[order])
+    is_novel = documents == documents[is_first][np.cumsum(is_first, dtype=np.int32) - 1]
+    novel = np.bincount(documents[is_novel], minlength=count)
     return 2 * novel > np.bincount(words.documents, minlength=count)
