@@ -165,18 +165,21 @@ def _anchored_windows(
 def _in_shards(pieces: DataFrame, passages: DataFrame, shard_bytes: int, seed: int) -> DataFrame:
     """The pieces as passages of their own, with their `shard` and whether their home `is_split`."""
     total = pieces.agg(F.sum("size")).first()[0] or 0
-    shards = max(2 * total // shard_bytes, shuffle_partitions(pieces.sparkSession))
+    tasks = shuffle_partitions(pieces.sparkSession)
+    shards = tasks * (2 * total // (shard_bytes * tasks) + 1)
     parts = pieces.groupBy("home").agg(F.ceil(F.sum("size") / shard_bytes).alias("parts"))
     crowded = measure(parts.where(F.col("parts") > 1))
     part = F.pmod(F.xxhash64(F.lit(seed), *_PASSAGE, "start"), F.col("parts"))
     placed = attach(pieces, crowded.for_join, ["home"])
-    return passages.join(placed.hint("shuffle_hash"), list(_PASSAGE)).select(
-        F.pmod(F.xxhash64("home", part), F.lit(shards)).alias("shard"),
+    cut = passages.join(placed.hint("shuffle_hash"), list(_PASSAGE)).select(
+        F.pmod(F.xxhash64("home", part), F.lit(shards)).cast("int").alias("shard"),
         F.isnotnull("parts").alias("is_split"),
         "doc_id",
         (F.col("offset") + F.col("start")).alias("offset"),
         F.substring("bytes", F.col("start") + 1, F.col("size").cast("int")).alias("bytes"),
     )
+    # Sorting costs far more than its bytes suggest, so Spark must not merge these tasks.
+    return cut.repartitionById(tasks, "shard")
 
 
 def _judge_shard(shard: pa.Table, min_length: int) -> pa.Table:
