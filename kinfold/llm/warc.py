@@ -98,7 +98,9 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     )
     # Spark estimates records by the short list of their archives, and would broadcast them all.
     once_each = latest_per_key(originals, ["refers_to"], ["original"]).hint("merge")
-    return attach(records.drop("original"), once_each, ["refers_to"])
+    records, refers = records.drop("original"), F.isnotnull("refers_to")
+    resolved = attach(records.where(refers), once_each, ["refers_to"])
+    return resolved.unionByName(records.where(~refers), allowMissingColumns=True)
 
 
 def storage_of(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
