@@ -1,6 +1,9 @@
 """The few file operations that Spark's readers and writers don't offer."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -32,11 +35,27 @@ class FileSystem:
 
     def create(self, folder: str, name: str, text: str) -> None:
         """Write a new, small file that readers see whole or not at all."""
-        hidden = self._path(f"{folder}/.{name}.pending")
-        stream = self._storage.create(hidden, False)
+        hidden = f"{folder}/.{name}.pending"
+        stream = self._storage.create(self._path(hidden), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._storage.rename(hidden, self._path(f"{folder}/{name}")):
-            raise OSError(f"could not create {folder}/{name}")
+        self.rename(hidden, f"{folder}/{name}")
+
+    def rename(self, source: str, target: str) -> None:
+        """Give a file or folder a path that nothing has yet."""
+        if self.exists(target):
+            raise FileExistsError(target)
+        self._storage.mkdirs(self._path(target).getParent())
+        if not self._storage.rename(self._path(source), self._path(target)):
+            raise OSError(f"could not create {target}")
+
+    @contextmanager
+    def workspace(self, parent: str) -> Iterator[str]:
+        """The path for a new folder that table readers ignore, and that goes with the block."""
+        folder = f"{parent}/_workspace-{uuid4().hex}"
+        try:
+            yield folder
+        finally:
+            self._storage.delete(self._path(folder), True)

@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kinfold.operators.joins import attach
-from kinfold.operators.staging import in_parallel
+from kinfold.operators.staging import small_table
 from kinfold.session import shared_folder
 from kinfold.sources.filesystem import FileSystem
 
@@ -35,6 +36,7 @@ METRICS_SCHEMA = (
 )
 
 _COMPLETE = "_SUCCESS"
+_SIDE = "_split_side"
 
 
 @dataclass(frozen=True)
@@ -141,14 +143,23 @@ class Lake:
         rejected_table: str,
         metrics: Metrics | None = None,
     ) -> Split:
-        """Publish each row to exactly one of two tables. The metrics cover both."""
-        accepted = accept.eqNullSafe(True)
-        kept, rejected = in_parallel(
-            self.spark,
-            lambda: self.publish(rows, accepted_table, metrics, lambda seen: seen.where(accepted)),
-            lambda: self.publish(rows.where(~accepted), rejected_table),
-        )
-        return Split(kept, rejected)
+        """Publish each row to exactly one of two tables. The metrics cover both.
+
+        The rows are computed and written once, partitioned by verdict, and each partition is then
+        renamed to be its table's next snapshot.
+        """
+        tables, sizes = (accepted_table, rejected_table), Observation()
+        counts = (F.count_if(F.col(_SIDE) == side).alias(side) for side in Split._fields)
+        kept, set_aside = Split._fields
+        with self._files.workspace(self.root) as workspace:
+            with self._measuring(rows, accepted_table, metrics) as measured:
+                sided = measured.withColumn(_SIDE, F.when(accept, kept).otherwise(set_aside))
+                sided.observe(sizes, *counts).write.parquet(workspace, partitionBy=_SIDE)
+            stored = [
+                self._adopt(f"{workspace}/{_SIDE}={side}", table, sizes.get[side], rows.schema)
+                for side, table in zip(Split._fields, tables)
+            ]
+        return Split(*stored)
 
     def publish_files(self, table: str, write: Callable[[str], None]) -> str:
         """Let `write` fill the table's next snapshot folder, mark it complete and return it."""
@@ -223,6 +234,15 @@ class Lake:
         yield rows.observe(seen, *(value.alias(name) for name, value in metrics.values.items()))
         self.record(table, metrics.phase, seen.get)
 
+    def _adopt(self, written: str, table: str, count: int, schema: StructType) -> DataFrame:
+        """Publish a partition that was just written. Spark makes no folder for an empty one."""
+        if count:
+            folder = self.publish_files(table, partial(self._files.rename, written))
+        else:
+            folder = self.publish_files(table, small_table(self.spark, [], schema).write.parquet)
+        self._row_counts[folder] = count
+        return self.spark.read.schema(schema).parquet(folder)
+
     def _started(self, table: str) -> list[int]:
         names = self._files.matching(f"{self.path(table)}/v[0-9]*")
         return sorted(int(name[1:]) for name in names if name[1:].isdigit())
