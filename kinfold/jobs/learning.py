@@ -37,10 +37,16 @@ def train_logistic_matcher(
 
 
 def train_boosted_matcher(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    max_rows: int | None = classifiers.MAX_BOOSTED_ROWS,
 ) -> DataFrame:
-    """Every customer pair scored by gradient-boosted trees, which are saved for later runs."""
-    return _train_and_score(Lake(spark, lake_dir), data_dir, "boosted")
+    """Every customer pair scored by gradient-boosted trees, which are saved for later runs.
+
+    The trees are fitted on about `max_rows` of the training pairs at most; with None, on all.
+    """
+    return _train_and_score(Lake(spark, lake_dir), data_dir, "boosted", max_rows=max_rows)
 
 
 def select_best_matcher(
@@ -152,9 +158,9 @@ def _train_and_test(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
     return examples.where("data_split = 'train'"), examples.where("data_split = 'test'")
 
 
-def _train_and_score(lake: Lake, data_dir: str, kind: str) -> DataFrame:
+def _train_and_score(lake: Lake, data_dir: str, kind: str, **settings: object) -> DataFrame:
     examples = _examples(lake.spark, data_dir)
-    outcome = Trial(kind, *_train_and_test(examples)).run(CUSTOMER_FEATURES)
+    outcome = Trial(kind, *_train_and_test(examples), settings).run(CUSTOMER_FEATURES)
     models.save_matcher(lake, "customer_matcher", outcome)
     scored = classifiers.score(outcome.model, examples).select(
         "pair_id", "data_split", "is_match", "match_probability", "_is_match"
