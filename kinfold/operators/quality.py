@@ -89,25 +89,29 @@ def past_date(name: str, column: str, today: date) -> Rule:
     return Rule(name, F.isnull(column) | (iso_date(column) <= F.lit(today)))
 
 
-def score_rows(rows: DataFrame, rules: Sequence[Rule], min_score: float = 0.0) -> DataFrame:
+def score_rows(
+    rows: DataFrame, rules: Sequence[Rule], min_score: float = 0.0, among: Column | str = "true"
+) -> DataFrame:
     """Add each row's verdict.
 
     `_quality_score` is the share of rules passed. `_quality_errors` and `_quality_warnings` list
     the failed ones. `_quality_passed` holds if no error rule fails and the score is high enough.
+    Rules see only the rows for which `among` holds; the others get null in all four columns.
     """
-    checked, passes = _checked(rows, rules)
+    checked, passes = _checked(rows, rules, among)
 
     def failed(severity: str) -> Column:
         names = (F.when(~passes[r.name], r.name) for r in rules if r.severity == severity)
         return F.concat_ws(",", *names)
 
     passed = sum(ok.cast("int") for ok in passes.values())
-    scored = checked.select(
-        *rows.columns,
-        (passed / len(rules) if rules else F.lit(1.0)).alias("_quality_score"),
-        failed(ERROR).alias("_quality_errors"),
-        failed(WARNING).alias("_quality_warnings"),
-    )
+    verdict = {
+        "_quality_score": passed / len(rules) if rules else F.lit(1.0),
+        "_quality_errors": failed(ERROR),
+        "_quality_warnings": failed(WARNING),
+    }
+    given = (F.when(as_condition(among), value).alias(name) for name, value in verdict.items())
+    scored = checked.select(*rows.columns, *given)
     promoted = F.col("_quality_errors") == ""
     if min_score > 0:
         promoted &= F.col("_quality_score") >= min_score
@@ -115,8 +119,8 @@ def score_rows(rows: DataFrame, rules: Sequence[Rule], min_score: float = 0.0) -
 
 
 def gate_metrics() -> dict[str, Column]:
-    """Aggregates over the result of `score_rows`."""
-    rows, passed = F.count("*"), F.count_if("_quality_passed")
+    """Aggregates over the rows that `score_rows` gave a verdict."""
+    rows, passed = F.count("_quality_passed"), F.count_if("_quality_passed")
     return {
         "quality_passed_records": passed,
         "quality_failed_records": rows - passed,
@@ -160,16 +164,19 @@ def batch_verdicts(
     )
 
 
-def _checked(rows: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, dict[str, Column]]:
+def _checked(
+    rows: DataFrame, rules: Sequence[Rule], among: Column | str = "true"
+) -> tuple[DataFrame, dict[str, Column]]:
     """The rows with one boolean column per rule, and those columns by rule name."""
     if len({rule.name for rule in rules}) < len(rules):
         raise ValueError("rule names must be unique")
-    verdicts = {}
+    verdicts, is_judged = {}, as_condition(among)
+    judged = rows.where(is_judged)
     for number, rule in enumerate(rules):
-        verdict = as_condition(rule.condition)
+        verdict = F.when(is_judged, as_condition(rule.condition))
         if rule.unique_by:
             copies = f"_copies_{number}"
-            counts = rows.groupBy(*rule.unique_by).agg(F.count("*").alias(copies))
+            counts = judged.groupBy(*rule.unique_by).agg(F.count("*").alias(copies))
             rows = attach(rows, counts.where(F.col(copies) > 1), rule.unique_by)
             verdict &= F.isnull(copies)
         verdicts[f"_passes_{number}"] = verdict

@@ -4,6 +4,7 @@ Stages take the entity's name, from which they name their tables, and work alone
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -119,24 +120,28 @@ def standardize(
 
 
 def screen_and_standardize(lake: Lake, rows: DataFrame, spec: EntitySpec) -> DataFrame:
-    """`validate`, `gate` and `standardize` at once, without copies of the rows that pass."""
+    """`validate`, `gate` and `standardize` at once, without copies of the rows that pass.
+
+    One scan standardizes those rows, and a second fills both quarantines and takes the metrics.
+    """
+    rules, min_score, is_valid = spec.quality_rules, spec.min_quality_score, F.col("_schema_valid")
     checked = validation.validate_schema(rows, spec.schema)
-    valid = checked.where("_schema_valid")
-    scored = quality.score_rows(valid, spec.quality_rules, spec.min_quality_score)
-    promoted = scored.where("_quality_passed")
-
-    def quarantine(judged: DataFrame, check: str, passed: str, metrics: Metrics) -> None:
-        table = f"quarantine/{spec.name}_{check}"
-        lake.publish(judged, table, metrics, keep=lambda seen: seen.where(~F.col(passed)))
-
-    of_schema = Metrics("validate", validation.schema_metrics())
-    of_quality = Metrics("quality", quality.gate_metrics())
-    return in_parallel(
-        lake.spark,
-        lambda: standardize(lake, spec.name, promoted, spec.forms, spec.row_key),
-        lambda: quarantine(checked, "schema", "_schema_valid", of_schema),
-        lambda: quarantine(scored, "quality", "_quality_passed", of_quality),
-    )[0]
+    valid = checked.where(is_valid)
+    promoted = quality.score_rows(valid, rules, min_score).where("_quality_passed")
+
+    def quarantine() -> None:
+        invalid, rejected = (f"quarantine/{spec.name}_{check}" for check in ("schema", "quality"))
+        scored = quality.score_rows(checked, rules, min_score, among=is_valid)
+        of_schema = Metrics("validate", validation.schema_metrics())
+        with (
+            lake.measuring(scored, invalid, of_schema) as counted,
+            lake.measuring(counted, rejected, Metrics("quality", quality.gate_metrics())) as graded,
+        ):
+            refused = graded.where(~is_valid | ~F.col("_quality_passed"))
+            lake.publish_split(refused, is_valid, rejected, invalid)
+
+    passing = partial(standardize, lake, spec.name, promoted, spec.forms, spec.row_key)
+    return in_parallel(lake.spark, passing, quarantine)[0]
 
 
 def clear_placeholders(

@@ -127,7 +127,7 @@ class Lake:
 
         `keep` narrows the rows after they are measured, so the metrics can count those left out.
         """
-        with self._measuring(rows, table, metrics) as measured:
+        with self.measuring(rows, table, metrics) as measured:
             kept, written = keep(measured), Observation()
             folder = self.publish_files(
                 table, kept.observe(written, F.count("*").alias("rows")).write.parquet
@@ -152,7 +152,7 @@ class Lake:
         counts = (F.count_if(F.col(_SIDE) == side).alias(side) for side in Split._fields)
         kept, set_aside = Split._fields
         with self._files.workspace(self.root) as workspace:
-            with self._measuring(rows, accepted_table, metrics) as measured:
+            with self.measuring(rows, accepted_table, metrics) as measured:
                 sided = measured.withColumn(_SIDE, F.when(accept, kept).otherwise(set_aside))
                 sided.observe(sizes, *counts).write.parquet(workspace, partitionBy=_SIDE)
             stored = [
@@ -177,7 +177,7 @@ class Lake:
         metrics: Metrics | None = None,
     ) -> DataFrame:
         """Add `rows` to an appended table and return the whole table."""
-        with self._measuring(rows, table, metrics) as measured:
+        with self.measuring(rows, table, metrics) as measured:
             measured.write.parquet(self.path(table), "append", list(partition_by))
         return self.read(table, rows.schema).select(*rows.columns)
 
@@ -223,7 +223,7 @@ class Lake:
         return self.read_log(METRICS_LOG, METRICS_SCHEMA)
 
     @contextmanager
-    def _measuring(
+    def measuring(
         self, rows: DataFrame, table: str, metrics: Metrics | None
     ) -> Iterator[DataFrame]:
         """Lend the rows out for one write, then record the metrics that the write gathered."""
