@@ -1,10 +1,12 @@
 """Comparing results, and plain Python versions of what the library computes at scale."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from typing import NamedTuple
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -66,6 +68,32 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+class Shuffled(NamedTuple):
+    """What some work returned, and the rows and bytes that it wrote to shuffles."""
+
+    result: object
+    rows: int
+    size: int
+
+
+def shuffled(spark: SparkSession, work: Callable[[], object]) -> Shuffled:
+    """Do some work as if no table were small enough to broadcast, and add up its shuffles."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            result = work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    numbers = filter(tracker.getStageInfo, {number for job in jobs for number in job.stageIds})
+    stages = [store.lastStageAttempt(number) for number in numbers]
+    rows = sum(stage.shuffleWriteRecords() for stage in stages)
+    return Shuffled(result, rows, sum(stage.shuffleWriteBytes() for stage in stages))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]):
     """Session settings that hold for a while."""
