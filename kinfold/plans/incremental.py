@@ -73,12 +73,14 @@ class ClusterStore:
         return self.lake.publish(_clustered(records, links), self.records_table)
 
     def _extend(self, stored: DataFrame, touched: DataFrame) -> DataFrame:
+        """`touched` are the newer records, each with the `golden_id` of the one it replaces."""
         found = materialize(self._new_links(stored, touched))
         links = self.lake.append_new(found, self.links_table, _LINK)
-        untouched, replaced = _apart(stored, touched.select("id"))
-        _, reached = _apart(untouched, touched.select("_values").union(found.select("id_right")))
-        settled, bystanders = _apart(untouched, replaced.union(reached).select("golden_id"))
-        reopened = materialize(bystanders.drop("golden_id").unionByName(touched))
+        keys = measure(touched.select("_values").union(found.select("id_right")).distinct())
+        reached = attach(stored, keys.for_join, ["_values"], "left_semi").select("golden_id")
+        settled, affected = _apart(stored, touched.select("golden_id").union(reached))
+        bystanders = attach(affected, touched.select("id"), ["id"], "left_anti")
+        reopened = materialize(bystanders.unionByName(touched).drop("golden_id"))
         in_use = measure(reopened.select(F.col("_values").alias("id")).distinct())
         relabelled = _clustered(reopened, links_between(links, in_use.for_join))
         return self.lake.publish(settled.unionByName(relabelled), self.records_table)
@@ -96,7 +98,8 @@ class ClusterStore:
 
     def _newer(self, incoming: DataFrame, stored: DataFrame) -> DataFrame:
         age = F.struct("updated_at", self.row_key)
-        compared = incoming.join(stored.select("id", age.alias("_stored")), "id", "left")
+        before = stored.select("id", "golden_id", age.alias("_stored"))
+        compared = attach(incoming, before, ["id"])
         return compared.where(F.isnull("_stored") | (age > F.col("_stored"))).drop("_stored")
 
     def _matchable(self, records: DataFrame) -> DataFrame:
@@ -138,19 +141,29 @@ def change_events(
 
 
 def _apart(records: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The records without and with one of the keys. For a small change, no record is shuffled."""
-    lookup = measure(keys.distinct()).for_join
-    return tuple(attach(records, lookup, keys.columns, how) for how in ("left_anti", "left_semi"))
+    """The records without and with one of the keys. They are shuffled once at most."""
+    lookup = measure(keys.distinct()).for_join.withColumn("_is_listed", F.lit(True))
+    marked = materialize(attach(records, lookup, keys.columns))
+    sides = (marked.where(test("_is_listed")) for test in (F.isnull, F.isnotnull))
+    return tuple(side.drop("_is_listed") for side in sides)
 
 
 def _clustered(records: DataFrame, links: DataFrame) -> DataFrame:
-    """Add `golden_id`: the least id among the records whose value keys are equal or connected."""
+    """Add `golden_id`: the least id among the stored records with equal or connected value keys.
+
+    Clusters are named from ids and keys alone, so that whole records are shuffled once at most.
+    """
     components = connected_components(links).toDF("_values", "_component")
-    placed = materialize(
-        attach(records, components, ["_values"]).withColumn(
-            "_component", F.coalesce("_component", "_values")
+    groups = records.dropna(subset="_values").groupBy("_values")
+    placed = groups.agg(F.min("id").alias("id"), F.count("*").alias("size")).join(
+        components, "_values", "left"
+    )
+    shared = materialize(
+        placed.where(F.isnotnull("_component") | (F.col("size") > 1)).select(
+            "_values", "id", F.coalesce("_component", "_values").alias("_component")
         )
     )
-    names = placed.groupBy("_component").agg(F.min("id").alias("golden_id"))
-    named = attach(placed, names, ["_component"]).drop("_component")
+    names = shared.groupBy("_component").agg(F.min("id").alias("golden_id"))
+    labels = measure(attach(shared, names, ["_component"]).select("_values", "golden_id"))
+    named = attach(records, labels.for_join, ["_values"])
     return named.withColumn("golden_id", F.coalesce("golden_id", "id"))
