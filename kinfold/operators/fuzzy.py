@@ -37,6 +37,9 @@ from kinfold.session import shuffle_partitions
 AUTO_MERGE_FROM = 0.95
 REVIEW_FROM = 0.80
 
+# Value keys travel in every shuffle. Among 10**12 keys this long, a clash has a chance below 1e-19.
+_KEY_BYTES = 18
+
 
 @dataclass(frozen=True)
 class MatchRule:
@@ -120,7 +123,8 @@ def value_key(block: Column, rule: MatchRule) -> Column:
     present = sum(F.isnotnull(value).cast("int") for value in values)
     matches_itself = comparable(present / len(values)) >= rule.threshold
     digest = F.sha2(F.to_json(F.array(block.cast("string"), *values)), 256)
-    return F.when(F.isnotnull(block) & matches_itself, digest)
+    short = F.base64(F.substring(F.unhex(digest), 1, _KEY_BYTES))
+    return F.when(F.isnotnull(block) & matches_itself, short)
 
 
 def link_in_blocks(
