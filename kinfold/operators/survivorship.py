@@ -1,7 +1,8 @@
 """Survivorship: merging each cluster's records into one golden record, attribute by attribute.
 
-Members need `id`, `_cluster_id`, `updated_at` and `source_system`. Every choice is an aggregate
-that map tasks reduce first, so a cluster of any size is merged without gathering its members.
+Members need `id`, `_cluster_id`, `updated_at` and `source_system`. Every choice is an aggregate.
+For a very large cluster, map tasks reduce it first, so that its members are never gathered. The
+members of other clusters are shuffled as they are, which takes far fewer bytes than their offers.
 """
 
 from collections.abc import Sequence
@@ -16,6 +17,8 @@ from kinfold.functions.numbers import percent, ratio, total
 from kinfold.functions.preferences import Preference, as_sort_key, latest, listed_first
 from kinfold.functions.text import as_condition
 from kinfold.operators.joins import attach
+from kinfold.operators.ranking import HOT_ROWS
+from kinfold.operators.staging import measure
 
 RANKINGS = ("most_recent", "longest", "most_complete", "prefer_source")
 STRATEGIES = (*RANKINGS, "most_frequent", "custom")
@@ -93,16 +96,33 @@ class SurvivorshipRule:
 
 
 def golden_records(
-    members: DataFrame, rules: Sequence[SurvivorshipRule], with_conflicts: bool = False
+    members: DataFrame,
+    rules: Sequence[SurvivorshipRule],
+    with_conflicts: bool = False,
+    hot_rows: int = HOT_ROWS,
 ) -> DataFrame:
     """One row per cluster: `golden_id`, and each attribute with its `<attribute>_source`.
 
     `_source_record_count` counts the members. `_confidence_score` is their least
     `_link_confidence`, or 1. `with_conflicts` adds `_<attribute>_conflict`: whether the members
-    hold more than one value.
+    hold more than one value. The members are read several times, so they should be stored. No task
+    gathers a cluster of more than `hot_rows`.
     """
     if "_link_confidence" not in members.columns:
         members = members.withColumn("_link_confidence", F.lit(None).cast("double"))
+    hashed = _hashed(members)
+    sizes = hashed.groupBy("_hash").count()
+    hot = measure(sizes.where(F.col("count") > hot_rows).select("_hash"))
+    if not hot.count:
+        return _merged(hashed.repartition("_hash", "_cluster_id"), rules, with_conflicts)
+    crowded, ordinary = (attach(hashed, hot.for_join, ["_hash"], how) for how in ("semi", "anti"))
+    gathered = ordinary.repartition("_hash", "_cluster_id")
+    return _merged(gathered, rules, with_conflicts).union(_merged(crowded, rules, with_conflicts))
+
+
+def _merged(
+    members: DataFrame, rules: Sequence[SurvivorshipRule], with_conflicts: bool
+) -> DataFrame:
     voted = [rule for rule in rules if rule.strategy == "most_frequent"]
     conflicts = {conflict_flag(r): _disagree(r.attribute) for r in rules if with_conflicts}
     summaries = {
@@ -189,7 +209,7 @@ def golden_summary(members: DataFrame, attributes: Sequence[str]) -> DataFrame:
     A golden field is filled if any member has a value, so no winner has to be chosen for this.
     """
     clusters = _per_cluster(
-        members,
+        _hashed(members),
         {
             "_source_record_count": F.count("*"),
             "filled": sum((F.count(name) > 0).cast("int") for name in attributes),
@@ -207,9 +227,13 @@ def golden_summary(members: DataFrame, attributes: Sequence[str]) -> DataFrame:
     )
 
 
+def _hashed(members: DataFrame) -> DataFrame:
+    return members.withColumn("_hash", F.xxhash64("_cluster_id"))
+
+
 def _per_cluster(rows: DataFrame, aggregates: dict[str, Column]) -> DataFrame:
     """Aggregate by cluster. The leading hash makes the sort cheap when ids share a long prefix."""
-    by_cluster = rows.withColumn("_hash", F.xxhash64("_cluster_id")).groupBy("_hash", "_cluster_id")
+    by_cluster = rows.groupBy("_hash", "_cluster_id")
     return by_cluster.agg(*(value.alias(name) for name, value in aggregates.items()))
 
 
@@ -230,6 +254,7 @@ def _vote(members: DataFrame, rules: Sequence[SurvivorshipRule]) -> DataFrame:
     """
     slots = range(len(rules))
     ballots = members.withColumn("_slot", F.explode(F.lit(list(slots)))).select(
+        "_hash",
         "_cluster_id",
         "_slot",
         *(F.when(F.col("_slot") == n, rules[n].candidate()).alias(f"offer{n}") for n in slots),
@@ -237,7 +262,7 @@ def _vote(members: DataFrame, rules: Sequence[SurvivorshipRule]) -> DataFrame:
     offers = [F.col(f"offer{n}") for n in slots]
     values = [offer["value"].alias(f"value{n}") for n, offer in enumerate(offers)]
     best_offers = [F.min(offer).alias(f"offer{n}") for n, offer in enumerate(offers)]
-    by_value = ballots.groupBy(F.xxhash64("_cluster_id", "_slot"), "_cluster_id", *values)
+    by_value = ballots.groupBy(F.xxhash64("_cluster_id", "_slot"), "_hash", "_cluster_id", *values)
     tallies = by_value.agg(F.count("*").alias("votes"), *best_offers)
     winners = {
         rule.attribute: F.min_by(

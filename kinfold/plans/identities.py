@@ -86,6 +86,8 @@ class GoldenRegistry:
         ids = lake.publish(followed.drop("heir").union(issued), self._table("golden_ids"))
 
         members = attach(clustered, named.drop("kept").toDF("label", "golden_id"), ["label"])
+        if self.rules:
+            members = materialize(members.drop("label", "_values"))
         record_id = F.col("id").cast("string")
         records = members.select(F.lit("record"), record_id, "golden_id", F.lit(None))
         retired = ids.dropna().select(F.lit("retired"), "golden_id", "successor", "retired_run")
@@ -110,17 +112,16 @@ class GoldenRegistry:
             )
         )
         history = lake.read(table, states.schema)
-        current, state = history.where(F.isnull("to_run")), F.col("_state")
-        newest = states.select("golden_id", state.alias("_new"))
-        compared = current.join(newest, "golden_id", "left")
-        carried = compared.withColumn("to_run", F.when(~state.eqNullSafe(F.col("_new")), number))
-        old = F.struct("version", state, "_created_at").alias("_old")
-        before = current.select("golden_id", old)
-        opened = (
-            states.join(before, "golden_id", "left")
-            .where(~state.eqNullSafe(F.col("_old._state")))
-            .withColumn("version", F.coalesce(F.col("_old.version") + 1, "version"))
-            .withColumn("_created_at", F.coalesce("_old._created_at", "_created_at"))
+        current, closed = (history.where(test("to_run")) for test in (F.isnull, F.isnotnull))
+        before, after = (
+            rows.select("golden_id", F.struct(*states.columns).alias(name))
+            for name, rows in (("old", current), ("new", states))
+        )
+        old, new = F.col("old"), F.col("new")
+        changed = ~old["_state"].eqNullSafe(new["_state"])
+        carried = old.withField("to_run", F.when(changed, number))
+        opened = new.withField("version", F.coalesce(old["version"] + 1, new["version"])).withField(
+            "_created_at", F.coalesce(old["_created_at"], new["_created_at"])
         )
-        closed = history.where(F.isnotnull("to_run"))
-        lake.publish(closed.union(carried.drop("_new")).union(opened.drop("_old")), table)
+        versions = F.inline(F.array_compact(F.array(carried, F.when(changed, opened))))
+        lake.publish(closed.union(before.join(after, "golden_id", "full").select(versions)), table)
