@@ -27,7 +27,7 @@ def file_by_piece(
     Both have a unique `id` and a `_block`. Two records of a block share a piece if their fields'
     edit distances, each over the longer length, add up to at most `allowance`.
     """
-    width = _chunk_width(allowance / len(fields))
+    width = chunk_width(allowance / len(fields))
     held = F.array_distinct(F.flatten(_pieces(fields, width, step=1)["pieces"]))
     filed = materialize(known.withColumn("_piece", held)).withColumn("_piece", F.explode("_piece"))
     # Spark's size estimates ignore how much an explode adds, so these must not be broadcast.
@@ -36,7 +36,7 @@ def file_by_piece(
     return materialize(wanted.join(probes, "id")), filed
 
 
-def _chunk_width(allowance_per_field: float) -> int:
+def chunk_width(allowance_per_field: float) -> int:
     """A quarter below the widest chunks that suffice, so that a record can skip its commonest.
 
     Spoiling all chunks of width w costs a field at least 1 / (w + 1).

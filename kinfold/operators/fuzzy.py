@@ -20,6 +20,7 @@ from kinfold.functions.numbers import SCORE_DECIMALS, comparable, ratio, total
 from kinfold.functions.similarity import field_similarity
 from kinfold.functions.text import or_null
 from kinfold.operators.blocking import TILE_ROWS, neighbor_pairs
+from kinfold.operators.chunk_tiles import TILE_GROWTH, likely_pairs
 from kinfold.operators.chunks import file_by_piece
 from kinfold.operators.joins import (
     SIDES,
@@ -37,6 +38,9 @@ from kinfold.session import shuffle_partitions
 AUTO_MERGE_FROM = 0.95
 REVIEW_FROM = 0.80
 
+# Beyond this many `tile_rows`, a block's records have more tiles than pieces, so they go by piece.
+MAX_TILED_BLOCK = 64 * TILE_GROWTH
+
 # Value keys travel in every shuffle. Among 10**12 keys this long, a clash has a chance below 1e-19.
 _KEY_BYTES = 18
 
@@ -111,7 +115,7 @@ def match_across(
 ) -> DataFrame:
     """All matches of a probe (`id_left`) with a known record (`id_right`) of the same block."""
     left, right = (_blocked(records, block, rule) for records in (probes, known))
-    return _scored(_similar_pairs(left, right, rule, F.lit(True), tile_rows), rule)
+    return _similar_pairs(left, right, rule, tile_rows)
 
 
 def value_key(block: Column, rule: MatchRule) -> Column:
@@ -137,7 +141,7 @@ def link_in_blocks(
 
     def match(leaders: DataFrame) -> DataFrame:
         blocked = _blocked(leaders, F.col("_block"), rule)
-        return _scored(_similar_pairs(blocked, blocked, rule, _in_order(), tile_rows), rule)
+        return _similar_pairs(blocked, blocked, rule, tile_rows)
 
     keyed = materialize(keyed_by_values(records, block, rule))
     return link_groups(keyed, match, lambda pairs: _with_scores(pairs, rule))
@@ -206,9 +210,16 @@ def _blocked(records: DataFrame, block: Column, rule: MatchRule) -> DataFrame:
 
 def _matches(rule: MatchRule) -> Column:
     """Whether a pair of sketched records matches, with the cheap bound tried first."""
-    could_match = sum(map(least_loss, rule.fields)) <= rule.allowance
+    return _could_match(rule) & _is_similar(rule)
+
+
+def _could_match(rule: MatchRule) -> Column:
+    return sum(map(least_loss, rule.fields)) <= rule.allowance
+
+
+def _is_similar(rule: MatchRule) -> Column:
     similarity = sum(rule.similarities().values()) / len(rule.fields)
-    return could_match & (comparable(similarity) >= rule.threshold)
+    return comparable(similarity) >= rule.threshold
 
 
 def _scored(pairs: DataFrame, rule: MatchRule) -> DataFrame:
@@ -227,29 +238,33 @@ def _with_scores(pairs: DataFrame, rule: MatchRule) -> DataFrame:
     )
 
 
-def _similar_pairs(
-    left: DataFrame, right: DataFrame, rule: MatchRule, wanted: Column, tile_rows: int
-) -> DataFrame:
-    """The matching pairs of two stored, blocked tables, with both records' ids and fields.
+def _similar_pairs(left: DataFrame, right: DataFrame, rule: MatchRule, tile_rows: int) -> DataFrame:
+    """The scored matches of two stored, blocked tables, or of one in itself, lesser id first.
 
-    A block is searched through its chunks if both its sides have more than `tile_rows` records.
-    Below that, comparing directly is cheaper.
+    A block is searched through its chunks if a side has more than `tile_rows` records. Below that,
+    comparing directly is cheaper.
     """
-    columns = [f"{name}_{side}" for name in ("id", *rule.fields) for side in SIDES]
-    condition = wanted & _matches(rule)
-    sizes = group_sizes(left, right, "_block")
+    wanted = _in_order() if left is right else F.lit(True)
     sides = both_sides("rows")
-    large = measure(sizes.where(F.greatest(*sides) > tile_rows))
+    large = measure(group_sizes(left, right, "_block").where(F.greatest(*sides) > tile_rows))
     if not large.count:
-        return _compare_directly(left, right, condition).select(columns)
-    dense = large.for_join.where(F.least(*sides) > tile_rows).select("_block")
-    small_sides = (attach(rows, dense, ["_block"], "left_anti") for rows in (left, right))
-    large_sides = (attach(rows, dense, ["_block"], "left_semi") for rows in (left, right))
-    direct = tiled_join(*as_sides(*small_sides, "_block"), "_block", condition, tile_rows)
-    in_block = condition & (F.col("_block_left") == F.col("_block_right"))
-    by_piece = as_sides(*file_by_piece(*large_sides, rule.fields, rule.allowance), "_piece")
-    through_chunks = tiled_join(*by_piece, "_piece", in_block, tile_rows)
-    return direct.select(columns).union(through_chunks.select(columns).distinct())
+        return _scored(_compare_directly(left, right, wanted & _matches(rule)), rule)
+
+    def among(chosen: Column, how: str = "left_semi") -> tuple[DataFrame, DataFrame]:
+        blocks = large.for_join.where(chosen).select("_block")
+        probes = attach(left, blocks, ["_block"], how)
+        return probes, probes if left is right else attach(right, blocks, ["_block"], how)
+
+    is_vast = F.least(*sides) > MAX_TILED_BLOCK * tile_rows
+    likely = likely_pairs(*among(~is_vast), rule.fields, rule.allowance, tile_rows)
+    if not large.rows.where(is_vast).isEmpty():
+        in_block = wanted & _could_match(rule) & (F.col("_block_left") == F.col("_block_right"))
+        by_piece = as_sides(*file_by_piece(*among(is_vast), rule.fields, rule.allowance), "_piece")
+        met = tiled_join(*by_piece, "_piece", in_block, tile_rows)
+        likely = likely.union(met.select(likely.columns).distinct())
+    searched = _scored(likely.where(_is_similar(rule)), rule)
+    direct = _compare_directly(*among(F.lit(True), "left_anti"), wanted & _matches(rule))
+    return _scored(direct, rule).union(in_id_order(searched) if left is right else searched)
 
 
 def _compare_directly(left: DataFrame, right: DataFrame, condition: Column) -> DataFrame:
