@@ -18,6 +18,7 @@ from kinfold.operators.clustering import connected_components, links_between
 from kinfold.operators.distribution import golden_changes
 from kinfold.operators.fuzzy import MatchRule
 from kinfold.operators.joins import attach
+from kinfold.operators.sifting import attach_few, sift
 from kinfold.operators.staging import materialize, materialize_counted, measure
 from kinfold.operators.standardization import standardize
 from kinfold.operators.survivorship import SurvivorshipRule, golden_records
@@ -77,7 +78,7 @@ class ClusterStore:
         found = materialize(self._new_links(stored, touched))
         links = self.lake.append_new(found, self.links_table, _LINK)
         keys = measure(touched.select("_values").union(found.select("id_right")).distinct())
-        reached = attach(stored, keys.for_join, ["_values"], "left_semi").select("golden_id")
+        reached = attach_few(stored, keys, ["_values"], "left_semi").select("golden_id")
         settled, affected = _apart(stored, touched.select("golden_id").union(reached))
         bystanders = attach(affected, touched.select("id"), ["id"], "left_anti")
         reopened = materialize(bystanders.unionByName(touched).drop("golden_id"))
@@ -141,17 +142,20 @@ def change_events(
 
 
 def _apart(records: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The records without and with one of the keys. They are shuffled once at most."""
-    lookup = measure(keys.distinct()).for_join.withColumn("_is_listed", F.lit(True))
-    marked = materialize(attach(records, lookup, keys.columns))
+    """The stored records without and with one of the keys. Few of the former are shuffled."""
+    lookup = measure(keys.distinct())
+    likely, others = sift(records, lookup, keys.columns)
+    flags = lookup.for_join.withColumn("_is_listed", F.lit(True))
+    marked = materialize(attach(likely, flags, keys.columns))
     sides = (marked.where(test("_is_listed")) for test in (F.isnull, F.isnotnull))
-    return tuple(side.drop("_is_listed") for side in sides)
+    unlisted, listed = (side.drop("_is_listed") for side in sides)
+    return others.union(unlisted), listed
 
 
 def _clustered(records: DataFrame, links: DataFrame) -> DataFrame:
     """Add `golden_id`: the least id among the stored records with equal or connected value keys.
 
-    Clusters are named from ids and keys alone, so that whole records are shuffled once at most.
+    Clusters are named from ids and keys alone, so that records that stay alone need no shuffle.
     """
     components = connected_components(links).toDF("_values", "_component")
     groups = records.dropna(subset="_values").groupBy("_values")
@@ -165,5 +169,5 @@ def _clustered(records: DataFrame, links: DataFrame) -> DataFrame:
     )
     names = shared.groupBy("_component").agg(F.min("id").alias("golden_id"))
     labels = measure(attach(shared, names, ["_component"]).select("_values", "golden_id"))
-    named = attach(records, labels.for_join, ["_values"])
+    named = attach_few(records, labels, ["_values"])
     return named.withColumn("golden_id", F.coalesce("golden_id", "id"))
