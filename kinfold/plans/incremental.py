@@ -133,9 +133,10 @@ def change_events(
     membership = materialize(compare_runs(before, after, row_key))
     moved = membership.where("record_state != 'unchanged' OR golden_id != previous_golden_id")
     labels = F.explode(F.array("golden_id", "previous_golden_id")).alias("golden_id")
-    affected = measure(moved.select(labels).distinct()).for_join
+    affected = measure(moved.select(labels).distinct())
     membership, *runs = (
-        attach(rows, affected, ["golden_id"], "left_semi") for rows in (membership, before, after)
+        attach_few(rows, affected, ["golden_id"], "left_semi")
+        for rows in (membership, before, after)
     )
     golden = (golden_records(r.withColumnRenamed("golden_id", "_cluster_id"), rules) for r in runs)
     return golden_changes(membership, *golden, fields)
