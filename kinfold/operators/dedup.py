@@ -12,7 +12,8 @@ from kinfold.functions.numbers import percent
 from kinfold.functions.preferences import Preference, as_sort_key, best, highest, latest, least
 from kinfold.functions.text import ColumnOrName, as_column, or_empty
 from kinfold.operators.joins import attach
-from kinfold.operators.staging import Measured, measure
+from kinfold.operators.sifting import likely_repeats
+from kinfold.operators.staging import Measured, materialize, measure
 
 
 @dataclass(frozen=True)
@@ -58,15 +59,14 @@ def duplicates(records: DataFrame, passes: Sequence[DedupKey], keep: Preference)
     """The stored records to remove: `id`, `removed_in_pass`, and the `kept_id` that won there.
 
     Ids must be unique. Each pass sees only the survivors of the one before, and groups are not
-    chained across passes. Only ids and keys are shuffled.
+    chained across passes. Only hashes are shuffled, and the ids and keys of likely duplicates.
     """
     nobody = records.where(F.lit(False)).select("id", F.lit(0), "id")
     removed = Measured(nobody.toDF("id", "removed_in_pass", "kept_id"), count=0, size=0)
     for number, key in enumerate(passes, start=1):
         keyed = records.select("id", as_sort_key(keep).alias("rank"), key.value().alias("key"))
-        entrants = attach(
-            keyed.dropna(subset="key"), removed.for_join.select("id"), ["id"], "left_anti"
-        )
+        likely = likely_repeats(keyed.dropna(subset="key"), "key")
+        entrants = materialize(attach(likely, removed.for_join.select("id"), ["id"], "left_anti"))
         winners = measure(
             entrants.groupBy(F.xxhash64("key"), "key")
             .agg(F.min_by("id", "rank").alias("kept_id"), F.count("*").alias("size"))

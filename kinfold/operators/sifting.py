@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from kinfold.functions.text import as_condition
 from kinfold.operators.joins import attach
-from kinfold.operators.staging import Measured
+from kinfold.operators.staging import Measured, measure
 
 MAX_FILTER_WORDS = 2**20
 
@@ -53,3 +53,10 @@ def attach_few(
     likely, others = sift(stored, lookup, keys)
     joined = attach(likely, lookup.rows, keys, how)
     return joined.unionByName(others, allowMissingColumns=True) if how == "left" else joined
+
+
+def likely_repeats(stored: DataFrame, key: str) -> DataFrame:
+    """All rows that share their key with another, and a few more. Only hashes are shuffled."""
+    hashed = stored.withColumn("_hash", F.xxhash64(key))
+    repeated = measure(hashed.groupBy("_hash").count().where(F.col("count") > 1).select("_hash"))
+    return sift(hashed, repeated, ["_hash"])[0].drop("_hash")

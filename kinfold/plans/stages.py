@@ -27,6 +27,7 @@ from kinfold.operators.distribution import consumer_view, upsert_events
 from kinfold.operators.enrichment import Lookup
 from kinfold.operators.joins import attach
 from kinfold.operators.quality import Rule
+from kinfold.operators.sifting import attach_few
 from kinfold.operators.staging import in_parallel
 from kinfold.operators.survivorship import SurvivorshipRule
 from kinfold.sources.lake import Lake, Metrics, Split
@@ -176,7 +177,7 @@ def deduplicate(
     lake.append_new(entries, f"audit/{entity}_removed", ["run_id", "id"])
     survives = F.isnull("removed_in_pass")
     survivors = lake.publish(
-        attach(records, removals.for_join, ["id"]),
+        attach_few(records, removals, ["id"]),
         table_of(lake, entity, "dedup"),
         Metrics("dedup", dedup.dedup_metrics(F.count("*"), F.count_if(survives))),
         keep=lambda marked: marked.where(survives).select(*records.columns),
